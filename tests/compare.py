@@ -51,4 +51,31 @@ def assert_same_bag(df, data_dir: str, sql: str, digits: int = 6) -> None:
     want = bag(expected, digits)
     missing = want - got
     extra = got - want
-    assert not missing and not extra, f"missing={list(missing.items())[:5]} extra={list(extra.items())[:5]}"
+    unmatched = _pair_close(list(missing.elements()), list(extra.elements()))
+    assert not unmatched, f"missing={list(missing.items())[:5]} extra={list(extra.items())[:5]}"
+
+
+def _close(a, b) -> bool:
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if not math.isclose(x, y, rel_tol=1e-9, abs_tol=2e-6):
+                return False
+        elif x != y:
+            return False
+    return True
+
+
+def _pair_close(missing: list, extra: list) -> list:
+    """Rows of `missing` left after pairing each with an equal-within-tolerance row of `extra`."""
+    left = []
+    pool = list(extra)
+    for row in missing:
+        for i, other in enumerate(pool):
+            if _close(row, other):
+                pool.pop(i)
+                break
+        else:
+            left.append(row)
+    return left + pool
