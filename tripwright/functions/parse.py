@@ -44,17 +44,20 @@ def to_boolean(text: Column, strict: bool = False) -> Column:
     return F.when(low.isin(yes), F.lit(True)).when(low.isin(no), F.lit(False))
 
 
+_ZONE_TEXT = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+
+
 def to_timestamp(text: Column) -> Column:
     """An instant from ISO-like text; without an offset the time is UTC."""
-    day = F.regexp_extract(text, TIMESTAMP_TEXT, 1)
-    clock = F.regexp_extract(text, TIMESTAMP_TEXT, 2)
-    zone = F.regexp_extract(text, TIMESTAMP_TEXT, 4)
+    zone = F.regexp_extract(text, _ZONE_TEXT, 1)
+    body = F.substr(text, F.lit(1), F.length(text) - F.length(zone))
     offset = (F.when(zone == "", F.lit("+00:00"))
               .when(zone == "Z", F.lit("Z"))
               .when(F.length(zone) == 3, F.concat(zone, F.lit(":00")))
-              .when(F.length(zone) == 5, F.concat(F.substring(zone, 1, 3), F.lit(":"), F.substring(zone, 4, 2)))
+              .when(F.length(zone) == 5, F.concat(F.substr(zone, F.lit(1), F.lit(3)), F.lit(":"),
+                                                  F.substr(zone, F.lit(4), F.lit(2))))
               .otherwise(zone))
-    iso = F.concat(day, F.lit("T"), clock, offset)
+    iso = F.concat(F.substr(body, F.lit(1), F.lit(10)), F.lit("T"), F.substr(body, F.lit(12), F.lit(64)), offset)
     return F.when(text.rlike(TIMESTAMP_TEXT), F.try_to_timestamp(iso, F.lit(_TS_PATTERN)))
 
 

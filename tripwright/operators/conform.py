@@ -1,57 +1,79 @@
-"""Bind JSON records to the staging columns and type them.
-
-Keys bind to columns ignoring case.  A record is bad, with the first reason
-that applies, when it is not one JSON object (`not_object`), has a key that
-names no column (`unknown_key`, the key as written), or a value breaks its
-column's text rule (`bad_value`, the first such column in table order).  Two
-keys that differ only in case and name the same column are a bad value of that
-column.
+"""Bind text records to the staging columns and type them.
+
+JSON records bind keys to columns ignoring case.  A record is bad, with the
+first reason that applies, when it is not one JSON object (`not_object`), has
+a key that names no column (`unknown_key`, the key as written), or a value
+breaks its column's text rule (`bad_value`, the first such column in table
+order).  Two keys that differ only in case and name the same column are a bad
+value of that column; a key written twice exactly keeps its last value.
+
+The work is split into successive projections so that each expensive value
+(the parsed object, the field texts, the typed values) is computed once per
+record and later steps read it as a column.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripwright.functions.json_text import is_single_object, object_keys, object_values
-from tripwright.functions.parse import first_bad_column, type_text
+from tripwright.functions.json_text import is_single_object, object_values
+from tripwright.functions.parse import type_text
 from tripwright.schema import STAGING_COLUMNS, STAGING_FIELDS
 
 LOWER_COLUMNS = [c.lower() for c in STAGING_COLUMNS]
+_RAW = "_raw_"
+
+
+def _raw(name: str) -> str:
+    return f"{_RAW}{name}"
 
 
-def _equals(value: str):
-    return lambda k: k == F.lit(value)
+def type_fields(df: DataFrame, keep: list[str], strict_boolean: bool = False) -> DataFrame:
+    """From `_raw_<column>` texts (and an optional `_clash_<column>` flag) to typed values
+    plus `_bad_column`, the first column whose text is non-NULL but does not type."""
+    typed = df.select(*keep, *[_raw(n) for n in STAGING_COLUMNS],
+                      *[c for c in df.columns if c.startswith("_clash_")],
+                      *[type_text(F.col(_raw(n)), t, strict_boolean).alias(n) for n, t in STAGING_FIELDS])
+    fails = []
+    for name in STAGING_COLUMNS:
+        bad = F.col(_raw(name)).isNotNull() & F.col(name).isNull()
+        if f"_clash_{name}" in typed.columns:
+            bad = bad | F.col(f"_clash_{name}")
+        fails.append(F.when(bad, F.lit(name)))
+    return typed.select(*keep, *STAGING_COLUMNS, F.coalesce(*fails).alias("_bad_column"))
 
 
-def bind_record(text: Column, strict_boolean: bool = False, object_checked: Column | None = None) -> list[Column]:
-    """Columns for one JSON record text: the 20 typed values, `reason` and `column`.
+def bind_json(df: DataFrame, text: str, keep: list[str], strict_boolean: bool = False,
+              object_checked: Column | None = None) -> DataFrame:
+    """Typed staging values, `reason` and `column` for the JSON record in column `text`.
 
-    `object_checked`, when given, says the text is already known to be one JSON
-    object (an element of a parsed array); otherwise the text is checked here.
+    `object_checked`, when given, says whether the text is already known to be
+    one JSON object (an element of a parsed array); otherwise it is checked here.
     """
-    is_object = is_single_object(text) if object_checked is None else object_checked
-    keys = object_keys(text)
-    lowered = F.transform(keys, lambda k: F.lower(k))
+    is_object = is_single_object(F.col(text)) if object_checked is None else object_checked
+    parsed = df.select(*keep, is_object.alias("_is_object"),
+                       F.when(is_object, object_values(F.col(text))).alias("_values"))
+    keys = F.map_keys("_values")
     known = F.array(*[F.lit(c) for c in LOWER_COLUMNS])
-    unknown = F.filter(keys, lambda k: ~F.array_contains(known, F.lower(k)))
-    values = object_values(text)
-    distinct_keys = F.size(F.array_distinct(lowered)) == F.size(lowered)
-    by_lower = F.when(distinct_keys, F.map_from_arrays(F.transform(F.map_keys(values), lambda k: F.lower(k)),
-                                                       F.map_values(values)))
-    texts, typed = [], []
-    for (name, dtype), low in zip(STAGING_FIELDS, LOWER_COLUMNS):
-        raw = F.try_element_at(by_lower, F.lit(low))
-        value = type_text(raw, dtype, strict_boolean)
-        clash = F.size(F.filter(lowered, _equals(low))) > 1
-        texts.append((name, F.when(clash, F.lit("clash")).otherwise(raw),
-                      F.when(clash, F.lit(None)).otherwise(value)))
-        typed.append(value.alias(name))
-    bad_column = first_bad_column(texts)
-    reason = (F.when(~is_object, F.lit("not_object"))
-              .when(F.size(unknown) > 0, F.lit("unknown_key"))
-              .when(bad_column.isNotNull(), F.lit("bad_value")))
-    column = (F.when(~is_object, F.lit(None).cast("string"))
-              .when(F.size(unknown) > 0, F.element_at(unknown, 1))
-              .otherwise(bad_column))
-    return [*typed, reason.alias("reason"), column.alias("column")]
+    lowered = parsed.select(*keep, "_is_object", "_values",
+                            F.transform(keys, lambda k: F.lower(k)).alias("_lowered"),
+                            F.filter(keys, lambda k: ~F.array_contains(known, F.lower(k))).alias("_unknown"))
+    distinct = F.size(F.array_distinct("_lowered")) == F.size("_lowered")
+    by_lower = F.when(distinct, F.map_from_arrays(F.col("_lowered"), F.map_values("_values")))
+    clashes = F.when(distinct, F.array().cast("array<string>")).otherwise(
+        F.filter(F.array_distinct("_lowered"), lambda k: F.size(F.filter("_lowered", lambda j: j == k)) > 1))
+    mapped = lowered.select(*keep, "_is_object", "_unknown", by_lower.alias("_by_lower"), clashes.alias("_clashes"))
+    raw = mapped.select(
+        *keep, "_is_object", "_unknown",
+        *[F.try_element_at("_by_lower", F.lit(low)).alias(_raw(name)) for name, low in zip(STAGING_COLUMNS, LOWER_COLUMNS)],
+        *[F.coalesce(F.array_contains("_clashes", F.lit(low)), F.lit(False)).alias(f"_clash_{name}")
+          for name, low in zip(STAGING_COLUMNS, LOWER_COLUMNS)])
+    typed = type_fields(raw, [*keep, "_is_object", "_unknown"], strict_boolean)
+    reason = (F.when(~F.col("_is_object"), F.lit("not_object"))
+              .when(F.size("_unknown") > 0, F.lit("unknown_key"))
+              .when(F.col("_bad_column").isNotNull(), F.lit("bad_value")))
+    column = (F.when(~F.col("_is_object"), F.lit(None).cast("string"))
+              .when(F.size("_unknown") > 0, F.element_at("_unknown", 1))
+              .otherwise(F.col("_bad_column")))
+    return typed.select(*keep, *STAGING_COLUMNS, reason.alias("reason"), column.alias("column"))

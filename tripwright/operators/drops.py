@@ -17,30 +17,39 @@ from tripwright.functions.csv_text import split_fields, strip_line_end
 from tripwright.functions.json_text import (
     array_element_texts, first_char, is_array_of_objects, is_single_array, object_values,
 )
-from tripwright.functions.parse import first_bad_column, type_text
-from tripwright.operators.conform import bind_record
-from tripwright.schema import STAGING_COLUMNS, STAGING_FIELDS
+from tripwright.operators.conform import bind_json, type_fields
+from tripwright.functions.time import utc_date
+from tripwright.schema import PICKUP, STAGING_COLUMNS, STAGING_FIELDS
 
 RECORD_KEYS = ["source", "run_date", "file_name", "position"]
 N_FIELDS = len(STAGING_FIELDS)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over every core before CPU-heavy parsing when the input has fewer partitions.
+
+    A drop stored in a few large files reads as a few partitions; a round-robin
+    repartition of the raw rows costs far less than parsing them on few cores.
+    With many input splits this is a no-op.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def csv_records(lines: DataFrame) -> DataFrame:
     """One typed record per CSV data line."""
-    data = lines.where(F.col("line_no") > 1).select(
+    keep = ["run_date", "file_name", "position", "text"]
+    data = spread(lines.where(F.col("line_no") > 1)).select(
         "run_date", "file_name", F.col("line_no").cast("long").alias("position"),
         F.col("line").alias("text"), split_fields(strip_line_end(F.col("line"))).alias("_f"))
-    field_ok = F.coalesce(F.size("_f") == N_FIELDS, F.lit(False))
-    texts = []
-    for i, (name, dtype) in enumerate(STAGING_FIELDS):
-        raw = F.try_element_at(F.col("_f"), F.lit(i + 1))
-        texts.append((name, raw, type_text(raw, dtype)))
-    bad_column = first_bad_column(texts)
-    reason = F.when(~field_ok, F.lit("field_count")).when(bad_column.isNotNull(), F.lit("bad_value"))
-    column = F.when(field_ok, bad_column)
-    typed = [F.when(field_ok, value).alias(name) for name, _, value in texts]
-    return data.select(F.lit("csv").alias("source"), "run_date", "file_name", "position", "text",
-                       *typed, reason.alias("reason"), column.alias("column"))
+    data = data.select(*keep, F.coalesce(F.size("_f") == N_FIELDS, F.lit(False)).alias("_field_ok"), "_f")
+    raw = data.select(*keep, "_field_ok", *[
+        F.when(F.col("_field_ok"), F.try_element_at("_f", F.lit(i + 1))).alias(f"_raw_{name}")
+        for i, name in enumerate(STAGING_COLUMNS)])
+    typed = type_fields(raw, [*keep, "_field_ok"])
+    reason = F.when(~F.col("_field_ok"), F.lit("field_count")).when(F.col("_bad_column").isNotNull(), F.lit("bad_value"))
+    return typed.select(F.lit("csv").alias("source"), *keep, *STAGING_COLUMNS,
+                        reason.alias("reason"), F.col("_bad_column").alias("column"))
 
 
 def _is_json_name(name: str = "file_name") -> F.Column:
@@ -55,7 +64,7 @@ def json_file_lines(content: F.Column) -> F.Column:
 
 def json_records(files: DataFrame) -> DataFrame:
     """One typed record per JSON record, plus one row per `.json` file that is not an array."""
-    f = files.select(
+    f = spread(files).select(
         "run_date", "file_name", "content",
         _is_json_name().alias("_json_name"),
         is_single_array(F.col("content")).alias("_array"))
@@ -75,10 +84,10 @@ def json_records(files: DataFrame) -> DataFrame:
     checked = (F.when(~F.col("_json_name"), F.lit(None).cast("boolean"))
                .when(F.col("_all_objects"), F.lit(True))
                .otherwise(element_is_object))
-    line_recs = recs.where(~F.col("_json_name")).select(
-        "run_date", "file_name", "position", "text", *bind_record(text))
-    elem_recs = recs.where(F.col("_json_name")).select(
-        "run_date", "file_name", "position", "text", *bind_record(text, object_checked=checked))
+    keep = ["run_date", "file_name", "position", "text"]
+    line_recs = bind_json(recs.where(~F.col("_json_name")), "text", keep)
+    elem_recs = bind_json(recs.where(F.col("_json_name")).withColumn("_checked", checked), "text", keep,
+                          object_checked=F.col("_checked"))
     parsed = line_recs.unionByName(elem_recs).select(
         F.lit("json").alias("source"), "run_date", "file_name", F.col("position").cast("long"), "text",
         *STAGING_COLUMNS, "reason", "column")
@@ -100,11 +109,13 @@ def ndjson_records(files: DataFrame) -> DataFrame:
 def record_key_counts(files: DataFrame) -> DataFrame:
     """Per run date, file and key as written: how many records contain the key.
 
-    Records are first counted per distinct key set, so the explode runs over
-    key sets rather than over records.
+    Only JSON objects count.  Records are first counted per distinct key set,
+    so the explode runs over key sets rather than over records.
     """
-    recs = json_records(files).where(F.col("reason").isNull() | F.col("reason").isin("unknown_key", "bad_value"))
-    keysets = (recs.select("run_date", "file_name", F.array_distinct(F.json_object_keys("text")).alias("_keys"))
+    recs = json_records(files)
+    is_object = F.col("reason").isNull() | F.col("reason").isin("unknown_key", "bad_value")
+    key_set = F.when(is_object, F.array_distinct(F.json_object_keys("text"))).otherwise(F.array().cast("array<string>"))
+    keysets = (recs.select("run_date", "file_name", key_set.alias("_keys"))
                .groupBy("run_date", "file_name", "_keys").agg(F.count(F.lit(1)).alias("_n")))
     keys = keysets.select("run_date", "file_name", "_n", F.explode("_keys").alias("key"))
     lowered = F.array(*[F.lit(c.lower()) for c in STAGING_COLUMNS])
@@ -112,5 +123,13 @@ def record_key_counts(files: DataFrame) -> DataFrame:
             .withColumn("in_schema", F.array_contains(lowered, F.lower("key"))))
 
 
+def lateness_counts(records: DataFrame) -> DataFrame:
+    """Well-typed records per run date, source and days from pickup to run date."""
+    lag = F.datediff(F.col("run_date"), utc_date(PICKUP)).cast("int")
+    good = F.when(F.col("reason").isNull(), F.lit(1))
+    return (records.groupBy("run_date", "source", lag.alias("lag_days"))
+            .agg(F.count(good).alias("trips")).where(F.col("trips") > 0))
+
+
 def typed_value_schema() -> T.StructType:
     return T.StructType([T.StructField(n, t, True) for n, t in STAGING_FIELDS])

@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwright.functions.time import utc_date
 from tripwright.operators import drops
 from tripwright.operators.landing import land
-from tripwright.operators.loads import QUARANTINE_COLUMNS, load_records
+from tripwright.operators.loads import QUARANTINE_COLUMNS, load_records, persist_records
 from tripwright.operators.lookups import conform_payments, conform_zones, reload_lookup
 from tripwright.operators.staging import deduplicate
 from tripwright.plans.workspace import Workspace
-from tripwright.schema import PICKUP, STAGING_SCHEMA
+from tripwright.schema import STAGING_SCHEMA
 from tripwright.sources.partitioned import read_day_partitioned, write_day_partitioned
 from tripwright.sources.tables import TripSources
 
@@ -51,23 +50,22 @@ def json_trip_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bad CSV line, JSON record and non-array `.json` file, with the first reason.
 
-    The bad records, with their text, are written to a quarantine table and the
-    report is read from it.
+    The parsed records are written once; the bad ones, with their text, go to
+    a quarantine table, and the report is read from it.
     """
     src = TripSources(spark, data_dir)
     ws = Workspace.fresh(spark, "validation")
-    bad = drops.drop_records(src.csv_lines, src.json_files).where(F.col("reason").isNotNull())
-    bad.select(*QUARANTINE_COLUMNS).write.mode("overwrite").partitionBy("source", "run_date").parquet(ws.at("quarantine"))
-    report = spark.read.parquet(ws.at("quarantine"))
-    return report.select("source", "run_date", "file_name", "position", "reason", "column")
+    parsed = persist_records(spark, drops.drop_records(src.csv_lines, src.json_files), ws.at("work", "parsed"))
+    quarantine = ws.at("quarantine")
+    parsed.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS) \
+        .write.mode("overwrite").partitionBy("source", "run_date").parquet(quarantine)
+    return spark.read.parquet(quarantine).select("source", "run_date", "file_name", "position", "reason", "column")
 
 
 def late_drop_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per run date, source and days between pickup and run date, over well-typed records."""
     src = TripSources(spark, data_dir)
-    good = drops.drop_records(src.csv_lines, src.json_files).where(F.col("reason").isNull())
-    lag = F.datediff(F.col("run_date"), utc_date(PICKUP)).cast("int")
-    return good.groupBy("run_date", "source", lag.alias("lag_days")).agg(F.count(F.lit(1)).alias("trips"))
+    return drops.lateness_counts(drops.drop_records(src.csv_lines, src.json_files))
 
 
 def json_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:

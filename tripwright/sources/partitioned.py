@@ -43,7 +43,8 @@ def read_day_partitioned(spark: SparkSession, path: str, schema: T.StructType,
                          keep_partition: bool = False) -> DataFrame:
     """Read a day-partitioned table with its schema; `pickup_date` typed as a date."""
     df = spark.read.schema(with_partition(schema)).parquet(path)
-    return df if keep_partition else df.drop(PARTITION_COLUMN)
+    columns = [*schema.fieldNames(), PARTITION_COLUMN] if keep_partition else schema.fieldNames()
+    return df.select(*columns)
 
 
 def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
