@@ -13,12 +13,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tripwright.operators.lookups import join_side
 from tripwright.operators.staging import StagingTable
 from tripwright.schema import STAGING_COLUMNS
 
 QUARANTINE_COLUMNS = ["source", "run_date", "file_name", "position", "reason", "column", "text"]
+OUTCOME_SCHEMA = T.StructType([
+    T.StructField("source", T.StringType()), T.StructField("run_date", T.DateType()),
+    T.StructField("status", T.StringType()), T.StructField("records", T.LongType()),
+    T.StructField("bad_records", T.LongType()), T.StructField("rows_loaded", T.LongType()),
+])
 
 
 @dataclass
@@ -34,18 +39,6 @@ def persist_records(spark: SparkSession, records: DataFrame, path: str) -> DataF
     return spark.read.parquet(path)
 
 
-def failed_run_dates(records: DataFrame) -> DataFrame:
-    """(source, run_date) pairs holding at least one bad record: one row per pair."""
-    return records.where(F.col("reason").isNotNull()).select("source", "run_date").distinct()
-
-
-def good_rows(records: DataFrame) -> DataFrame:
-    """Staging rows of every record whose (source, run date) has no bad record."""
-    failed = join_side(failed_run_dates(records))
-    ok = records.where(F.col("reason").isNull()).join(failed, ["source", "run_date"], "left_anti")
-    return ok.select("source", *STAGING_COLUMNS)
-
-
 def outcomes(records: DataFrame) -> DataFrame:
     """Per source and run date: records, bad records, rows loaded and the status."""
     per = records.groupBy("source", "run_date").agg(
@@ -57,17 +50,30 @@ def outcomes(records: DataFrame) -> DataFrame:
                       loaded.alias("rows_loaded"))
 
 
+def good_rows(records: DataFrame, failed: list[tuple]) -> DataFrame:
+    """Staging rows (and source) of every good record whose (source, run date) did not fail."""
+    ok = records.where(F.col("reason").isNull())
+    for source, run_date in failed:
+        ok = ok.where(~((F.col("source") == source) & (F.col("run_date") == F.lit(run_date))))
+    return ok.select("source", *STAGING_COLUMNS)
+
+
 def load_records(spark: SparkSession, records: DataFrame, staging: StagingTable, paths: LoadPaths) -> DataFrame:
     """Quarantine bad records, append good run dates to staging by source, record outcomes.
 
-    Returns this load's outcome rows (source, run_date, status, records, bad_records, rows_loaded).
+    The outcome table has one row per source and run date, so it is collected
+    and the failed pairs filter the append as literals.  Returns this load's
+    outcome rows (source, run_date, status, records, bad_records, rows_loaded).
     """
     parsed = persist_records(spark, records, paths.parsed)
-    bad = parsed.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
-    bad.write.mode("append").partitionBy("source", "run_date").parquet(paths.quarantine)
-    good = good_rows(parsed)
-    for source in [r[0] for r in parsed.select("source").distinct().collect()]:
+    result = outcomes(parsed).collect()
+    outcome = spark.createDataFrame(result, OUTCOME_SCHEMA)
+    failed = [(r["source"], r["run_date"]) for r in result if r["status"] == "failed"]
+    if failed:
+        bad = parsed.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+        bad.write.mode("append").partitionBy("source", "run_date").parquet(paths.quarantine)
+    good = good_rows(parsed, failed)
+    for source in sorted({r["source"] for r in result if r["status"] == "loaded" and r["records"] > 0}):
         staging.append(good.where(F.col("source") == source), source)
-    outcome = outcomes(parsed)
     outcome.write.mode("append").parquet(paths.outcomes)
     return outcome
