@@ -20,6 +20,7 @@ from tripwright.operators.loads import load_records
 from tripwright.operators.mart import build_mart
 from tripwright.plans.workspace import Workspace
 from tripwright.schema import PARTITION_COLUMN
+from tripwright.sources.drops import read_csv_drop, read_json_drop, read_payment_master, read_zone_master
 from tripwright.sources.partitioned import with_pickup_date
 from tripwright.sources.tables import TripSources
 
@@ -41,15 +42,28 @@ def start(spark: SparkSession, src: TripSources, label: str) -> Workspace:
 
 
 def run_day(spark: SparkSession, src: TripSources, ws: Workspace, run_date: dt.date) -> dict:
-    """One daily run: land, load CSV and JSON, reload lookups, then the mart step if all succeeded."""
+    """One daily run over the drop tables' rows of `run_date`."""
     day = F.lit(run_date.isoformat()).cast("date")
-    csv_lines = src.csv_lines.where(F.col("run_date") == day)
-    json_files = src.json_files.where(F.col("run_date") == day)
+    return run_drop(spark, ws, run_date, src.csv_lines.where(F.col("run_date") == day),
+                    src.json_files.where(F.col("run_date") == day), src.zones, src.payments)
+
+
+def run_drop_folder(spark: SparkSession, ws: Workspace, drop_root: str, run_date: dt.date,
+                    zone_master: str, payment_master: str) -> dict:
+    """One daily run over the files of a drop folder and the master CSV files."""
+    return run_drop(spark, ws, run_date, read_csv_drop(spark, drop_root, run_date),
+                    read_json_drop(spark, drop_root, run_date),
+                    read_zone_master(spark, zone_master), read_payment_master(spark, payment_master))
+
+
+def run_drop(spark: SparkSession, ws: Workspace, run_date: dt.date, csv_lines: DataFrame, json_files: DataFrame,
+             zones: DataFrame, payments: DataFrame) -> dict:
+    """Land the date's files, load CSV and JSON, reload lookups, then the mart step if all loads succeeded."""
     label = f"{run_date.isoformat()}-{dt.datetime.now(dt.timezone.utc).strftime('%H%M%S%f')}"
     land(spark, csv_lines, json_files, ws.inventory, ws.landing, ws.landing_decisions(label))
     outcome = load_records(spark, drops.drop_records(csv_lines, json_files), ws.staging, ws.load_paths(label))
     statuses = {r["source"]: r["status"] for r in outcome.select("source", "status").collect()}
-    ws.reload_lookups(src)
+    ws.reload_lookup_tables(zones, payments)
     loads_ok = all(s == "loaded" for s in statuses.values())
     mart_step = "skipped"
     if loads_ok:

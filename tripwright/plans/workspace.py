@@ -70,8 +70,11 @@ class Workspace:
         return spark.read.parquet(self.payments)
 
     def reload_lookups(self, src: TripSources) -> None:
-        reload_lookup(conform_zones(src.zones), self.zones)
-        reload_lookup(conform_payments(src.payments), self.payments)
+        self.reload_lookup_tables(src.zones, src.payments)
+
+    def reload_lookup_tables(self, zones: DataFrame, payments: DataFrame) -> None:
+        reload_lookup(conform_zones(zones), self.zones)
+        reload_lookup(conform_payments(payments), self.payments)
 
     def seed_inventory(self, src: TripSources) -> None:
         src.landed.select([f.name for f in LANDED_SCHEMA.fields]).write.mode("overwrite").parquet(self.inventory)
