@@ -29,25 +29,41 @@ def transform(staging: DataFrame) -> DataFrame:
     )
 
 
-def add_names(trips: DataFrame, zones: DataFrame, payments: DataFrame, checked: bool = True) -> DataFrame:
-    """Left-join payment description and pickup and drop-off zone names."""
-    zone_names = zones.select("LocationID", "Zone")
-    pay = payments.select(F.col("payment_type").alias("_pay_code"), F.col("description").alias("_pay_desc"))
-    if checked:
-        zone_names, pay = join_side(zone_names), join_side(pay)
-    pz = zone_names.select(F.col("LocationID").alias("_pu_id"), F.col("Zone").alias("pu_zone"))
-    dz = zone_names.select(F.col("LocationID").alias("_do_id"), F.col("Zone").alias("do_zone"))
-    joined = (
-        trips
-        .join(pz, trips["pu_location_id"] == pz["_pu_id"], "left")
-        .join(dz, trips["do_location_id"] == dz["_do_id"], "left")
-        .join(pay, trips["payment_type"] == pay["_pay_code"], "left")
-    )
+NAME_COLUMNS = ("payment_type", "pu_zone", "do_zone")
+
+
+def add_names(trips: DataFrame, zones: DataFrame, payments: DataFrame, names=NAME_COLUMNS) -> DataFrame:
+    """Left-join payment description and pickup and drop-off zone names.
+
+    Only the lookups for `names` are joined; the others are left out with
+    their columns.  Lookup ids are unique, so a left join neither adds nor drops
+    a trip, and leaving one out changes no other column.
+    """
+    zone_names = join_side(zones.select("LocationID", "Zone")) if {"pu_zone", "do_zone"} & set(names) else None
+    out = trips
+    if "pu_zone" in names:
+        pz = zone_names.select(F.col("LocationID").alias("_pu_id"), F.col("Zone").alias("pu_zone"))
+        out = out.join(pz, out["pu_location_id"] == pz["_pu_id"], "left").drop("_pu_id")
+    if "do_zone" in names:
+        dz = zone_names.select(F.col("LocationID").alias("_do_id"), F.col("Zone").alias("do_zone"))
+        out = out.join(dz, out["do_location_id"] == dz["_do_id"], "left").drop("_do_id")
     rest = [c for c in trips.columns if c != "payment_type"]
-    return joined.select(*rest, F.col("_pay_desc").alias("payment_type"), "pu_zone", "do_zone")
+    if "payment_type" in names:
+        pay = join_side(payments.select(F.col("payment_type").alias("_pay_code"),
+                                        F.col("description").alias("_pay_desc")))
+        out = out.join(pay, out["payment_type"] == pay["_pay_code"], "left")
+        return out.select(*rest, F.col("_pay_desc").alias("payment_type"),
+                          *[c for c in ("pu_zone", "do_zone") if c in names])
+    return out.select(*rest, *[c for c in ("pu_zone", "do_zone") if c in names])
 
 
 def build_mart(staging: DataFrame, zones: DataFrame, payments: DataFrame) -> DataFrame:
     """The whole mart query over a staging bag; columns in mart order."""
     mart = add_names(transform(staging.select(*STAGING_COLUMNS)), zones, payments)
     return mart.select(*MART_COLUMNS)
+
+
+def mart_columns(staging: DataFrame, zones: DataFrame, payments: DataFrame, columns: list[str]) -> DataFrame:
+    """The mart restricted to `columns`, joining only the lookups those columns need."""
+    names = [c for c in NAME_COLUMNS if c in columns]
+    return add_names(transform(staging.select(*STAGING_COLUMNS)), zones, payments, names).select(*columns)

@@ -26,18 +26,18 @@ def top_ranked(counts: DataFrame, value: str, k: int, by: list[str] | None = Non
     """Rows of `counts` with rank <= k by descending `value`, ties kept.
 
     rank is 1 plus the number of rows (within `by`, if given) with a strictly
-    larger value.  Without `by`, the cut-off is the k-th largest value, found by
-    a distributed top-k; ranks come from the at most k distinct values above it.
+    larger value.  Without `by`, rows are first counted per distinct value; a
+    distributed top-k keeps the k largest values (at most k rows per task reach
+    the final merge), their ranks follow from the counts above them, and the
+    ranked values are broadcast back to the rows.
     """
     if by:
         w = Window.partitionBy(*by).orderBy(F.col(value).desc())
         return counts.withColumn("rank", F.rank().over(w)).where(F.col("rank") <= k)
-    cutoff = counts.orderBy(F.col(value).desc()).limit(k).agg(F.min(value)).scalar()
-    kept = counts.where(F.col(value) >= cutoff)
-    levels = kept.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+    levels = counts.groupBy(value).agg(F.count(F.lit(1)).alias("_n")).orderBy(F.col(value).desc()).limit(k)
     above = Window.orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    levels = levels.select(value, (F.lit(1) + F.coalesce(F.sum("_n").over(above), F.lit(0))).cast("int").alias("rank"))
-    return kept.join(F.broadcast(levels), value)
+    ranked = levels.select(value, (F.lit(1) + F.coalesce(F.sum("_n").over(above), F.lit(0))).cast("int").alias("rank"))
+    return counts.join(F.broadcast(ranked.where(F.col("rank") <= k)), value)
 
 
 def top_od_pairs(mart: DataFrame, k: int = 20) -> DataFrame:

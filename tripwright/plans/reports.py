@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripwright.operators import reports as ops
-from tripwright.operators.mart import build_mart
+from tripwright.operators.mart import build_mart, mart_columns
+from tripwright.schema import DROPOFF, PICKUP
 from tripwright.plans.sql import MART_CTE, MART_SELECT, PICKUP_DATE, STAGING_COLUMN_LIST, TRIP_SECONDS, TRIP_SECONDS_EXACT
 from tripwright.sources.tables import TripSources
 
 
-def _mart(src: TripSources) -> DataFrame:
-    return build_mart(src.staging, src.zones, src.payments)
+def _mart(src: TripSources, *columns: str) -> DataFrame:
+    """The mart of the folder's staging, restricted to `columns` when given."""
+    if not columns:
+        return build_mart(src.staging, src.zones, src.payments)
+    return mart_columns(src.staging, src.zones, src.payments, list(columns))
 
 
 def trip_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +28,7 @@ TRIP_MART_SQL = f"{MART_CTE}\n{MART_SELECT}"
 
 def top_od_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most frequent pickup/drop-off id pairs, ties kept."""
-    return ops.top_od_pairs(_mart(TripSources(spark, data_dir)))
+    return ops.top_od_pairs(_mart(TripSources(spark, data_dir), "pu_location_id", "do_location_id", "pu_zone", "do_zone"))
 
 
 TOP_OD_PAIRS_SQL = f"""{MART_CTE},
@@ -36,7 +40,7 @@ SELECT pu_location_id, do_location_id, pu_zone, do_zone, trips, rank FROM ranked
 
 def daily_zone_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per UTC pickup day and pickup zone."""
-    return ops.daily_zone_trips(_mart(TripSources(spark, data_dir)))
+    return ops.daily_zone_trips(_mart(TripSources(spark, data_dir), PICKUP, "pu_location_id", "pu_zone"))
 
 
 DAILY_ZONE_TRIPS_SQL = f"""{MART_CTE}
@@ -46,7 +50,7 @@ FROM mart GROUP BY 1, 2"""
 
 def vendor_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, fares, tips and totals per vendor and pickup day."""
-    return ops.vendor_daily_revenue(_mart(TripSources(spark, data_dir)))
+    return ops.vendor_daily_revenue(_mart(TripSources(spark, data_dir), PICKUP, "vendor_id", "fare_amount", "tip_amount", "total_amount"))
 
 
 VENDOR_DAILY_REVENUE_SQL = f"""{MART_CTE}
@@ -56,7 +60,7 @@ SELECT {PICKUP_DATE} AS pickup_date, vendor_id, count(*) AS trips, sum(fare_amou
 
 def payment_mix_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each day's trips by payment description."""
-    return ops.payment_mix_daily(_mart(TripSources(spark, data_dir)))
+    return ops.payment_mix_daily(_mart(TripSources(spark, data_dir), PICKUP, "payment_type"))
 
 
 PAYMENT_MIX_DAILY_SQL = f"""{MART_CTE},
@@ -67,7 +71,7 @@ SELECT pickup_date, payment_type, trips, trips / sum(trips) OVER (PARTITION BY p
 def borough_od_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and average kilometres between pickup and drop-off boroughs."""
     src = TripSources(spark, data_dir)
-    return ops.borough_od_matrix(_mart(src), src.zones)
+    return ops.borough_od_matrix(_mart(src, "pu_location_id", "do_location_id", "trip_distance"), src.zones)
 
 
 BOROUGH_OD_MATRIX_SQL = f"""{MART_CTE}
@@ -78,7 +82,7 @@ LEFT JOIN taxi_zones db ON m.do_location_id = db.LocationID GROUP BY 1, 2"""
 
 def top_pickup_zones_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest pickup zones of each day, ties kept."""
-    return ops.top_pickup_zones_daily(_mart(TripSources(spark, data_dir)))
+    return ops.top_pickup_zones_daily(_mart(TripSources(spark, data_dir), PICKUP, "pu_location_id", "pu_zone"))
 
 
 TOP_PICKUP_ZONES_DAILY_SQL = f"""{MART_CTE},
@@ -90,7 +94,7 @@ SELECT * FROM r WHERE rank <= 10"""
 
 def hourly_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and average signed duration by UTC weekday and hour."""
-    return ops.hourly_demand_profile(_mart(TripSources(spark, data_dir)))
+    return ops.hourly_demand_profile(_mart(TripSources(spark, data_dir), PICKUP, DROPOFF))
 
 
 HOURLY_DEMAND_PROFILE_SQL = f"""{MART_CTE}
@@ -123,7 +127,7 @@ WHERE s.payment_type = 1 AND s.fare_amount > 0 AND s.tip_amount IS NOT NULL GROU
 
 def rolling_7day_zone_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per zone and day, and over the seven calendar days ending that day."""
-    return ops.rolling_7day_zone_trips(_mart(TripSources(spark, data_dir)))
+    return ops.rolling_7day_zone_trips(_mart(TripSources(spark, data_dir), PICKUP, "pu_location_id"))
 
 
 ROLLING_7DAY_ZONE_TRIPS_SQL = f"""{MART_CTE},
@@ -137,7 +141,7 @@ SELECT a.pu_location_id, a.pickup_date, a.trips, sum(b.trips) AS trips_7d FROM d
 def borough_service_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips by pickup borough and service zone, with subtotals and a total."""
     src = TripSources(spark, data_dir)
-    return ops.borough_service_rollup(_mart(src), src.zones)
+    return ops.borough_service_rollup(_mart(src, "pu_location_id"), src.zones)
 
 
 BOROUGH_SERVICE_ROLLUP_SQL = f"""{MART_CTE},
@@ -192,7 +196,7 @@ FROM trip_staging GROUP BY CUBE (VendorID, payment_type, trip_type)"""
 
 def zone_pair_avg_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, average signed duration and kilometres per zone pair."""
-    return ops.zone_pair_avg_duration(_mart(TripSources(spark, data_dir)))
+    return ops.zone_pair_avg_duration(_mart(TripSources(spark, data_dir), "pu_location_id", "do_location_id", PICKUP, DROPOFF, "trip_distance"))
 
 
 ZONE_PAIR_AVG_DURATION_SQL = f"""{MART_CTE}
@@ -234,7 +238,7 @@ SELECT vendor_id, pickup_date, day_total, sum(day_total) OVER (PARTITION BY vend
 
 def daily_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, revenue, average kilometres and negative-duration share per day."""
-    return ops.daily_kpi_summary(_mart(TripSources(spark, data_dir)))
+    return ops.daily_kpi_summary(_mart(TripSources(spark, data_dir), PICKUP, DROPOFF, "total_amount", "trip_distance"))
 
 
 DAILY_KPI_SUMMARY_SQL = f"""{MART_CTE}
@@ -245,7 +249,7 @@ FROM mart GROUP BY 1"""
 
 def speed_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips with an implied average speed above 120 km/h."""
-    return ops.speed_outliers(_mart(TripSources(spark, data_dir)))
+    return ops.speed_outliers(_mart(TripSources(spark, data_dir), "vendor_id", "pu_location_id", "do_location_id", PICKUP, DROPOFF, "trip_distance"))
 
 
 SPEED_OUTLIERS_SQL = f"""{MART_CTE}
