@@ -34,20 +34,22 @@ def _content_lines(content: F.Column) -> F.Column:
 def landing_decisions(csv_lines: DataFrame, json_files: DataFrame, inventory: DataFrame) -> DataFrame:
     """The landing decision per file: kind, run_date, file_name, object_name, status, converted, records."""
     csv_files = (csv_lines.groupBy("run_date", "file_name")
-                 .agg(F.count(F.lit(1)).alias("_lines"))
+                 .agg(F.count(F.lit(1)).alias("_lines"), F.sum(F.octet_length("line") + 1).alias("_size"))
                  .select(F.lit("csv").alias("kind"), "run_date", "file_name",
                          F.lit(True).alias("_valid"), F.lit(False).alias("converted"),
-                         (F.col("_lines") - 1).cast("long").alias("_records")))
+                         (F.col("_lines") - 1).cast("long").alias("_records"), F.col("_size").cast("long")))
     is_json = F.col("file_name").endswith(".json")
     content = F.col("content")
     valid_array = is_single_array(content) & is_array_of_objects(content)
     non_empty_lines = F.filter(_content_lines(content), lambda line: F.regexp_replace(line, "\r\\z", "") != "")
+    elements = array_element_texts(content)
+    converted_size = F.aggregate(elements, F.lit(0).cast("long"), lambda acc, e: acc + F.octet_length(e) + 1)
     json_meta = json_files.select(
         F.lit("json").alias("kind"), "run_date", "file_name",
         F.when(is_json, valid_array).otherwise(F.lit(True)).alias("_valid"),
         is_json.alias("converted"),
-        F.when(is_json, F.size(array_element_texts(content))).otherwise(F.size(non_empty_lines))
-        .cast("long").alias("_records"))
+        F.when(is_json, F.size(elements)).otherwise(F.size(non_empty_lines)).cast("long").alias("_records"),
+        F.when(is_json, converted_size).otherwise(F.octet_length(content)).cast("long").alias("_size"))
     files = csv_files.unionByName(json_meta).withColumn(
         "object_name", object_name(F.col("kind"), F.col("run_date"), F.col("file_name")))
     landed = inventory.select("object_name").distinct().withColumn("_seen", F.lit(True))
@@ -58,7 +60,8 @@ def landing_decisions(csv_lines: DataFrame, json_files: DataFrame, inventory: Da
     return seen.select(
         "kind", "run_date", "file_name", "object_name", status.alias("status"),
         F.when(status == "landed", F.col("converted")).otherwise(F.lit(False)).alias("converted"),
-        F.when(status == "landed", F.col("_records")).alias("records"))
+        F.when(status == "landed", F.col("_records")).alias("records"),
+        F.when(status == "landed", F.col("_size")).alias("size_bytes"))
 
 
 def landing_rows(csv_lines: DataFrame, json_files: DataFrame, decisions: DataFrame) -> DataFrame:
@@ -90,16 +93,11 @@ def write_landed(rows: DataFrame, landing_root: str) -> None:
      .write.mode("append").partitionBy(*FILE_KEYS).text(landing_root))
 
 
-def inventory_rows(decisions: DataFrame, rows: DataFrame) -> DataFrame:
-    """Inventory entries for the objects just landed."""
-    sizes = rows.groupBy(*FILE_KEYS).agg(
-        F.sum(F.octet_length("text") + 1).cast("long").alias("size_bytes"))
-    landed = decisions.where(F.col("status") == "landed").select("object_name", *FILE_KEYS)
-    out = landed.join(sizes, FILE_KEYS, "left").select(
-        "object_name", "kind", "run_date", "file_name",
-        F.coalesce("size_bytes", F.lit(0)).cast("long").alias("size_bytes"),
-        F.current_timestamp().alias("landed_at"))
-    return out.select([F.col(f.name).cast(f.dataType) for f in LANDED_SCHEMA.fields])
+def inventory_rows(decisions: DataFrame) -> DataFrame:
+    """Inventory entries for the objects the decisions land."""
+    landed = decisions.where(F.col("status") == "landed").select(
+        "object_name", "kind", "run_date", "file_name", "size_bytes", F.current_timestamp().alias("landed_at"))
+    return landed.select([F.col(f.name).cast(f.dataType) for f in LANDED_SCHEMA.fields])
 
 
 def land(spark: SparkSession, csv_lines: DataFrame, json_files: DataFrame, inventory_path: str,
@@ -112,7 +110,6 @@ def land(spark: SparkSession, csv_lines: DataFrame, json_files: DataFrame, inven
     inventory = spark.read.schema(LANDED_SCHEMA).parquet(inventory_path)
     landing_decisions(csv_lines, json_files, inventory).write.mode("overwrite").parquet(decisions_path)
     decisions = spark.read.parquet(decisions_path)
-    rows = landing_rows(csv_lines, json_files, decisions)
-    write_landed(rows, landing_root)
-    inventory_rows(decisions, rows).write.mode("append").parquet(inventory_path)
+    write_landed(landing_rows(csv_lines, json_files, decisions), landing_root)
+    inventory_rows(decisions).write.mode("append").parquet(inventory_path)
     return decisions.select(*OUTPUT_COLUMNS)

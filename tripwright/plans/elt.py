@@ -19,7 +19,7 @@ from tripwright.operators.landing import land
 from tripwright.operators.loads import load_records
 from tripwright.operators.mart import build_mart
 from tripwright.plans.workspace import Workspace
-from tripwright.schema import PARTITION_COLUMN
+from tripwright.schema import MART_COLUMNS, PARTITION_COLUMN
 from tripwright.sources.drops import read_csv_drop, read_json_drop, read_payment_master, read_zone_master
 from tripwright.sources.partitioned import with_pickup_date
 from tripwright.sources.tables import TripSources
@@ -101,10 +101,13 @@ def watermark_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per pickup day that reached staging in the daily runs but never the mart.
 
     Staging rows are put through the mart transform and the final mart is
-    subtracted from them as a bag (each mart row cancels one equal row).
+    subtracted from them as a bag: each distinct row gets +1 per staging copy
+    and -1 per mart copy, summed map-side, so a large group of copies is
+    combined before any shuffle.
     """
     _, ws = run_all(spark, data_dir, "watermark_loss")
     staged = build_mart(ws.staging.read(spark), ws.read_zones(spark), ws.read_payments(spark))
-    lost = staged.exceptAll(read_mart(spark, ws.mart))
-    return (with_pickup_date(lost).groupBy(PARTITION_COLUMN)
-            .agg(F.count(F.lit(1)).alias("lost")))
+    signed = staged.withColumn("_n", F.lit(1)).unionByName(read_mart(spark, ws.mart).withColumn("_n", F.lit(-1)))
+    left = signed.groupBy(*MART_COLUMNS).agg(F.sum("_n").alias("_left")).where(F.col("_left") > 0)
+    return (with_pickup_date(left).groupBy(PARTITION_COLUMN)
+            .agg(F.sum("_left").cast("long").alias("lost")))

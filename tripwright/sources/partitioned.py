@@ -1,10 +1,13 @@
 """Day-partitioned Parquet tables: staging and the mart.
 
 Both are partitioned by the UTC day of pickup (`pickup_date`, NULL pickups in
-their own partition).  The mart is also clustered: rows are range-partitioned
-on (day, vendor, pickup location) and sorted that way within each file, so a
-large day is spread over many tasks and Parquet min/max statistics let readers
-skip files by vendor and location.
+their own partition).  Plain appends go through a rebalance on the day, which
+adaptive execution splits where a day is large and merges where days are
+small, so a hot day is written by many tasks and small days do not scatter into
+many small files.  The mart is also clustered: rows are range-partitioned on
+(day, vendor, pickup location, pickup time) and sorted that way within each
+file, so even a single hot vendor and location is spread over tasks, and
+Parquet min/max statistics let readers skip files by vendor and location.
 """
 
 from __future__ import annotations
@@ -29,10 +32,10 @@ def write_day_partitioned(df: DataFrame, path: str, mode: str, cluster_keys: lis
     """
     out = with_pickup_date(df, ts)
     if cluster_keys:
-        keys = [PARTITION_COLUMN, *cluster_keys]
+        keys = [PARTITION_COLUMN, *cluster_keys, ts]
         out = out.repartitionByRange(*keys).sortWithinPartitions(*keys)
     else:
-        out = out.repartition(PARTITION_COLUMN)
+        out = out.hint("rebalance", PARTITION_COLUMN)
     writer = out.write.mode(mode).partitionBy(PARTITION_COLUMN)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
