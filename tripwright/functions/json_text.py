@@ -51,8 +51,3 @@ def is_array_of_objects(text: Column) -> Column:
 def object_values(text: Column) -> Column:
     """A JSON object as a map from key (as written) to value text; JSON null gives NULL."""
     return F.from_json(text, _OBJECT, STRICT_JSON)
-
-
-def object_keys(text: Column) -> Column:
-    """The object's keys as written, in order."""
-    return F.json_object_keys(text)

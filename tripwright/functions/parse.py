@@ -74,8 +74,3 @@ def type_text(text: Column, dtype: T.DataType, strict_boolean: bool = False) ->
     if isinstance(dtype, T.StringType):
         return text
     raise TypeError(f"no text rule for {dtype}")
-
-
-def first_bad_column(texts: list[tuple[str, Column, Column]]) -> Column:
-    """Name of the first column whose text is non-NULL but types to NULL."""
-    return F.coalesce(*[F.when(text.isNotNull() & typed.isNull(), F.lit(name)) for name, text, typed in texts])

@@ -27,21 +27,6 @@ def utc_hour(ts: Column | str) -> Column:
     return F.pmod(F.floor(micros / F.lit(3_600.0 * MICROS_PER_SECOND)), F.lit(24)).cast("int")
 
 
-def _truncate(ts: Column | str, unit_micros: int) -> Column:
-    micros = F.unix_micros(_col(ts))
-    return F.timestamp_micros(micros - F.pmod(micros, F.lit(unit_micros)))
-
-
-def utc_minute_start(ts: Column | str) -> Column:
-    """The instant truncated to its whole UTC minute."""
-    return _truncate(ts, 60 * MICROS_PER_SECOND)
-
-
-def utc_hour_start(ts: Column | str) -> Column:
-    """The instant truncated to its whole UTC hour."""
-    return _truncate(ts, 3_600 * MICROS_PER_SECOND)
-
-
 def whole_seconds_between(start: str, end: str) -> Column:
     """Signed whole seconds from column `start` to column `end`, truncated toward zero.
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tripwright.functions.csv_text import split_fields, strip_line_end
 from tripwright.functions.json_text import (
@@ -21,7 +20,6 @@ from tripwright.operators.conform import bind_json, type_fields
 from tripwright.functions.time import utc_date
 from tripwright.schema import PICKUP, STAGING_COLUMNS, STAGING_FIELDS
 
-RECORD_KEYS = ["source", "run_date", "file_name", "position"]
 N_FIELDS = len(STAGING_FIELDS)
 
 
@@ -129,7 +127,3 @@ def lateness_counts(records: DataFrame) -> DataFrame:
     good = F.when(F.col("reason").isNull(), F.lit(1))
     return (records.groupBy("run_date", "source", lag.alias("lag_days"))
             .agg(F.count(good).alias("trips")).where(F.col("trips") > 0))
-
-
-def typed_value_schema() -> T.StructType:
-    return T.StructType([T.StructField(n, t, True) for n, t in STAGING_FIELDS])

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwright.functions.time import (
-    iso_week_start, seconds_between, utc_date, utc_hour, utc_hour_start, whole_seconds_between,
+    iso_week_start, seconds_between, utc_date, utc_hour, whole_seconds_between,
 )
 from tripwright.operators.lookups import join_side
 from tripwright.schema import DROPOFF, PICKUP, STAGING_COLUMNS

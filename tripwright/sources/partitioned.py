@@ -50,10 +50,6 @@ def read_day_partitioned(spark: SparkSession, path: str, schema: T.StructType,
     return df.select(*columns)
 
 
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
 def day_range_filter(first_day: str, last_day: str) -> F.Column:
     """Partition predicate for UTC pickup days `first_day`..`last_day` inclusive."""
     return F.col(PARTITION_COLUMN).between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))
