@@ -100,3 +100,50 @@ LOOKUP_ZONE_RELOAD_SQL = "SELECT LocationID, Borough, Zone, service_zone FROM ta
 LOOKUP_PAYMENT_RELOAD_SQL = "SELECT payment_type, description FROM payment_types"
 # One row per distinct staging row.
 STAGING_DEDUP_SQL = "SELECT DISTINCT * FROM trip_staging"
+
+# Landing decisions per drop file: skipped when the inventory names the object,
+# rejected for a .json file that is not one array of objects, else landed.
+DAILY_DROP_LANDING_SQL = r"""WITH csv_files AS (
+  SELECT 'csv' AS kind, run_date, file_name, true AS valid, false AS is_json, count(*) - 1 AS n
+  FROM trip_csv_lines GROUP BY run_date, file_name),
+parsed AS (
+  SELECT run_date, file_name, content, suffix(file_name, '.json') AS is_json,
+    CAST(CASE WHEN json_valid(content) THEN content END AS JSON) AS doc FROM trip_json_files),
+json_files AS (
+  SELECT 'json' AS kind, run_date, file_name,
+    CASE WHEN is_json THEN coalesce(json_type(doc) = 'ARRAY' AND coalesce(list_bool_and(
+      list_transform(json_extract(doc, '$[*]'), lambda x: json_type(x) = 'OBJECT')), true), false)
+      ELSE true END AS valid,
+    is_json,
+    CASE WHEN is_json THEN json_array_length(doc)
+      ELSE len(list_filter(string_split(content, chr(10)), lambda l: regexp_replace(l, '\r$', '') <> '')) END AS n
+  FROM parsed),
+named AS (
+  SELECT *, kind || '/' || strftime(run_date, '%Y-%m-%d') || '/' || file_name AS object_name
+  FROM (SELECT * FROM csv_files UNION ALL SELECT * FROM json_files)),
+decided AS (
+  SELECT *, CASE WHEN object_name IN (SELECT object_name FROM landed_objects) THEN 'skipped'
+    WHEN NOT valid THEN 'rejected' ELSE 'landed' END AS status FROM named)
+SELECT kind, run_date, file_name, object_name, status, status = 'landed' AND is_json AS converted,
+  CAST(CASE WHEN status = 'landed' THEN n END AS BIGINT) AS records
+FROM decided"""
+
+# Key spellings per JSON drop file: keys of every object record, counted once per record.
+JSON_KEY_DRIFT_SQL = r"""WITH parsed AS (
+  SELECT run_date, file_name, content, suffix(file_name, '.json') AS is_json,
+    CAST(CASE WHEN json_valid(content) THEN content END AS JSON) AS doc FROM trip_json_files),
+lines AS (
+  SELECT run_date, file_name, unnest(string_split(content, chr(10))) AS line FROM parsed WHERE NOT is_json),
+recs AS (
+  SELECT run_date, file_name, unnest(json_extract(doc, '$[*]')) AS rec
+  FROM parsed WHERE is_json AND json_type(doc) = 'ARRAY'
+  UNION ALL
+  SELECT run_date, file_name, CAST(CASE WHEN json_valid(line) THEN line END AS JSON) FROM lines),
+keyed AS (
+  SELECT run_date, file_name, unnest(list_distinct(json_keys(rec))) AS key FROM recs WHERE json_type(rec) = 'OBJECT')
+SELECT run_date, file_name, key, count(*) AS records,
+  lower(key) IN ('vendorid', 'lpep_pickup_datetime', 'lpep_dropoff_datetime', 'store_and_fwd_flag', 'ratecodeid',
+    'pulocationid', 'dolocationid', 'passenger_count', 'trip_distance', 'fare_amount', 'extra', 'mta_tax',
+    'tip_amount', 'tolls_amount', 'ehail_fee', 'improvement_surcharge', 'total_amount', 'payment_type', 'trip_type',
+    'congestion_surcharge') AS in_schema
+FROM keyed GROUP BY run_date, file_name, key"""
