@@ -22,3 +22,11 @@ def test_key_drift_matches_sql(spark, folder):
     if not os.path.isdir(path):
         pytest.skip(f"no {folder} folder")
     assert_same_bag(loading.json_key_drift(spark, path), path, loading.JSON_KEY_DRIFT_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_csv_load_matches_sql(spark, folder):
+    path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {folder} folder")
+    assert_same_bag(loading.csv_trip_load(spark, path), path, loading.CSV_TRIP_LOAD_SQL)
