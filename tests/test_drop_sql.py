@@ -30,3 +30,21 @@ def test_csv_load_matches_sql(spark, folder):
     if not os.path.isdir(path):
         pytest.skip(f"no {folder} folder")
     assert_same_bag(loading.csv_trip_load(spark, path), path, loading.CSV_TRIP_LOAD_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_json_load_matches_sql(spark, folder):
+    path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {folder} folder")
+    assert_same_bag(loading.json_trip_load(spark, path), path, loading.JSON_TRIP_LOAD_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stream_ingest_and_dead_letters_match_sql(spark, folder):
+    from tripwright.plans import streams
+    path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {folder} folder")
+    assert_same_bag(streams.stream_ingest(spark, path), path, streams.STREAM_INGEST_SQL)
+    assert_same_bag(streams.stream_dead_letters(spark, path), path, streams.STREAM_DEAD_LETTERS_SQL)

@@ -151,43 +151,23 @@ FROM keyed GROUP BY run_date, file_name, key"""
 
 def _csv_load_sql() -> str:
     """The CSV load as one SQL statement, written out per staging column."""
-    from tripwright.functions import csv_text, parse
+    from tripwright.functions import csv_text
+    from tripwright.plans.sql import _rule, typed_text_sql
     from tripwright.schema import STAGING_FIELDS
 
-    def rule(pattern: str) -> str:
-        return pattern.removeprefix("^").removesuffix("$").replace("'", "''")
-
-    def typed(i: int, dtype) -> tuple[str, str]:
-        x = f"f[{i + 1}]"
-        kind = dtype.simpleString()
-        if kind == "bigint":
-            value = f"CASE WHEN regexp_full_match({x}, '{rule(parse.INTEGER_TEXT)}') THEN TRY_CAST({x} AS BIGINT) END"
-        elif kind == "double":
-            value = f"CASE WHEN regexp_full_match({x}, '{rule(parse.DECIMAL_TEXT)}') THEN TRY_CAST({x} AS DOUBLE) END"
-        elif kind == "boolean":
-            yes = ", ".join(f"'{t}'" for t in parse.TRUE_TEXTS)
-            no = ", ".join(f"'{t}'" for t in parse.FALSE_TEXTS)
-            value = f"CASE WHEN lower({x}) IN ({yes}) THEN true WHEN lower({x}) IN ({no}) THEN false END"
-        elif kind == "timestamp":
-            zone = "(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
-            value = (f"CASE WHEN regexp_full_match({x}, '{rule(parse.TIMESTAMP_TEXT)}') THEN TRY_CAST("
-                     f"CASE WHEN regexp_matches({x}, '{zone}') THEN {x} ELSE {x} || '+00:00' END AS TIMESTAMPTZ) END")
-        else:
-            value = x
-        return value, f"({x} IS NOT NULL AND ({value}) IS NULL)"
-
     values, fails = [], []
     for i, (name, dtype) in enumerate(STAGING_FIELDS):
-        value, fail = typed(i, dtype)
+        x = f"f[{i + 1}]"
+        value = typed_text_sql(x, dtype.simpleString())
         values.append(f"{value} AS {name}")
-        fails.append(fail)
+        fails.append(f"({x} IS NOT NULL AND ({value}) IS NULL)")
     names = ", ".join(name for name, _ in STAGING_FIELDS)
     unquote = "lambda v: CASE WHEN v = '' THEN NULL WHEN v[1] = '\"' THEN replace(v[2:-2], '\"\"', '\"') ELSE v END"
     return f"""WITH lines AS (
   SELECT run_date, regexp_replace(line, '\\r$', '') AS l FROM trip_csv_lines WHERE line_no > 1),
 split AS (
-  SELECT run_date, CASE WHEN regexp_full_match(l, '{rule(csv_text.LINE_RULE)}')
-    THEN list_transform(regexp_extract_all(',' || l, '{rule(csv_text.FIELD_RULE)}', 1), {unquote}) END AS f
+  SELECT run_date, CASE WHEN regexp_full_match(l, '{_rule(csv_text.LINE_RULE)}')
+    THEN list_transform(regexp_extract_all(',' || l, '{_rule(csv_text.FIELD_RULE)}', 1), {unquote}) END AS f
   FROM lines),
 checked AS (
   SELECT run_date, coalesce(len(f) = {len(STAGING_FIELDS)}, false) AND NOT ({' OR '.join(fails)}) AS good,
@@ -199,3 +179,33 @@ WHERE run_date IN (SELECT run_date FROM checked GROUP BY run_date HAVING bool_an
 
 # The CSV load: typed data lines of every run date whose lines all type.
 CSV_TRIP_LOAD_SQL = _csv_load_sql()
+
+
+def _json_load_sql() -> str:
+    """The JSON load as one SQL statement."""
+    from tripwright.plans.sql import json_record_sql
+    from tripwright.schema import STAGING_COLUMNS
+
+    values, unknown, bad = json_record_sql("rec")
+    return f"""WITH parsed AS (
+  SELECT run_date, file_name, content, suffix(file_name, '.json') AS is_json,
+    CAST(CASE WHEN json_valid(content) THEN content END AS JSON) AS doc FROM trip_json_files),
+bad_files AS (SELECT run_date FROM parsed WHERE is_json AND coalesce(json_type(doc) <> 'ARRAY', true)),
+lines AS (
+  SELECT run_date, unnest(list_filter(string_split(content, chr(10)), lambda l: regexp_replace(l, '\\r$', '') <> ''))
+    AS line FROM parsed WHERE NOT is_json),
+recs AS (
+  SELECT run_date, unnest(json_extract(doc, '$[*]')) AS rec FROM parsed WHERE is_json AND json_type(doc) = 'ARRAY'
+  UNION ALL
+  SELECT run_date, CAST(CASE WHEN json_valid(line) THEN line END AS JSON) FROM lines),
+checked AS (
+  SELECT run_date, coalesce(json_type(rec) = 'OBJECT' AND NOT ({unknown}) AND NOT ({bad}), false) AS good,
+    {', '.join(values)}
+  FROM recs)
+SELECT {', '.join(STAGING_COLUMNS)} FROM checked
+WHERE run_date IN (SELECT run_date FROM checked GROUP BY run_date HAVING bool_and(good))
+  AND run_date NOT IN (SELECT run_date FROM bad_files)"""
+
+
+# The JSON load: typed records of every run date whose files and records are all good.
+JSON_TRIP_LOAD_SQL = _json_load_sql()

@@ -40,3 +40,46 @@ MART_SELECT = """SELECT vendor_id, pu_location_id, do_location_id, rate_code_id,
 STAGING_COLUMN_LIST = """VendorID, lpep_pickup_datetime, lpep_dropoff_datetime, store_and_fwd_flag, RatecodeID,
   PULocationID, DOLocationID, passenger_count, trip_distance, fare_amount, extra, mta_tax, tip_amount,
   tolls_amount, ehail_fee, improvement_surcharge, total_amount, payment_type, trip_type, congestion_surcharge"""
+
+
+def _rule(pattern: str) -> str:
+    """A ^...$ regular expression as a SQL string literal body for full-match tests."""
+    return pattern.removeprefix("^").removesuffix("$").replace("'", "''")
+
+
+def typed_text_sql(x: str, kind: str, strict_boolean: bool = False) -> str:
+    """SQL typing text `x` by the staging text rules; NULL when the text breaks them."""
+    from tripwright.functions import parse
+
+    if kind == "bigint":
+        return f"CASE WHEN regexp_full_match({x}, '{_rule(parse.INTEGER_TEXT)}') THEN TRY_CAST({x} AS BIGINT) END"
+    if kind == "double":
+        return f"CASE WHEN regexp_full_match({x}, '{_rule(parse.DECIMAL_TEXT)}') THEN TRY_CAST({x} AS DOUBLE) END"
+    if kind == "boolean":
+        yes, no = ((parse.STRICT_TRUE_TEXTS, parse.STRICT_FALSE_TEXTS) if strict_boolean
+                   else (parse.TRUE_TEXTS, parse.FALSE_TEXTS))
+        return (f"CASE WHEN lower({x}) IN ({', '.join(repr(t) for t in yes)}) THEN true "
+                f"WHEN lower({x}) IN ({', '.join(repr(t) for t in no)}) THEN false END")
+    if kind == "timestamp":
+        zone = "(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+        return (f"CASE WHEN regexp_full_match({x}, '{_rule(parse.TIMESTAMP_TEXT)}') THEN TRY_CAST("
+                f"CASE WHEN regexp_matches({x}, '{zone}') THEN {x} ELSE {x} || '+00:00' END AS TIMESTAMPTZ) END")
+    return x
+
+
+def json_record_sql(rec: str, strict_boolean: bool = False) -> tuple[list[str], str, str]:
+    """For a JSON column `rec`: the 20 typed value expressions, the unknown-key test and the
+    bad-value test, binding keys to staging columns ignoring case."""
+    from tripwright.schema import STAGING_FIELDS
+
+    keys = f"list_distinct(json_keys({rec}))"
+    known = ", ".join(f"'{name.lower()}'" for name, _ in STAGING_FIELDS)
+    unknown = f"len(list_filter({keys}, lambda k: lower(k) NOT IN ({known}))) > 0"
+    values, fails = [], []
+    for name, dtype in STAGING_FIELDS:
+        matches = f"list_filter({keys}, lambda k: lower(k) = '{name.lower()}')"
+        text = f"json_extract_string({rec}, '$.\"' || {matches}[1] || '\"')"
+        value = typed_text_sql(text, dtype.simpleString(), strict_boolean)
+        values.append(f"{value} AS {name}")
+        fails.append(f"len({matches}) > 1 OR ({text} IS NOT NULL AND ({value}) IS NULL)")
+    return values, unknown, " OR ".join(f"({f})" for f in fails)

@@ -126,3 +126,34 @@ FROM trip_messages"""
 # Message ids delivered more than once.
 STREAM_REDELIVERY_REPORT_SQL = """SELECT message_id, count(*) AS deliveries, min(publish_time) AS first_publish_time
 FROM trip_messages GROUP BY message_id HAVING count(*) >= 2"""
+
+
+def _checked_messages_sql() -> str:
+    from tripwright.plans.sql import json_record_sql
+
+    values, unknown, bad = json_record_sql("rec", strict_boolean=True)
+    return f"""WITH m AS (
+  SELECT message_id, any_value(publish_time) AS publish_time, any_value(payload) AS payload
+  FROM trip_messages GROUP BY message_id),
+t AS (SELECT *, try(decode(payload)) AS txt FROM m),
+r AS (SELECT *, CAST(CASE WHEN json_valid(txt) THEN txt END AS JSON) AS rec FROM t),
+checked AS (
+  SELECT message_id, publish_time, payload,
+    CASE WHEN txt IS NULL THEN 'encoding'
+      WHEN rec IS NULL OR json_type(rec) <> 'OBJECT' THEN 'json'
+      WHEN {unknown} THEN 'unknown_key'
+      WHEN {bad} THEN 'type' END AS reason,
+    {', '.join(values)}
+  FROM r)"""
+
+
+def _ingest_sql() -> str:
+    from tripwright.schema import STAGING_COLUMNS
+    return f"{_checked_messages_sql()}\nSELECT {', '.join(STAGING_COLUMNS)} FROM checked WHERE reason IS NULL"
+
+
+# Staging rows of the valid messages, one per message id.
+STREAM_INGEST_SQL = _ingest_sql()
+# Invalid messages, one per message id, with the first failing check.
+STREAM_DEAD_LETTERS_SQL = (f"{_checked_messages_sql()}\n"
+                           "SELECT message_id, publish_time, payload, reason FROM checked WHERE reason IS NOT NULL")
