@@ -48,3 +48,32 @@ def test_stream_ingest_and_dead_letters_match_sql(spark, folder):
         pytest.skip(f"no {folder} folder")
     assert_same_bag(streams.stream_ingest(spark, path), path, streams.STREAM_INGEST_SQL)
     assert_same_bag(streams.stream_dead_letters(spark, path), path, streams.STREAM_DEAD_LETTERS_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+@pytest.mark.parametrize("name", ["load_validation_report", "late_drop_rows"])
+def test_drop_reports_match_sql(spark, folder, name):
+    path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {folder} folder")
+    assert_same_bag(getattr(loading, name)(spark, path), path, getattr(loading, name.upper() + "_SQL"))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", ["stream_minute_counts", "stream_zone_running_counts", "stream_late_messages"])
+def test_stream_reports_match_sql(spark, folder, name):
+    from tripwright.plans import streams
+    path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {folder} folder")
+    assert_same_bag(getattr(streams, name)(spark, path), path, getattr(streams, name.upper() + "_SQL"))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", ["staging_union_all", "staging_partition_counts"])
+def test_staging_union_matches_sql(spark, folder, name):
+    from tripwright.plans import staging
+    path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {folder} folder")
+    assert_same_bag(getattr(staging, name)(spark, path), path, getattr(staging, name.upper() + "_SQL"))

@@ -149,63 +149,38 @@ SELECT run_date, file_name, key, count(*) AS records,
 FROM keyed GROUP BY run_date, file_name, key"""
 
 
-def _csv_load_sql() -> str:
-    """The CSV load as one SQL statement, written out per staging column."""
-    from tripwright.functions import csv_text
-    from tripwright.plans.sql import _rule, typed_text_sql
-    from tripwright.schema import STAGING_FIELDS
-
-    values, fails = [], []
-    for i, (name, dtype) in enumerate(STAGING_FIELDS):
-        x = f"f[{i + 1}]"
-        value = typed_text_sql(x, dtype.simpleString())
-        values.append(f"{value} AS {name}")
-        fails.append(f"({x} IS NOT NULL AND ({value}) IS NULL)")
-    names = ", ".join(name for name, _ in STAGING_FIELDS)
-    unquote = "lambda v: CASE WHEN v = '' THEN NULL WHEN v[1] = '\"' THEN replace(v[2:-2], '\"\"', '\"') ELSE v END"
-    return f"""WITH lines AS (
-  SELECT run_date, regexp_replace(line, '\\r$', '') AS l FROM trip_csv_lines WHERE line_no > 1),
-split AS (
-  SELECT run_date, CASE WHEN regexp_full_match(l, '{_rule(csv_text.LINE_RULE)}')
-    THEN list_transform(regexp_extract_all(',' || l, '{_rule(csv_text.FIELD_RULE)}', 1), {unquote}) END AS f
-  FROM lines),
-checked AS (
-  SELECT run_date, coalesce(len(f) = {len(STAGING_FIELDS)}, false) AND NOT ({' OR '.join(fails)}) AS good,
-    {', '.join(values)}
-  FROM split)
-SELECT {names} FROM checked
-WHERE run_date IN (SELECT run_date FROM checked GROUP BY run_date HAVING bool_and(good))"""
+def _loaded_sql(source: str) -> str:
+    from tripwright.plans.sql import loaded_rows_sql
+    from tripwright.schema import STAGING_COLUMNS
+    return f"WITH {loaded_rows_sql()}\nSELECT {', '.join(STAGING_COLUMNS)} FROM loaded WHERE source = '{source}'"
 
 
 # The CSV load: typed data lines of every run date whose lines all type.
-CSV_TRIP_LOAD_SQL = _csv_load_sql()
+CSV_TRIP_LOAD_SQL = _loaded_sql("csv")
+# The JSON load: typed records of every run date whose files and records are all good.
+JSON_TRIP_LOAD_SQL = _loaded_sql("json")
 
 
-def _json_load_sql() -> str:
-    """The JSON load as one SQL statement."""
-    from tripwright.plans.sql import json_record_sql
-    from tripwright.schema import STAGING_COLUMNS
+def _validation_sql() -> str:
+    from tripwright.plans.sql import csv_records_sql, json_records_sql
+    return f"""WITH {csv_records_sql()},
+{json_records_sql()}
+SELECT source, run_date, file_name, position, reason, "column" FROM csv_records WHERE reason IS NOT NULL
+UNION ALL
+SELECT source, run_date, file_name, position, reason, "column" FROM json_records WHERE reason IS NOT NULL"""
 
-    values, unknown, bad = json_record_sql("rec")
-    return f"""WITH parsed AS (
-  SELECT run_date, file_name, content, suffix(file_name, '.json') AS is_json,
-    CAST(CASE WHEN json_valid(content) THEN content END AS JSON) AS doc FROM trip_json_files),
-bad_files AS (SELECT run_date FROM parsed WHERE is_json AND coalesce(json_type(doc) <> 'ARRAY', true)),
-lines AS (
-  SELECT run_date, unnest(list_filter(string_split(content, chr(10)), lambda l: regexp_replace(l, '\\r$', '') <> ''))
-    AS line FROM parsed WHERE NOT is_json),
-recs AS (
-  SELECT run_date, unnest(json_extract(doc, '$[*]')) AS rec FROM parsed WHERE is_json AND json_type(doc) = 'ARRAY'
-  UNION ALL
-  SELECT run_date, CAST(CASE WHEN json_valid(line) THEN line END AS JSON) FROM lines),
-checked AS (
-  SELECT run_date, coalesce(json_type(rec) = 'OBJECT' AND NOT ({unknown}) AND NOT ({bad}), false) AS good,
-    {', '.join(values)}
-  FROM recs)
-SELECT {', '.join(STAGING_COLUMNS)} FROM checked
-WHERE run_date IN (SELECT run_date FROM checked GROUP BY run_date HAVING bool_and(good))
-  AND run_date NOT IN (SELECT run_date FROM bad_files)"""
 
+# Every bad CSV line, JSON record and non-array .json file with its first reason.
+LOAD_VALIDATION_REPORT_SQL = _validation_sql()
 
-# The JSON load: typed records of every run date whose files and records are all good.
-JSON_TRIP_LOAD_SQL = _json_load_sql()
+
+def _late_sql() -> str:
+    from tripwright.plans.sql import loaded_rows_sql
+    return f"""WITH {loaded_rows_sql()}
+SELECT run_date, source, CAST(run_date - CAST(timezone('UTC', lpep_pickup_datetime) AS DATE) AS INTEGER) AS lag_days,
+  count(*) AS trips
+FROM drop_records WHERE reason IS NULL GROUP BY ALL"""
+
+
+# Well-typed records per run date, source and days from pickup to run date.
+LATE_DROP_ROWS_SQL = _late_sql()

@@ -83,3 +83,106 @@ def json_record_sql(rec: str, strict_boolean: bool = False) -> tuple[list[str],
         values.append(f"{value} AS {name}")
         fails.append(f"len({matches}) > 1 OR ({text} IS NOT NULL AND ({value}) IS NULL)")
     return values, unknown, " OR ".join(f"({f})" for f in fails)
+
+
+def _first_bad(tests: list[tuple[str, str]]) -> str:
+    return "CASE " + " ".join(f"WHEN {test} THEN '{name}'" for name, test in tests) + " END"
+
+
+def csv_records_sql() -> str:
+    """WITH-clause parts defining csv_records(source, run_date, file_name, position, reason, column, 20 values)."""
+    from tripwright.functions import csv_text
+    from tripwright.schema import STAGING_FIELDS
+
+    n = len(STAGING_FIELDS)
+    values, tests = [], []
+    for i, (name, dtype) in enumerate(STAGING_FIELDS):
+        x = f"f[{i + 1}]"
+        value = typed_text_sql(x, dtype.simpleString())
+        values.append(f"CASE WHEN field_ok THEN {value} END AS {name}")
+        tests.append((name, f"({x} IS NOT NULL AND ({value}) IS NULL)"))
+    unquote = "lambda v: CASE WHEN v = '' THEN NULL WHEN v[1] = '\"' THEN replace(v[2:-2], '\"\"', '\"') ELSE v END"
+    return f"""csv_split AS (
+  SELECT run_date, file_name, line_no, CASE WHEN regexp_full_match(l, '{_rule(csv_text.LINE_RULE)}')
+    THEN list_transform(regexp_extract_all(',' || l, '{_rule(csv_text.FIELD_RULE)}', 1), {unquote}) END AS f
+  FROM (SELECT *, regexp_replace(line, '\\r$', '') AS l FROM trip_csv_lines WHERE line_no > 1)),
+csv_fields AS (SELECT *, coalesce(len(f) = {n}, false) AS field_ok FROM csv_split),
+csv_records AS (
+  SELECT 'csv' AS source, run_date, file_name, CAST(line_no AS BIGINT) AS position,
+    CASE WHEN NOT field_ok THEN 'field_count' WHEN {' OR '.join(t for _, t in tests)} THEN 'bad_value' END AS reason,
+    CASE WHEN field_ok THEN {_first_bad(tests)} END AS "column",
+    {', '.join(values)}
+  FROM csv_fields)"""
+
+
+def json_records_sql() -> str:
+    """WITH-clause parts defining json_records(source, run_date, file_name, position, reason, column, 20 values)."""
+    from tripwright.schema import STAGING_FIELDS
+
+    values, unknown, _ = json_record_sql("rec")
+    keys = "list_distinct(json_keys(rec))"
+    known = ", ".join(f"'{name.lower()}'" for name, _ in STAGING_FIELDS)
+    tests = []
+    for name, dtype in STAGING_FIELDS:
+        matches = f"list_filter({keys}, lambda k: lower(k) = '{name.lower()}')"
+        text = f"json_extract_string(rec, '$.\"' || {matches}[1] || '\"')"
+        value = typed_text_sql(text, dtype.simpleString())
+        tests.append((name, f"(len({matches}) > 1 OR ({text} IS NOT NULL AND ({value}) IS NULL))"))
+    first_unknown = f"list_filter(json_keys(rec), lambda k: lower(k) NOT IN ({known}))[1]"
+    nulls = ", ".join(f"NULL AS {name}" for name, _ in STAGING_FIELDS)
+    return f"""json_parsed AS (
+  SELECT run_date, file_name, content, suffix(file_name, '.json') AS is_json,
+    CAST(CASE WHEN json_valid(content) THEN content END AS JSON) AS doc FROM trip_json_files),
+json_lists AS (
+  SELECT run_date, file_name, json_extract(doc, '$[*]') AS items FROM json_parsed
+  WHERE is_json AND json_type(doc) = 'ARRAY'
+  UNION ALL
+  SELECT run_date, file_name, list_transform(list_filter(string_split(content, chr(10)),
+      lambda l: regexp_replace(l, '\\r$', '') <> ''),
+    lambda l: CAST(CASE WHEN json_valid(l) THEN l END AS JSON)) FROM json_parsed WHERE NOT is_json),
+json_items AS (
+  SELECT run_date, file_name, unnest(items) AS rec, unnest(range(len(items))) AS position FROM json_lists),
+json_records AS (
+  SELECT 'json' AS source, run_date, file_name, CAST(position AS BIGINT) AS position,
+    CASE WHEN rec IS NULL OR json_type(rec) <> 'OBJECT' THEN 'not_object' WHEN {unknown} THEN 'unknown_key'
+      WHEN {' OR '.join(t for _, t in tests)} THEN 'bad_value' END AS reason,
+    CASE WHEN rec IS NULL OR json_type(rec) <> 'OBJECT' THEN NULL WHEN {unknown} THEN {first_unknown}
+      ELSE {_first_bad(tests)} END AS "column",
+    {', '.join(values)}
+  FROM json_items
+  UNION ALL
+  SELECT 'json', run_date, file_name, CAST(NULL AS BIGINT), 'not_array', NULL, {nulls}
+  FROM json_parsed WHERE is_json AND coalesce(json_type(doc) <> 'ARRAY', true))"""
+
+
+def loaded_rows_sql() -> str:
+    """WITH-clause parts adding drop_records and loaded(source, 20 values): rows of every
+    source and run date without a bad record."""
+    from tripwright.schema import STAGING_COLUMNS
+
+    return f"""{csv_records_sql()},
+{json_records_sql()},
+drop_records AS (SELECT * FROM csv_records UNION ALL SELECT * FROM json_records),
+good_dates AS (SELECT source, run_date FROM drop_records GROUP BY source, run_date HAVING bool_and(reason IS NULL)),
+loaded AS (
+  SELECT source, {', '.join(STAGING_COLUMNS)} FROM drop_records
+  WHERE (source, run_date) IN (SELECT (source, run_date) FROM good_dates))"""
+
+
+def checked_messages_sql() -> str:
+    """WITH-clause parts defining checked(message_id, publish_time, payload, reason, 20 values),
+    one row per message id."""
+    values, unknown, bad = json_record_sql("rec", strict_boolean=True)
+    return f"""m AS (
+  SELECT message_id, any_value(publish_time) AS publish_time, any_value(payload) AS payload
+  FROM trip_messages GROUP BY message_id),
+t AS (SELECT *, try(decode(payload)) AS txt FROM m),
+r AS (SELECT *, CAST(CASE WHEN json_valid(txt) THEN txt END AS JSON) AS rec FROM t),
+checked AS (
+  SELECT message_id, publish_time, payload,
+    CASE WHEN txt IS NULL THEN 'encoding'
+      WHEN rec IS NULL OR json_type(rec) <> 'OBJECT' THEN 'json'
+      WHEN {unknown} THEN 'unknown_key'
+      WHEN {bad} THEN 'type' END AS reason,
+    {', '.join(values)}
+  FROM r)"""

@@ -32,3 +32,23 @@ def staging_partition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per UTC pickup-day partition of staging and origin."""
     ws = filled_staging(spark, data_dir, "partition_counts")
     return partition_counts(ws.staging.read_tagged(spark, keep_partition=True)).select("pickup_date", "origin", "rows")
+
+
+def _union_sql(tagged: bool) -> str:
+    from tripwright.plans.sql import checked_messages_sql, loaded_rows_sql
+    from tripwright.schema import STAGING_COLUMNS
+    cols = ", ".join(STAGING_COLUMNS)
+    body = (f"WITH {loaded_rows_sql()},\n{checked_messages_sql()},\n"
+            f"staged AS (SELECT 'staging' AS origin, {cols} FROM trip_staging\n"
+            f"  UNION ALL SELECT source, {cols} FROM loaded\n"
+            f"  UNION ALL SELECT 'stream', {cols} FROM checked WHERE reason IS NULL)\n")
+    if tagged:
+        return (body + "SELECT CAST(timezone('UTC', lpep_pickup_datetime) AS DATE) AS pickup_date, origin, "
+                       "count(*) AS rows FROM staged GROUP BY 1, 2")
+    return body + f"SELECT {cols} FROM staged"
+
+
+# Staging after every load and the stream: given rows, loaded CSV and JSON rows, streamed rows.
+STAGING_UNION_ALL_SQL = _union_sql(tagged=False)
+# Rows of that staging per UTC pickup day and origin.
+STAGING_PARTITION_COUNTS_SQL = _union_sql(tagged=True)

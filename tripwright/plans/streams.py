@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripwright.plans.sql import checked_messages_sql
 from tripwright.plans.workspace import Workspace
 from tripwright.schema import STAGING_SCHEMA
 from tripwright.sources.tables import TripSources
@@ -128,32 +129,29 @@ STREAM_REDELIVERY_REPORT_SQL = """SELECT message_id, count(*) AS deliveries, min
 FROM trip_messages GROUP BY message_id HAVING count(*) >= 2"""
 
 
-def _checked_messages_sql() -> str:
-    from tripwright.plans.sql import json_record_sql
-
-    values, unknown, bad = json_record_sql("rec", strict_boolean=True)
-    return f"""WITH m AS (
-  SELECT message_id, any_value(publish_time) AS publish_time, any_value(payload) AS payload
-  FROM trip_messages GROUP BY message_id),
-t AS (SELECT *, try(decode(payload)) AS txt FROM m),
-r AS (SELECT *, CAST(CASE WHEN json_valid(txt) THEN txt END AS JSON) AS rec FROM t),
-checked AS (
-  SELECT message_id, publish_time, payload,
-    CASE WHEN txt IS NULL THEN 'encoding'
-      WHEN rec IS NULL OR json_type(rec) <> 'OBJECT' THEN 'json'
-      WHEN {unknown} THEN 'unknown_key'
-      WHEN {bad} THEN 'type' END AS reason,
-    {', '.join(values)}
-  FROM r)"""
-
-
 def _ingest_sql() -> str:
     from tripwright.schema import STAGING_COLUMNS
-    return f"{_checked_messages_sql()}\nSELECT {', '.join(STAGING_COLUMNS)} FROM checked WHERE reason IS NULL"
+    return f"WITH {checked_messages_sql()}\nSELECT {', '.join(STAGING_COLUMNS)} FROM checked WHERE reason IS NULL"
 
 
 # Staging rows of the valid messages, one per message id.
 STREAM_INGEST_SQL = _ingest_sql()
 # Invalid messages, one per message id, with the first failing check.
-STREAM_DEAD_LETTERS_SQL = (f"{_checked_messages_sql()}\n"
+STREAM_DEAD_LETTERS_SQL = (f"WITH {checked_messages_sql()}\n"
                            "SELECT message_id, publish_time, payload, reason FROM checked WHERE reason IS NOT NULL")
+# Valid trips and fares per UTC publish minute.
+STREAM_MINUTE_COUNTS_SQL = f"""WITH {checked_messages_sql()}
+SELECT timezone('UTC', date_trunc('minute', timezone('UTC', publish_time))) AS window_start, count(*) AS trips,
+  sum(fare_amount) AS fare_total FROM checked WHERE reason IS NULL GROUP BY 1"""
+# Valid trips and latest pickup per pickup zone, with the zone name.
+STREAM_ZONE_RUNNING_COUNTS_SQL = f"""WITH {checked_messages_sql()}
+SELECT c.PULocationID AS pu_location_id, any_value(z.Zone) AS zone, count(*) AS trips,
+  max(c.lpep_pickup_datetime) AS last_pickup
+FROM checked c LEFT JOIN taxi_zones z ON c.PULocationID = z.LocationID WHERE c.reason IS NULL GROUP BY 1"""
+# Valid messages published more than an hour after their pickup, with the whole-second lag.
+STREAM_LATE_MESSAGES_SQL = f"""WITH {checked_messages_sql()},
+lags AS (SELECT *, epoch_us(publish_time) - epoch_us(lpep_pickup_datetime) AS us FROM checked
+  WHERE reason IS NULL AND lpep_pickup_datetime IS NOT NULL)
+SELECT message_id, publish_time, lpep_pickup_datetime,
+  CAST(CASE WHEN us >= 0 THEN us // 1000000 ELSE -((-us) // 1000000) END AS BIGINT) AS lag_seconds
+FROM lags WHERE us > 3600000000"""
