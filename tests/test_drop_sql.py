@@ -77,3 +77,13 @@ def test_staging_union_matches_sql(spark, folder, name):
     if not os.path.isdir(path):
         pytest.skip(f"no {folder} folder")
     assert_same_bag(getattr(staging, name)(spark, path), path, getattr(staging, name.upper() + "_SQL"))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", ["daily_elt", "daily_elt_rerun", "watermark_loss_report"])
+def test_daily_runs_match_sql(spark, folder, name):
+    from tripwright.plans import elt
+    path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {folder} folder")
+    assert_same_bag(getattr(elt, name)(spark, path), path, getattr(elt, name.upper() + "_SQL"))

@@ -18,6 +18,7 @@ from tripwright.operators.incremental import build_full, increment, read_mart
 from tripwright.operators.landing import land
 from tripwright.operators.loads import load_records
 from tripwright.operators.mart import build_mart
+from tripwright.plans.sql import STAGING_COLUMN_LIST, loaded_rows_sql, mart_cte
 from tripwright.plans.workspace import Workspace
 from tripwright.schema import MART_COLUMNS, PARTITION_COLUMN
 from tripwright.sources.drops import read_csv_drop, read_json_drop, read_payment_master, read_zone_master
@@ -111,3 +112,43 @@ def watermark_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     left = signed.groupBy(*MART_COLUMNS).agg(F.sum("_n").alias("_left")).where(F.col("_left") > 0)
     return (with_pickup_date(left).groupBy(PARTITION_COLUMN)
             .agg(F.sum("_left").cast("long").alias("lost")))
+
+
+def _elt_sql(result: str) -> str:
+    """The daily runs in SQL.  The cut-off only rises, so a loaded row enters the mart exactly when
+    its pickup is above the cut-off in force at the first successful run on or after its load date."""
+    cols = STAGING_COLUMN_LIST
+    return f"""WITH {loaded_rows_sql()},
+runs AS (SELECT run_date, bool_and(reason IS NULL) AS ok FROM drop_records GROUP BY run_date),
+base AS (SELECT max(lpep_pickup_datetime) AS cut0 FROM trip_staging),
+day_max AS (SELECT run_date, max(lpep_pickup_datetime) AS mx FROM loaded GROUP BY run_date),
+reach AS (
+  SELECT r.run_date, r.ok, greatest((SELECT cut0 FROM base),
+    (SELECT max(mx) FROM day_max d WHERE d.run_date <= r.run_date)) AS m FROM runs r),
+cuts AS (
+  SELECT run_date, ok, coalesce(greatest((SELECT cut0 FROM base),
+    (SELECT max(m) FROM reach p WHERE p.ok AND p.run_date < q.run_date)), (SELECT cut0 FROM base)) AS cut
+  FROM reach q),
+landed_at AS (
+  SELECT l.*, (SELECT min(c.run_date) FROM cuts c WHERE c.ok AND c.run_date >= l.run_date) AS first_ok FROM loaded l),
+entered AS (
+  SELECT {cols} FROM trip_staging
+  UNION ALL
+  SELECT {cols} FROM landed_at a WHERE first_ok IS NOT NULL
+    AND lpep_pickup_datetime > (SELECT cut FROM cuts c WHERE c.run_date = a.first_ok)),
+grown AS (SELECT {cols} FROM trip_staging UNION ALL SELECT {cols} FROM loaded),
+{mart_cte("entered", "mart")}
+{result}"""
+
+
+# The mart after the daily runs of every run date.
+DAILY_ELT_SQL = _elt_sql("SELECT * FROM mart")
+# Rows per pickup day that reached staging but never the mart.
+WATERMARK_LOSS_REPORT_SQL = _elt_sql("""SELECT CAST(timezone('UTC', lpep_pickup_datetime) AS DATE) AS pickup_date,
+  count(*) AS lost FROM (SELECT * FROM grown EXCEPT ALL SELECT * FROM entered) GROUP BY 1""")
+# Staging after the daily runs and a retry of the last run date.
+DAILY_ELT_RERUN_SQL = _elt_sql(f"""SELECT * FROM grown
+UNION ALL SELECT {{cols}} FROM loaded WHERE run_date = (SELECT max(run_date) FROM runs)""").replace(
+    "{cols}", "VendorID, lpep_pickup_datetime, lpep_dropoff_datetime, store_and_fwd_flag, RatecodeID, "
+    "PULocationID, DOLocationID, passenger_count, trip_distance, fare_amount, extra, mta_tax, tip_amount, "
+    "tolls_amount, ehail_fee, improvement_surcharge, total_amount, payment_type, trip_type, congestion_surcharge")

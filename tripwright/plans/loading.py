@@ -10,8 +10,9 @@ from tripwright.operators.landing import land
 from tripwright.operators.loads import QUARANTINE_COLUMNS, load_records, persist_records
 from tripwright.operators.lookups import conform_payments, conform_zones, reload_lookup
 from tripwright.operators.staging import deduplicate
+from tripwright.plans.sql import csv_records_sql, json_records_sql, loaded_rows_sql
 from tripwright.plans.workspace import Workspace
-from tripwright.schema import STAGING_SCHEMA
+from tripwright.schema import STAGING_COLUMNS, STAGING_SCHEMA
 from tripwright.sources.partitioned import read_day_partitioned, write_day_partitioned
 from tripwright.sources.tables import TripSources
 
@@ -150,8 +151,6 @@ FROM keyed GROUP BY run_date, file_name, key"""
 
 
 def _loaded_sql(source: str) -> str:
-    from tripwright.plans.sql import loaded_rows_sql
-    from tripwright.schema import STAGING_COLUMNS
     return f"WITH {loaded_rows_sql()}\nSELECT {', '.join(STAGING_COLUMNS)} FROM loaded WHERE source = '{source}'"
 
 
@@ -162,7 +161,6 @@ JSON_TRIP_LOAD_SQL = _loaded_sql("json")
 
 
 def _validation_sql() -> str:
-    from tripwright.plans.sql import csv_records_sql, json_records_sql
     return f"""WITH {csv_records_sql()},
 {json_records_sql()}
 SELECT source, run_date, file_name, position, reason, "column" FROM csv_records WHERE reason IS NOT NULL
@@ -175,7 +173,6 @@ LOAD_VALIDATION_REPORT_SQL = _validation_sql()
 
 
 def _late_sql() -> str:
-    from tripwright.plans.sql import loaded_rows_sql
     return f"""WITH {loaded_rows_sql()}
 SELECT run_date, source, CAST(run_date - CAST(timezone('UTC', lpep_pickup_datetime) AS DATE) AS INTEGER) AS lag_days,
   count(*) AS trips
@@ -184,3 +181,11 @@ FROM drop_records WHERE reason IS NULL GROUP BY ALL"""
 
 # Well-typed records per run date, source and days from pickup to run date.
 LATE_DROP_ROWS_SQL = _late_sql()
+
+# Elements of every .json single-array file as compact JSON text, with their 0-based position.
+JSON_ARRAY_TO_NDJSON_SQL = r"""WITH parsed AS (
+  SELECT run_date, file_name, CAST(CASE WHEN json_valid(content) THEN content END AS JSON) AS doc
+  FROM trip_json_files WHERE suffix(file_name, '.json')),
+lists AS (SELECT run_date, file_name, json_extract(doc, '$[*]') AS items FROM parsed WHERE json_type(doc) = 'ARRAY')
+SELECT run_date, file_name, CAST(unnest(range(len(items))) AS BIGINT) AS ordinal,
+  CAST(unnest(items) AS VARCHAR) AS record FROM lists"""

@@ -4,6 +4,11 @@ The statements are written for DuckDB over views named like the source
 tables.  Times are read in UTC with `timezone('UTC', ts)`.
 """
 
+from __future__ import annotations
+
+from tripwright.functions import csv_text, parse
+from tripwright.schema import STAGING_COLUMNS, STAGING_FIELDS
+
 # Signed whole seconds from pickup to drop-off, truncated toward zero.
 TRIP_SECONDS = """CASE WHEN epoch_us(lpep_dropoff_datetime) - epoch_us(lpep_pickup_datetime) >= 0
       THEN (epoch_us(lpep_dropoff_datetime) - epoch_us(lpep_pickup_datetime)) // 1000000
@@ -14,10 +19,11 @@ TRIP_SECONDS_EXACT = "(epoch_us(lpep_dropoff_datetime) - epoch_us(lpep_pickup_da
 
 PICKUP_DATE = "CAST(timezone('UTC', lpep_pickup_datetime) AS DATE)"
 
-# The mart, as a WITH clause named `mart`.
-MART_CTE = f"""WITH _secs AS (
-  SELECT *, (({TRIP_SECONDS}) % 86400 + 86400) % 86400 AS _day_s FROM trip_staging
-), mart AS (
+def mart_cte(source: str, name: str) -> str:
+    """WITH-clause parts defining the mart `name` over the staging relation `source`."""
+    return f"""_secs_{name} AS (
+  SELECT *, (({TRIP_SECONDS}) % 86400 + 86400) % 86400 AS _day_s FROM {source}
+), {name} AS (
   SELECT t.VendorID AS vendor_id, t.PULocationID AS pu_location_id, t.DOLocationID AS do_location_id,
     t.RatecodeID AS rate_code_id, t.lpep_pickup_datetime, t.lpep_dropoff_datetime, t.store_and_fwd_flag,
     t.passenger_count, t.fare_amount, t.extra, t.mta_tax, t.tip_amount, t.tolls_amount, t.ehail_fee,
@@ -26,17 +32,26 @@ MART_CTE = f"""WITH _secs AS (
       t._day_s % 60) END AS trip_duration_time,
     round(t.trip_distance * 1.60934, 2) AS trip_distance,
     pt.description AS payment_type, pz.Zone AS pu_zone, dz.Zone AS do_zone
-  FROM _secs t
+  FROM _secs_{name} t
   LEFT JOIN taxi_zones pz ON t.PULocationID = pz.LocationID
   LEFT JOIN taxi_zones dz ON t.DOLocationID = dz.LocationID
   LEFT JOIN payment_types pt ON t.payment_type = pt.payment_type
 )"""
 
+
+# The mart over trip_staging, as a WITH clause named `mart`.
+MART_CTE = "WITH " + mart_cte("trip_staging", "mart")
+
 MART_SELECT = """SELECT vendor_id, pu_location_id, do_location_id, rate_code_id, lpep_pickup_datetime,
   lpep_dropoff_datetime, store_and_fwd_flag, passenger_count, fare_amount, extra, mta_tax, tip_amount,
   tolls_amount, ehail_fee, improvement_surcharge, total_amount, trip_type, congestion_surcharge,
   trip_duration_time, trip_distance, payment_type, pu_zone, do_zone FROM mart"""
 
+MART_COLUMN_LIST = """vendor_id, pu_location_id, do_location_id, rate_code_id, lpep_pickup_datetime,
+  lpep_dropoff_datetime, store_and_fwd_flag, passenger_count, fare_amount, extra, mta_tax, tip_amount,
+  tolls_amount, ehail_fee, improvement_surcharge, total_amount, trip_type, congestion_surcharge,
+  trip_duration_time, trip_distance, payment_type, pu_zone, do_zone"""
+
 STAGING_COLUMN_LIST = """VendorID, lpep_pickup_datetime, lpep_dropoff_datetime, store_and_fwd_flag, RatecodeID,
   PULocationID, DOLocationID, passenger_count, trip_distance, fare_amount, extra, mta_tax, tip_amount,
   tolls_amount, ehail_fee, improvement_surcharge, total_amount, payment_type, trip_type, congestion_surcharge"""
@@ -49,7 +64,6 @@ def _rule(pattern: str) -> str:
 
 def typed_text_sql(x: str, kind: str, strict_boolean: bool = False) -> str:
     """SQL typing text `x` by the staging text rules; NULL when the text breaks them."""
-    from tripwright.functions import parse
 
     if kind == "bigint":
         return f"CASE WHEN regexp_full_match({x}, '{_rule(parse.INTEGER_TEXT)}') THEN TRY_CAST({x} AS BIGINT) END"
@@ -70,7 +84,6 @@ def typed_text_sql(x: str, kind: str, strict_boolean: bool = False) -> str:
 def json_record_sql(rec: str, strict_boolean: bool = False) -> tuple[list[str], str, str]:
     """For a JSON column `rec`: the 20 typed value expressions, the unknown-key test and the
     bad-value test, binding keys to staging columns ignoring case."""
-    from tripwright.schema import STAGING_FIELDS
 
     keys = f"list_distinct(json_keys({rec}))"
     known = ", ".join(f"'{name.lower()}'" for name, _ in STAGING_FIELDS)
@@ -91,8 +104,6 @@ def _first_bad(tests: list[tuple[str, str]]) -> str:
 
 def csv_records_sql() -> str:
     """WITH-clause parts defining csv_records(source, run_date, file_name, position, reason, column, 20 values)."""
-    from tripwright.functions import csv_text
-    from tripwright.schema import STAGING_FIELDS
 
     n = len(STAGING_FIELDS)
     values, tests = [], []
@@ -117,7 +128,6 @@ csv_records AS (
 
 def json_records_sql() -> str:
     """WITH-clause parts defining json_records(source, run_date, file_name, position, reason, column, 20 values)."""
-    from tripwright.schema import STAGING_FIELDS
 
     values, unknown, _ = json_record_sql("rec")
     keys = "list_distinct(json_keys(rec))"
@@ -158,14 +168,13 @@ json_records AS (
 def loaded_rows_sql() -> str:
     """WITH-clause parts adding drop_records and loaded(source, 20 values): rows of every
     source and run date without a bad record."""
-    from tripwright.schema import STAGING_COLUMNS
 
     return f"""{csv_records_sql()},
 {json_records_sql()},
 drop_records AS (SELECT * FROM csv_records UNION ALL SELECT * FROM json_records),
 good_dates AS (SELECT source, run_date FROM drop_records GROUP BY source, run_date HAVING bool_and(reason IS NULL)),
 loaded AS (
-  SELECT source, {', '.join(STAGING_COLUMNS)} FROM drop_records
+  SELECT source, run_date, {', '.join(STAGING_COLUMNS)} FROM drop_records
   WHERE (source, run_date) IN (SELECT (source, run_date) FROM good_dates))"""
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tripwright.plans.sql import checked_messages_sql
 from tripwright.plans.workspace import Workspace
-from tripwright.schema import STAGING_SCHEMA
+from tripwright.schema import STAGING_COLUMNS, STAGING_SCHEMA
 from tripwright.sources.tables import TripSources
 from tripwright.streaming import reports as sr
 from tripwright.streaming.ingest import IngestTargets, ingest_available, read_dead_letters, read_streamed
@@ -130,7 +130,6 @@ FROM trip_messages GROUP BY message_id HAVING count(*) >= 2"""
 
 
 def _ingest_sql() -> str:
-    from tripwright.schema import STAGING_COLUMNS
     return f"WITH {checked_messages_sql()}\nSELECT {', '.join(STAGING_COLUMNS)} FROM checked WHERE reason IS NULL"
 
 
