@@ -145,3 +145,17 @@ def test_staging_table_unions_roots(spark):
     table.append(spark.createDataFrame([_trip(_at(10)), _trip(None)], STAGING_SCHEMA), "csv")
     assert table.read(spark).count() == 3
     assert {r.origin for r in table.read_tagged(spark).collect()} == {"staging", "csv"}
+
+
+def test_mart_names_and_repeated_lookup_ids(spark):
+    zones = spark.createDataFrame([(1, "B", "Zone one", "S"), (1, "B", "Zone one again", "S"), (2, "B", "N/A", "S")],
+                                  "LocationID long, Borough string, Zone string, service_zone string")
+    payments = spark.createDataFrame([(1, "Credit Card"), (5, "Unknown")], "payment_type long, description string")
+    rows = [_trip(_at(10)), _trip(_at(11))]
+    base = dict(zip(STAGING_COLUMNS, rows[1]))
+    base.update(PULocationID=999, DOLocationID=None, payment_type=7)
+    trips = spark.createDataFrame([rows[0], tuple(base[c] for c in STAGING_COLUMNS)], STAGING_SCHEMA)
+    got = build_mart(trips, zones, payments).select("pu_location_id", "pu_zone", "do_zone", "payment_type").collect()
+    assert Counter(map(tuple, got)) == Counter({(1, "Zone one", "N/A", "Credit Card"): 1,
+                                                (1, "Zone one again", "N/A", "Credit Card"): 1,
+                                                (999, None, None, None): 1})

@@ -69,3 +69,25 @@ def test_daily_runs_from_a_drop_folder_equal_runs_from_tables(spark, sf0001):
     assert [r["mart_step"] for r in runs].count("skipped") >= 1
     from_tables = elt.daily_elt(spark, sf0001)
     assert Counter(map(tuple, read_mart(spark, ws.mart).collect())) == Counter(map(tuple, from_tables.collect()))
+
+
+def test_hidden_files_in_a_drop_folder_are_ignored(spark, sf0001):
+    src = TripSources(spark, sf0001)
+    root = tempfile.mkdtemp(prefix="drop-")
+    days = _write_drop(src, root)
+    folder = os.path.join(root, days[0].isoformat(), "csv")
+    # Made-up stray files that a listing skips: a hidden one and an underscore one.
+    for name in (".partial.csv", "_SUCCESS"):
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write("not,a,drop\n")
+    names = {r.file_name for r in read_csv_drop(spark, root, days[0]).select("file_name").distinct().collect()}
+    assert ".partial.csv" not in names and "_SUCCESS" not in names and names
+
+
+def test_missing_drop_folder_is_an_error(spark):
+    import datetime as dt
+
+    import pytest
+    from pyspark.errors import AnalysisException
+    with pytest.raises(AnalysisException):
+        read_csv_drop(spark, tempfile.mkdtemp(prefix="drop-"), dt.date(2026, 1, 1)).count()

@@ -146,3 +146,41 @@ def test_published_messages_ingest_back_to_staging(spark):
     ingest_available(spark, file_stream(spark, ws.at("topic")), IngestTargets(ws.staging, ws.dead_letters, ws.checkpoint("i")))
     got = Counter(tuple(r) for r in read_streamed(spark, ws.staging).collect())
     assert got == Counter(tuple(r) for r in src.staging.collect())
+
+
+def _two_part_topic(spark, folder, ws):
+    """The message table written to a topic folder in two parts, the first part alone first."""
+    messages = TripSources(spark, folder).messages.withColumn("_pos", F.monotonically_increasing_id())
+    half = messages.count() // 2
+    first = messages.orderBy("_pos").limit(half)
+    rest = messages.join(first.select("_pos"), "_pos", "left_anti")
+    return [part.drop("_pos") for part in (first, rest)]
+
+
+def test_zone_counts_survive_a_restart(spark, folder):
+    from tripwright.streaming import reports as sr
+    from tripwright.streaming.sinks import drain
+    ws = Workspace.fresh(spark, "zone_restart")
+    topic = ws.at("topic")
+    for part in _two_part_topic(spark, folder, ws):
+        part.write.mode("append").parquet(topic)
+        aggregated = sr.zone_counts(file_stream(spark, topic))
+        drain(sr.start_state(aggregated, ws.at("state"), ws.checkpoint("state")))
+    zones = TripSources(spark, folder).zones
+    got = Counter(map(tuple, sr.read_zone_counts(spark, ws.at("state"), aggregated, zones).collect()))
+    assert got == Counter(map(tuple, streams.stream_zone_running_counts(spark, folder).collect()))
+
+
+def test_resumed_ingest_repeats_no_dead_letter(spark, folder):
+    from tripwright.streaming.ingest import read_dead_letters
+    ws = Workspace.fresh(spark, "dead_restart")
+    ws.staging.append(TripSources(spark, folder).staging.where(F.lit(False)), "staging")
+    topic = ws.at("topic")
+    targets = IngestTargets(ws.staging, ws.dead_letters, ws.checkpoint("ingest"))
+    for part in _two_part_topic(spark, folder, ws):
+        part.write.mode("append").parquet(topic)
+        ingest_available(spark, file_stream(spark, topic), targets)
+    got = Counter(map(tuple, read_dead_letters(spark, ws.dead_letters).collect()))
+    assert got == Counter(map(tuple, streams.stream_dead_letters(spark, folder).collect()))
+    assert Counter(map(tuple, read_streamed(spark, ws.staging).collect())) == \
+        Counter(map(tuple, streams.stream_ingest(spark, folder).collect()))
