@@ -60,7 +60,8 @@ def test_drop_reports_match_sql(spark, folder, name):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", ["stream_minute_counts", "stream_zone_running_counts", "stream_late_messages"])
+@pytest.mark.parametrize("name", ["stream_minute_counts", "stream_zone_running_counts", "stream_late_messages",
+                                  "stream_dead_letter_rates"])
 def test_stream_reports_match_sql(spark, folder, name):
     from tripwright.plans import streams
     path = os.path.join(os.environ["TEST_DATA_DIR"], folder)

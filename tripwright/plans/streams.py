@@ -7,7 +7,7 @@ file stream and each job stops once it has caught up.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripwright.plans.sql import checked_messages_sql
@@ -83,6 +83,15 @@ def stream_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_state(spark, ws.at("state"), ["publish_hour"], agg).where(F.col("messages") > 0)
 
 
+def stream_dead_letter_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invalid messages per UTC publish hour and reason, with that hour's share of all messages."""
+    ws, agg = _state_job(spark, data_dir, "dead_letter_rates", sr.dead_letter_rates)
+    state = latest_state(spark, ws.at("state"), ["publish_hour", "reason"], agg)
+    hour = Window.partitionBy("publish_hour")
+    return (state.withColumn("share", F.col("messages") / F.sum("messages").over(hour))
+            .where(F.col("reason").isNotNull()).select("publish_hour", "reason", "messages", "share"))
+
+
 def stream_redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Message ids delivered more than once, with their delivery counts."""
     ws, agg = _state_job(spark, data_dir, "redeliveries", sr.deliveries)
@@ -154,3 +163,11 @@ lags AS (SELECT *, epoch_us(publish_time) - epoch_us(lpep_pickup_datetime) AS us
 SELECT message_id, publish_time, lpep_pickup_datetime,
   CAST(CASE WHEN us >= 0 THEN us // 1000000 ELSE -((-us) // 1000000) END AS BIGINT) AS lag_seconds
 FROM lags WHERE us > 3600000000"""
+
+
+# Invalid messages per UTC publish hour and reason, and their share of the hour's distinct messages.
+STREAM_DEAD_LETTER_RATES_SQL = f"""WITH {checked_messages_sql()},
+hourly AS (SELECT timezone('UTC', date_trunc('hour', timezone('UTC', publish_time))) AS publish_hour, reason,
+  count(*) AS messages FROM checked GROUP BY 1, 2)
+SELECT publish_hour, reason, messages, messages / sum(messages) OVER (PARTITION BY publish_hour) AS share
+FROM hourly QUALIFY reason IS NOT NULL"""

@@ -68,6 +68,14 @@ def lag_quantiles(messages: DataFrame, accuracy: int = 10_000) -> DataFrame:
                     F.col("_q")[0].alias("p50_lag_seconds"), F.col("_q")[1].alias("p95_lag_seconds")))
 
 
+def dead_letter_rates(messages: DataFrame) -> DataFrame:
+    """Distinct messages per UTC publish hour and check result (reason NULL for valid ones)."""
+    rows = _checked(messages, DEFAULT_DEDUP_DELAY)
+    return (rows.groupBy(F.window("publish_time", "1 hour").alias("w"), "reason")
+            .agg(F.count(F.lit(1)).alias("messages"))
+            .select(F.col("w.start").alias("publish_hour"), "reason", "messages"))
+
+
 def deliveries(messages: DataFrame, delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
     """Deliveries per message id; copies share their publish time, which bounds the state."""
     return (messages.withWatermark("publish_time", delay).groupBy("message_id", "publish_time")
