@@ -1,13 +1,13 @@
 """Day-partitioned Parquet tables: staging and the mart.
 
 Both are partitioned by the UTC day of pickup (`pickup_date`, NULL pickups in
-their own partition).  Plain appends go through a rebalance on the day, which
-adaptive execution splits where a day is large and merges where days are
-small, so a hot day is written by many tasks and small days do not scatter into
-many small files.  The mart is also clustered: rows are range-partitioned on
-(day, vendor, pickup location, pickup time) and sorted that way within each
-file, so even a single hot vendor and location is spread over tasks, and
-Parquet min/max statistics let readers skip files by vendor and location.
+their own partition).  Writes go through a rebalance on the day: adaptive
+execution sizes the write tasks from the data, splits a large day over many
+tasks and merges small days, so a hot day never lands in one task and small
+days do not scatter into many small files, at any scale.  The mart is also
+clustered: each file is sorted by (day, vendor, pickup location, pickup time),
+so Parquet row-group min/max statistics let readers skip data by vendor and
+location.
 """
 
 from __future__ import annotations
@@ -30,12 +30,9 @@ def write_day_partitioned(df: DataFrame, path: str, mode: str, cluster_keys: lis
 
     `dynamic=True` replaces only the day partitions present in `df`.
     """
-    out = with_pickup_date(df, ts)
+    out = with_pickup_date(df, ts).hint("rebalance", PARTITION_COLUMN)
     if cluster_keys:
-        keys = [PARTITION_COLUMN, *cluster_keys, ts]
-        out = out.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    else:
-        out = out.hint("rebalance", PARTITION_COLUMN)
+        out = out.sortWithinPartitions(PARTITION_COLUMN, *cluster_keys, ts)
     writer = out.write.mode(mode).partitionBy(PARTITION_COLUMN)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
