@@ -159,3 +159,27 @@ def test_mart_names_and_repeated_lookup_ids(spark):
     assert Counter(map(tuple, got)) == Counter({(1, "Zone one", "N/A", "Credit Card"): 1,
                                                 (1, "Zone one again", "N/A", "Credit Card"): 1,
                                                 (999, None, None, None): 1})
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_report_scans_read_only_needed_columns(spark):
+    import re
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    plan = _plan(reports.daily_zone_trips(spark, folder))
+    schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", plan)
+    assert "struct<lpep_pickup_datetime:timestamp,PULocationID:bigint>" in schemas
+    assert plan.count("BroadcastHashJoin") == 1
+    assert "struct<VendorID:bigint>" not in schemas and "ReadSchema: struct<VendorID" not in plan
+
+
+def test_increment_pushes_the_cutoff_into_the_scan(spark):
+    zones, payments = _lookups(spark)
+    ws = Workspace.fresh(spark, "pushdown")
+    ws.staging.append(spark.createDataFrame([_trip(_at(10)), _trip(_at(11))], STAGING_SCHEMA), "staging")
+    build_full(ws.staging.read(spark), zones, payments, ws.mart)
+    from tripwright.operators.incremental import newer_than
+    plan = _plan(newer_than(ws.staging.read(spark, keep_partition=True), mart_cutoff(spark, ws.mart)))
+    assert "PushedFilters: [IsNotNull(lpep_pickup_datetime), GreaterThan(lpep_pickup_datetime," in plan
