@@ -9,6 +9,7 @@ recorded in the `elt_runs` table.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from tripwright.operators.loads import load_records
 from tripwright.operators.mart import build_mart
 from tripwright.plans.sql import STAGING_COLUMN_LIST, loaded_rows_sql, mart_cte
 from tripwright.plans.workspace import Workspace
-from tripwright.schema import MART_COLUMNS, PARTITION_COLUMN
+from tripwright.schema import MART_COLUMNS, PARTITION_COLUMN, TABLE_SCHEMAS
 from tripwright.sources.drops import read_csv_drop, read_json_drop, read_payment_master, read_zone_master
 from tripwright.sources.partitioned import with_pickup_date
 from tripwright.sources.tables import TripSources
@@ -77,12 +78,36 @@ def run_drop(spark: SparkSession, ws: Workspace, run_date: dt.date, csv_lines: D
     return run
 
 
-def run_all(spark: SparkSession, data_dir: str, label: str = "daily_elt") -> tuple[TripSources, Workspace]:
+@dataclass
+class DropsByDate:
+    """The source tables with the two drop tables re-read from copies partitioned by run date,
+    so that each daily run reads only its own date's partition."""
+
+    src: TripSources
+    csv_lines: DataFrame
+    json_files: DataFrame
+
+    def __getattr__(self, name: str):
+        return getattr(self.src, name)
+
+
+def by_run_date(spark: SparkSession, src: TripSources, ws: Workspace) -> DropsByDate:
+    """Write the drop tables once, partitioned by run date, and read them back."""
+    copies = {}
+    for name, df in (("trip_csv_lines", src.csv_lines), ("trip_json_files", src.json_files)):
+        path = ws.at("work", "drops", name)
+        df.hint("rebalance", "run_date").write.mode("overwrite").partitionBy("run_date").parquet(path)
+        copies[name] = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path).select(*TABLE_SCHEMAS[name].fieldNames())
+    return DropsByDate(src, copies["trip_csv_lines"], copies["trip_json_files"])
+
+
+def run_all(spark: SparkSession, data_dir: str, label: str = "daily_elt") -> tuple[DropsByDate, Workspace]:
     src = TripSources(spark, data_dir)
     ws = start(spark, src, label)
-    for run_date in run_dates(src):
-        run_day(spark, src, ws, run_date)
-    return src, ws
+    drops_by_date = by_run_date(spark, src, ws)
+    for run_date in run_dates(drops_by_date):
+        run_day(spark, drops_by_date, ws, run_date)
+    return drops_by_date, ws
 
 
 def daily_elt(spark: SparkSession, data_dir: str) -> DataFrame:
