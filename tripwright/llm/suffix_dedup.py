@@ -15,8 +15,10 @@ Three things keep the work in proportion to the text:
   only whether two suffixes agree that far, for which any common order serves.
 * The index is split by fingerprint, and every part is searched by its own task.
 
-A window whose suffix another batch or document holds too is then checked by the
-fingerprint of all its bytes, through the same index.  Fingerprints have about 62 bits.
+Windows whose suffix another document holds too are then checked by a fingerprint of all
+their bytes, through the same index: first all neighbours that choose the same suffix at
+once, then one by one those of which no earlier document has all.  Fingerprints have about
+62 bits.
 
 Null texts count as empty, documents of the same doc_id never match each other, and
 an empty table gives an empty result.
@@ -33,7 +35,7 @@ from tripwright.llm.blocks import QUESTION, Block, Dealt, ask, bucket_count, doc
 
 DEPTH = 24
 #: Bytes looked at together; longer batches are taken in pieces of this size.
-PIECE = 1 << 20
+PIECE = 1 << 18
 #: Bytes of a fingerprint that travel: few for suffixes, whose chance matches cost only a check.
 SUFFIX_BYTES, WINDOW_BYTES = 4, 7
 SPANS = "array<struct<start: long, end: long>>"
@@ -108,14 +110,16 @@ class Batch:
     def chosen(self) -> tuple[np.ndarray, np.ndarray]:
         """Start of every window that lies in one document, and of the suffix it chooses."""
         total, width = int(self.ends[-1]) if len(self.ends) else 0, self.length - DEPTH + 1
-        starts, picks = [], []
-        inside = np.repeat(np.arange(len(self.sizes)), self.windows_of)
-        before = np.cumsum(self.windows_of) - self.windows_of
-        every = np.arange(len(inside)) - np.repeat(before, self.windows_of) + np.repeat(self.ends - self.sizes, self.windows_of)
+        inside = np.zeros(total + 1, np.int8)
+        fits = self.windows_of > 0
+        begins = self.ends - self.sizes
+        inside[begins[fits]] += 1
+        inside[(begins + self.windows_of)[fits]] -= 1
+        starts = np.flatnonzero(np.cumsum(inside[:-1], dtype=np.int8))
+        picks = np.zeros(len(starts), np.int64)
         for low in range(0, total, PIECE):
             count = min(PIECE, total - low)
-            n = count + width - 1
-            x = self.words(0, start=low, count=min(n, len(self.bytes) - 7 - low)).astype(np.uint64)
+            x = self.words(0, start=low, count=min(count + width - 1, len(self.bytes) - 7 - low)).astype(np.uint64)
             x = mixed(x) & np.uint64(0xFFFFFFFF00000000) | np.arange(len(x), dtype=np.uint64)
             span = 1
             while span * 2 <= width:
@@ -123,11 +127,9 @@ class Batch:
                 span *= 2
             if width > span:
                 x = np.minimum(x[: len(x) - (width - span)], x[width - span:])
-            here = every[np.searchsorted(every, low): np.searchsorted(every, low + count)]
-            starts.append(here)
-            picks.append((x[here - low] & np.uint64(0xFFFFFFFF)).astype(np.int64) + low)
-        none = np.zeros(0, np.int64)
-        return np.concatenate([none, *starts]), np.concatenate([none, *picks])
+            a, b = np.searchsorted(starts, [low, low + count])
+            picks[a:b] = (x[starts[a:b] - low] & np.uint64(0xFFFFFFFF)).astype(np.int64) + low
+        return starts, picks
 
 
 class Keys:
@@ -150,35 +152,57 @@ class Keys:
 
 
 class Search:
-    """The two questions of a batch: for its suffixes and whole texts, then for windows."""
+    """The questions of a batch: for suffixes and whole texts, for groups of windows that
+    choose the same suffix, and for single windows."""
 
     def __init__(self, block: Block, length: int, buckets: int):
         self.batch, self.buckets = Batch(block, length), buckets
         self.starts, picks = self.batch.chosen()
-        changed = np.r_[True, picks[1:] != picks[:-1]] if len(picks) else np.zeros(0, bool)
-        self.pick_of = np.cumsum(changed) - 1
-        suffixes = picks[changed]
-        self.doc_of = lambda at: block.rank[np.searchsorted(self.batch.ends, at, side="right")]
+        documents = np.searchsorted(self.batch.ends, self.starts, side="right").astype(np.int32)
+        new = np.ones(len(picks), bool)
+        new[1:] = (picks[1:] != picks[:-1]) | (documents[1:] != documents[:-1])
+        self.low = np.flatnonzero(new)
+        self.high = np.r_[self.low[1:], len(picks)] - 1 if len(picks) else self.low
+        self.document = documents[self.low]
         whole = np.array([hash_text(t) for t in block.texts], np.uint64)
-        prints = np.concatenate([self.batch.fingerprint(suffixes, DEPTH), whole])
-        documents = np.concatenate([self.doc_of(suffixes), block.rank])
-        order = np.argsort(documents, kind="stable")
+        prints = np.concatenate([self.batch.fingerprint(picks[self.low], DEPTH), whole])
+        ranks = np.concatenate([block.rank[self.document], block.rank])
+        order = np.argsort(ranks, kind="stable")
         self.back = np.empty(len(order), np.int64)
         self.back[order] = np.arange(len(order))
-        self.first = Keys(prints[order], documents[order], buckets, SUFFIX_BYTES)
+        self.first = Keys(prints[order], ranks[order], buckets, SUFFIX_BYTES)
 
-    def narrow(self, answers: pa.Table) -> None:
-        """Keep the windows that may be repeated; those of a copied text all are."""
+    def ask_groups(self, answers: pa.Table) -> Keys:
+        """Keep the groups whose suffix occurs elsewhere; those of a copied text are all repeated."""
         found = self.first.elsewhere(answers)[self.back]
-        copies = self.first.earlier(answers)[self.back][len(found) - len(self.batch.sizes):]
-        copied = np.repeat(copies, self.batch.windows_of)
-        self.sure = self.starts[copied]
-        self.open = self.starts[found[self.pick_of] & ~copied]
-        self.second = Keys(self.batch.fingerprint(self.open, self.batch.length), self.doc_of(self.open), self.buckets, WINDOW_BYTES)
+        copies = self.first.earlier(answers)[self.back][len(self.low):]
+        copied = copies[self.document]
+        self.sure = [np.flatnonzero(copied)]
+        self.open = np.flatnonzero(found[: len(self.low)] & ~copied)
+        low, high = self.starts[self.low[self.open]], self.starts[self.high[self.open]]
+        length = self.batch.length
+        both = mixed(self.batch.fingerprint(low, length) * np.uint64(0x9E3779B97F4A7C15) + self.batch.fingerprint(high, length))
+        self.second = Keys(both + (high - low).astype(np.uint64), self.ranks(self.open), self.buckets, WINDOW_BYTES)
+        return self.second
+
+    def ask_windows(self, answers: pa.Table) -> Keys:
+        """Keep the groups that no earlier document has whole.  Of the others the first holder
+        asks, so that later documents still find each of their windows."""
+        found = self.second.earlier(answers)
+        self.sure.append(self.open[found])
+        self.open = self.open[~found]
+        self.windows, groups = spread(self.low[self.open], self.high[self.open])
+        self.third = Keys(self.batch.fingerprint(self.starts[self.windows], self.batch.length), self.ranks(self.open)[groups], self.buckets, WINDOW_BYTES)
+        return self.third
+
+    def ranks(self, groups: np.ndarray) -> np.ndarray:
+        return self.batch.block.rank[self.document[groups]]
 
     def spans(self, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """Start and end of each maximal run of repeated bytes, over the whole batch."""
-        at = np.sort(np.concatenate([self.sure, self.open[self.second.earlier(answers)]]))
+        sure = np.concatenate(self.sure)
+        windows = np.concatenate([spread(self.low[sure], self.high[sure])[0], self.windows[self.third.earlier(answers)]])
+        at = np.sort(self.starts[windows]).astype(np.int64)
         if not len(at):
             return at, at
         documents = np.searchsorted(self.batch.ends, at, side="right")
@@ -186,6 +210,13 @@ class Search:
         return at[new], at[np.r_[np.flatnonzero(new)[1:] - 1, len(at) - 1]] + self.batch.length
 
 
+def spread(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers from each low to its high, and which pair each comes from."""
+    sizes = high - low + 1
+    pairs = np.repeat(np.arange(len(low)), sizes)
+    return np.arange(len(pairs)) - (np.cumsum(sizes) - sizes - low)[pairs], pairs
+
+
 def hash_text(text: bytes) -> int:
     """64 bits of a whole text, unlike any window's."""
     import xxhash
@@ -200,35 +231,46 @@ def earlier_repeats(docs: DataFrame, length: int = 50, carry: list[str] | None =
         raise ValueError(f"length must be at least {DEPTH + 8}")
     blocks, buckets = document_blocks(docs, carry=carry), bucket_count(docs)
 
+    def search(block: Block, answers: pa.Table | None, step: int) -> Search:
+        """The state of a batch after the answers to its first questions."""
+        found = Search(block, length, buckets)
+        for n, question in enumerate([found.ask_groups, found.ask_windows][: step - 1], 1):
+            question(answers_to(answers, n))
+        return found
+
     def suffixes(block: Block) -> pa.Table:
-        return Search(block, length, buckets).first.dealt.questions(block.number)
+        return search(block, None, 1).first.dealt.questions(block.number)
+
+    def groups(block: Block, answers: pa.Table) -> pa.Table:
+        return search(block, answers, 2).second.dealt.questions(block.number)
 
     def windows(block: Block, answers: pa.Table) -> pa.Table:
-        search = Search(block, length, buckets)
-        search.narrow(answers)
-        return search.second.dealt.questions(block.number)
+        return search(block, answers, 3).third.dealt.questions(block.number)
 
     def remove(block: Block, answers: pa.Table) -> pa.Table:
-        search = Search(block, length, buckets)
-        asked = answers["asked"].to_numpy()
-        search.narrow(answers.filter(pa.array(asked == 1)))
-        starts, ends = search.spans(answers.filter(pa.array(asked == 2)))
+        search_of = search(block, answers, 3)
+        starts, ends = search_of.spans(answers_to(answers, 3))
         spans, kept = [], []
-        firsts = np.searchsorted(starts, search.batch.ends - search.batch.sizes)
-        lasts = np.searchsorted(starts, search.batch.ends)
-        for text, end, a, b in zip(block.texts, search.batch.ends, firsts, lasts, strict=True):
+        firsts = np.searchsorted(starts, search_of.batch.ends - search_of.batch.sizes)
+        lasts = np.searchsorted(starts, search_of.batch.ends)
+        for text, end, a, b in zip(block.texts, search_of.batch.ends, firsts, lasts, strict=True):
             base = int(end) - len(text)
             own = [(int(s) - base, int(e) - base) for s, e in zip(starts[a:b], ends[a:b], strict=True)]
             edges = [0, *[x for pair in own for x in pair], len(text)]
             spans.append([{"start": s, "end": e} for s, e in own])
             kept.append(b"".join(text[edges[i]: edges[i + 1]] for i in range(0, len(edges), 2)) if own else text)
         kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-        return block.result(n_bytes=pa.array(search.batch.sizes), spans=pa.array(spans, kind), kept=pa.array(kept, pa.binary()))
+        return block.result(n_bytes=pa.array(search_of.batch.sizes), spans=pa.array(spans, kind), kept=pa.array(kept, pa.binary()))
+
+    answers = ask(per_block(blocks, suffixes, QUESTION), other_batches, SUFFIX_BYTES).withColumn("step", F.lit(1))
+    for step, question in enumerate([groups, windows], 2):
+        more = ask(with_replies(blocks, answers, question, QUESTION), other_batches, WINDOW_BYTES)
+        answers = answers.unionByName(more.withColumn("step", F.lit(step)))
+    return with_replies(blocks, answers, remove, f"doc_id long, n_bytes long, spans {SPANS}, kept binary, rest {rest_type(blocks)}")
+
 
-    first = ask(per_block(blocks, suffixes, QUESTION), other_batches, SUFFIX_BYTES)
-    second = ask(with_replies(blocks, first, windows, QUESTION), other_batches, WINDOW_BYTES)
-    both = first.withColumn("asked", F.lit(1)).unionByName(second.withColumn("asked", F.lit(2)))
-    return with_replies(blocks, both, remove, f"doc_id long, n_bytes long, spans {SPANS}, kept binary, rest {rest_type(blocks)}")
+def answers_to(answers: pa.Table, step: int) -> pa.Table:
+    return answers.filter(pa.array(answers["step"].to_numpy() == step))
 
 
 def suffix_dedup(spark, sf_dir: str) -> DataFrame:

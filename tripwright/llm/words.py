@@ -10,7 +10,7 @@ WHITE_SPACE = bytes([32, 9, 10, 11, 12, 13])
 #: Everything in ASCII but digits and letters.
 NO_LETTERS = bytes(c for c in range(128) if not chr(c).isalnum())
 #: Bytes hashed together; a text is cut between words.
-PIECE = 1 << 20
+PIECE = 1 << 18
 FACTOR = 0x9E3779B97F4A7C15 & ~7 | 5
 
 _powers: dict[int, np.ndarray] = {}
