@@ -3,7 +3,8 @@
 The n-grams of all documents are counted in tables partitioned by hash, and every
 document's n-grams are joined to them.  A word scores its n-gram's count over that of
 the words before it; where the n-gram is unknown, the next shorter one counts, times
-`discount`.  A document's own n-grams are taken off the counts first, so that its score
+`discount`.  An n-gram is only asked for if another document has both its shorter ones, since otherwise
+none has it.  A document's own n-grams are taken off the counts, so that its score
 tells how expected it is given all others; copies therefore score high.
 
 The score is the mean log10 over the document's words.  A word unknown to all other
@@ -16,59 +17,74 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripwright.llm.blocks import QUESTION, Block, Dealt, ask_totals, bucket_count, document_blocks, mixed, per_block, rest_type, with_replies
 from tripwright.llm.words import Splitter, inside, runs
 
 #: Bytes of an n-gram's hash that travel besides its bucket.
-GRAM_BYTES = 5
+GRAM_BYTES = 4
 
 
 class Grams:
-    """The n-grams of a block by length: where they start, and how often each occurs."""
-
-    def __init__(self, block: Block, order: int, buckets: int):
-        words, self.counts = Splitter().hashes(block.texts)
-        self.starts = [inside(self.counts, n) for n in range(1, order + 1)]
-        grams = [mixed(runs(words, n)[starts] + np.uint64(n)) for n, starts in enumerate(self.starts, 1)]
+    """The words of a block, with how often other documents have the n-grams that start there."""
+
+    def __init__(self, block: Block, buckets: int):
+        self.words, self.sizes = Splitter().hashes(block.texts)
+        self.text = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        self.buckets = buckets
+        self.others: dict[int, np.ndarray] = {}
+
+    def ask(self, lengths: list[int]) -> Dealt:
+        self.asked = []
+        for n in lengths:
+            starts = inside(self.sizes, n)
+            if n - 1 in self.others:
+                known = self.others[n - 1] > 0
+                starts = starts[known[starts] & known[starts + 1]]
+            self.asked.append((n, starts))
+        grams = [mixed(runs(self.words, n)[starts] + np.uint64(n)) for n, starts in self.asked]
         keys, self.at, counts = np.unique(np.concatenate(grams), return_inverse=True, return_counts=True)
-        self.splits = np.cumsum([len(g) for g in grams])[:-1]
-        self.dealt = Dealt(keys, buckets, GRAM_BYTES, counts)
-        self.text_of_word = np.repeat(np.arange(len(self.counts)), self.counts)
+        return Dealt(keys, self.buckets, GRAM_BYTES, counts)
 
-    def others(self, answers: pa.Table) -> list[np.ndarray]:
-        """For each n-gram's place, its count in all other documents."""
-        totals = self.dealt.totals(answers)[self.at]
-        texts = np.concatenate([self.text_of_word[s] for s in self.starts])
-        _, at, own = np.unique(mixed(self.at.astype(np.uint64)) + texts.astype(np.uint64), return_inverse=True, return_counts=True)
-        return np.split(np.maximum(totals - own[at], 0), self.splits)
+    def receive(self, dealt: Dealt, answers: pa.Table) -> None:
+        texts = np.concatenate([self.text[starts] for _, starts in self.asked])
+        _, at, own = np.unique(self.at * len(self.sizes) + texts, return_inverse=True, return_counts=True)
+        others = np.maximum(dealt.totals(answers)[self.at] - own[at], 0)
+        for (n, starts), found in zip(self.asked, np.split(others, np.cumsum([len(s) for _, s in self.asked])[:-1]), strict=True):
+            self.others[n] = np.zeros(len(self.words))
+            self.others[n][starts] = found
 
 
 def backoff_scores(docs: DataFrame, order: int = 3, discount: float = 0.4, carry: list[str] | None = None) -> DataFrame:
     """doc_id, n_words, score and rest (the columns named in `carry`), one row for each document."""
-    blocks, buckets = document_blocks(docs, carry=carry), bucket_count(docs)
+    blocks, buckets, corpus_words = document_blocks(docs, carry=carry), bucket_count(docs), max(word_total(docs), 1)
+    steps = [[1, 2][:order], *([n] for n in range(3, order + 1))]
+
+    def after(block: Block, answers: pa.Table | None, step: int) -> Grams:
+        """The words of a block with the answers to its first questions."""
+        grams = Grams(block, buckets)
+        for n, lengths in enumerate(steps[:step]):
+            grams.receive(grams.ask(lengths), answers.filter(pa.array(answers["step"].to_numpy() == n)))
+        return grams
+
+    def question(step: int):
+        return lambda block, answers=None: after(block, answers, step).ask(steps[step]).questions(block.number)
 
     def score(block: Block, answers: pa.Table) -> pa.Table:
-        grams = Grams(block, order, buckets)
-        counts = grams.others(answers)
-        words = np.maximum(counts[0], 0.5)
-        corpus = float(max(corpus_words - 1, 1))
-        scores = np.log10(discount ** (order - 1) * words / corpus)
+        grams = after(block, answers, len(steps))
+        scores = np.log10(discount ** (order - 1) * np.maximum(grams.others[1], 0.5) / corpus_words)
         for n in range(2, order + 1):
-            starts, found = grams.starts[n - 1], counts[n - 1] > 0
-            before = np.zeros(len(words))
-            before[grams.starts[n - 2]] = counts[n - 2]
-            known = starts[found]
-            scores[known + n - 1] = np.log10(discount ** (order - n) * counts[n - 1][found] / np.maximum(before[known], 1))
-        sums = np.bincount(grams.text_of_word, weights=scores, minlength=len(grams.counts))
-        means = sums / np.maximum(grams.counts, 1)
-        return block.result(n_words=pa.array(grams.counts, pa.int64()), score=pa.array(means, pa.float64(), mask=grams.counts == 0))
-
-    def ask_grams(block: Block) -> pa.Table:
-        return Grams(block, order, buckets).dealt.questions(block.number)
-
-    corpus_words = word_total(docs)
-    answers = ask_totals(per_block(blocks, ask_grams, QUESTION), GRAM_BYTES)
+            starts = np.flatnonzero(grams.others[n])
+            before = np.maximum(grams.others[n - 1][starts], 1)
+            scores[starts + n - 1] = np.log10(discount ** (order - n) * grams.others[n][starts] / before)
+        means = np.bincount(grams.text, weights=scores, minlength=len(grams.sizes)) / np.maximum(grams.sizes, 1)
+        return block.result(n_words=pa.array(grams.sizes, pa.int64()), score=pa.array(means, pa.float64(), mask=grams.sizes == 0))
+
+    answers = ask_totals(per_block(blocks, question(0), QUESTION), GRAM_BYTES).withColumn("step", F.lit(0))
+    for step in range(1, len(steps)):
+        more = ask_totals(with_replies(blocks, answers, question(step), QUESTION), GRAM_BYTES)
+        answers = answers.unionByName(more.withColumn("step", F.lit(step)))
     return with_replies(blocks, answers, score, f"doc_id long, n_words long, score double, rest {rest_type(blocks)}")
 
 

@@ -30,6 +30,7 @@ WIDE_SPACE = re.compile(r" (?:\s|\Z)")
 #: Entries of a task's tables of known words and arcs; a full table starts anew.
 KNOWN = 300_000
 SHORT_WORD = 64
+PLAIN_MARKS = tuple(".,;:!?")
 SHORTEST = (2, 1)
 
 
@@ -171,7 +172,7 @@ class Tokenizer:
         self.labels = [labels.get(i, b"") for i in range(max(labels) + 1)]
         self.words = Table(lambda word: self.automaton.encode(word.encode()))
         self.stretches = Table(lambda text: b"".join([self.words[w] for w in WORDS.findall(text)]))
-        self.spaced = Table(lambda text: self.stretches.function(" " + text))
+        self.spaced = Table(self._after_space)
 
     def special_ids(self) -> dict[str, int]:
         return {token: int.from_bytes(packed, "little") for token, packed in self.special.items()}
@@ -189,6 +190,14 @@ class Tokenizer:
             return b"".join([self.special.get(part) or self._ordinary(part) for part in self.specials.split(text) if part])
         return self._ordinary(text)
 
+    def _after_space(self, text: str) -> bytes:
+        """The ids of a space and what follows up to the next; letters alone are one word."""
+        if text.isalpha():
+            return self.words[" " + text]
+        if text[-1:] in PLAIN_MARKS and text[:-1].isalpha():
+            return self.words[" " + text[:-1]] + self.words[text[-1]]
+        return self.stretches.function(" " + text)
+
     def _ordinary(self, text: str) -> bytes:
         if WIDE_SPACE.search(text):
             return self.stretches.function(text)

@@ -24,7 +24,8 @@ PHRASES = [("mit", "under the mit license"), ("apache-2", "apache license versio
 
 #: Label and template of licence notices and texts.
 TEMPLATES = [
-    ("gpl-3", "<<optional>>this <<any:3>> is <<end>>licensed under the gnu general public license<<optional>>, version<<end>> <<optional>>v<<end>>3"),
+    ("gpl-3", "<<optional>>this <<any:3>> is <<end>>licensed under the gnu general public license<<optional>>, version<<end>> 3"),
+    ("gpl-3", "gnu general public license v3"),
     ("gpl-2", "under the <<optional>>terms of the <<end>>gnu general public license<<optional>>, version<<end>> 2"),
     ("lgpl-3", "gnu lesser general public license<<optional>>, version<<end>> 3"),
     ("cc-by-sa", "licensed under <<optional>>a <<end>><<optional>>creative commons attribution sharealike<<end>><<optional>>cc by-sa<<end>> 4.0"),

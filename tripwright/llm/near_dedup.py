@@ -94,7 +94,9 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
 
 
 def packed_set(keys: np.ndarray, weights: np.ndarray) -> bytes:
-    short = (keys >> np.uint64(32)).astype("<u4")
+    """Sorted keys cut to four bytes, with the weights of any that fall together added up."""
+    short, first = np.unique((keys >> np.uint64(32)).astype("<u4"), return_index=True)
+    weights = np.add.reduceat(weights, first)
     return short.tobytes() + weights.astype("<f2").tobytes()
 
 
