@@ -26,7 +26,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripwright.llm.blocks import QUESTION, Block, Dealt, ask_totals, bucket_count, document_blocks, mixed, per_block, with_replies
@@ -40,7 +40,7 @@ BANDS, ROWS = 16, 5
 #: four standard errors of BANDS * ROWS samples.
 SLACK = 0.18
 GRAM_BYTES = 4
-SKETCH = "doc_id long, text_key binary, samples binary, bands array<long>, shingles binary"
+SKETCH = "doc_id long, text_key binary, samples array<long>, bands array<long>, shingles binary"
 
 
 class Sampler:
@@ -128,7 +128,7 @@ def sketches(docs: DataFrame, threshold: float) -> DataFrame:
                 bands = mixed(np.arange(BANDS, dtype=np.uint64))
                 for column in samples.reshape(BANDS, ROWS).T:
                     bands = mixed(bands * np.uint64(0x9E3779B97F4A7C15) + column)
-                row |= {"samples": samples.astype(np.uint8).tobytes(), "bands": bands.view(np.int64).tolist(), "shingles": packed_set(keys, weights)}
+                row |= {"samples": samples.astype(np.uint8).view(np.int64).tolist(), "bands": bands.view(np.int64).tolist(), "shingles": packed_set(keys, weights)}
             seen.add(text_key)
             rows.append(row)
         return pa.Table.from_pylist(rows, SKETCH_TYPE)
@@ -137,20 +137,26 @@ def sketches(docs: DataFrame, threshold: float) -> DataFrame:
     return with_replies(blocks, answers, sketch, SKETCH)
 
 
-SKETCH_TYPE = pa.schema([("doc_id", pa.int64()), ("text_key", pa.binary()), ("samples", pa.binary()), ("bands", pa.list_(pa.int64())), ("shingles", pa.binary())])
+SKETCH_TYPE = pa.schema([("doc_id", pa.int64()), ("text_key", pa.binary()), ("samples", pa.list_(pa.int64())), ("bands", pa.list_(pa.int64())), ("shingles", pa.binary())])
 
 
-def promising(pairs: DataFrame, threshold: float) -> DataFrame:
-    """Pairs (a, b) whose samples (of_a, of_b) do not rule out the threshold, each once."""
+def differing(a: str, b: str) -> Column:
+    """How many samples differ between two columns that hold eight of them in each number."""
+    count = F.lit(0)
+    for i in range(BANDS * ROWS // 8):
+        bits = F.col(a)[i].bitwiseXOR(F.col(b)[i])
+        for shift, kept in ((4, 0x0F0F0F0F0F0F0F0F), (2, 0x0303030303030303), (1, 0x0101010101010101)):
+            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, shift)).bitwiseAND(F.lit(kept))
+        count = count + F.bit_count(bits)
+    return count
 
-    def keep(batches):
-        for batch in batches:
-            if len(batch):
-                a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(len(batch), -1) for c in ("of_a", "of_b"))
-                batch = batch.filter(pa.array((a == b).mean(axis=1) >= threshold - SLACK))
-            yield batch.select(["a", "b"])
 
-    return pairs.select("a", "b", "of_a", "of_b").mapInArrow(keep, "a long, b long").distinct()
+def promising(pairs: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b) whose samples (of_a, of_b) do not rule out the threshold, each once.
+
+    Spark applies the test within the join that makes the pairs, so others never leave it."""
+    most = int(BANDS * ROWS * (1 - threshold + SLACK))
+    return pairs.filter(differing("of_a", "of_b") <= most).select("a", "b").distinct()
 
 
 def verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
