@@ -15,7 +15,7 @@ from tripwright.plans.workspace import Workspace
 from tripwright.schema import MESSAGES_SCHEMA
 from tripwright.sources.tables import TripSources
 from tripwright.streaming.ingest import IngestTargets, ingest, ingest_available, read_streamed
-from tripwright.streaming.messages import file_stream
+from tripwright.streaming.messages import table_stream
 
 
 @pytest.fixture(scope="module")
@@ -118,7 +118,7 @@ def test_windows_split_at_the_minute(spark):
     spark.createDataFrame(rows, MESSAGES_SCHEMA).write.parquet(ws.at("topic"))
     from tripwright.streaming import reports as sr
     from tripwright.streaming.sinks import drain
-    drain(sr.window_assignments(file_stream(spark, ws.at("topic")), ws.at("out"), ws.checkpoint("out")))
+    drain(sr.window_assignments(table_stream(spark, ws.at("topic")), ws.at("out"), ws.checkpoint("out")))
     got = {r.message_id: r.window_start for r in spark.read.parquet(ws.at("out")).collect()}
     assert got == {"a": dt.datetime(2026, 3, 28, 10, 0), "b": dt.datetime(2026, 3, 28, 10, 1)}
 
@@ -143,7 +143,7 @@ def test_published_messages_ingest_back_to_staging(spark):
     messages.write.parquet(ws.at("topic"))
     src = TripSources(spark, folder)
     ws.staging.append(src.staging.where(F.lit(False)), "staging")
-    ingest_available(spark, file_stream(spark, ws.at("topic")), IngestTargets(ws.staging, ws.dead_letters, ws.checkpoint("i")))
+    ingest_available(spark, table_stream(spark, ws.at("topic")), IngestTargets(ws.staging, ws.dead_letters, ws.checkpoint("i")))
     got = Counter(tuple(r) for r in read_streamed(spark, ws.staging).collect())
     assert got == Counter(tuple(r) for r in src.staging.collect())
 
@@ -164,7 +164,7 @@ def test_zone_counts_survive_a_restart(spark, folder):
     topic = ws.at("topic")
     for part in _two_part_topic(spark, folder, ws):
         part.write.mode("append").parquet(topic)
-        aggregated = sr.zone_counts(file_stream(spark, topic))
+        aggregated = sr.zone_counts(table_stream(spark, topic))
         drain(sr.start_state(aggregated, ws.at("state"), ws.checkpoint("state")))
     zones = TripSources(spark, folder).zones
     got = Counter(map(tuple, sr.read_zone_counts(spark, ws.at("state"), aggregated, zones).collect()))
@@ -179,8 +179,28 @@ def test_resumed_ingest_repeats_no_dead_letter(spark, folder):
     targets = IngestTargets(ws.staging, ws.dead_letters, ws.checkpoint("ingest"))
     for part in _two_part_topic(spark, folder, ws):
         part.write.mode("append").parquet(topic)
-        ingest_available(spark, file_stream(spark, topic), targets)
+        ingest_available(spark, table_stream(spark, topic), targets)
     got = Counter(map(tuple, read_dead_letters(spark, ws.dead_letters).collect()))
     assert got == Counter(map(tuple, streams.stream_dead_letters(spark, folder).collect()))
     assert Counter(map(tuple, read_streamed(spark, ws.staging).collect())) == \
         Counter(map(tuple, streams.stream_ingest(spark, folder).collect()))
+
+
+def test_late_messages_and_second_queries_lose_nothing(spark):
+    ws = Workspace.fresh(spark, "late")
+    ws.staging.create(spark)
+    at = lambda hour: dt.datetime(2026, 3, 30, hour, tzinfo=dt.timezone.utc)
+    for topic, arrivals in (("one", [("a", 12), ("b", 9), ("a", 12)]), ("two", [("c", 12)])):
+        for i, (message_id, hour) in enumerate(arrivals):
+            row = [(message_id, at(hour), b'{"VendorID": 1}')]
+            spark.createDataFrame(row, MESSAGES_SCHEMA).write.mode("append").parquet(ws.at(topic))
+            ingest_available(spark, table_stream(spark, ws.at(topic)), IngestTargets(ws.staging, ws.dead_letters, ws.checkpoint(topic)))
+    assert ws.staging.read(spark).count() == 3
+
+
+def test_a_stream_reads_a_table_of_several_files(spark, sf0001):
+    whole = spark.read.parquet(f"{sf0001}/trip_messages.parquet")
+    ws = Workspace.fresh(spark, "folders")
+    whole.repartition(3).write.parquet(ws.at("trip_messages.parquet"))
+    expected = streams.stream_minute_counts(spark, sf0001).orderBy("window_start").collect()
+    assert streams.stream_minute_counts(spark, ws.at().rstrip("/")).orderBy("window_start").collect() == expected

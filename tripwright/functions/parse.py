@@ -17,9 +17,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-TIMESTAMP_TEXT = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+TIMESTAMP_TEXT = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)(Z|[+-][0-9]{2}(:?[0-9]{2})?)?\z"
 # Accepted spellings of a boolean in drop files, compared in lower case.
 TRUE_TEXTS = ["true", "t", "yes", "y", "1"]
 FALSE_TEXTS = ["false", "f", "no", "n", "0"]
@@ -44,7 +44,7 @@ def to_boolean(text: Column, strict: bool = False) -> Column:
     return F.when(low.isin(yes), F.lit(True)).when(low.isin(no), F.lit(False))
 
 
-_ZONE_TEXT = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+_ZONE_TEXT = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)\z"
 
 
 def to_timestamp(text: Column) -> Column:

@@ -36,7 +36,7 @@ class LoadPaths:
 def persist_records(spark: SparkSession, records: DataFrame, path: str) -> DataFrame:
     """Write parsed records once, partitioned by source and run date, and read them back."""
     records.write.mode("overwrite").partitionBy("source", "run_date").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(records.schema).parquet(path)
 
 
 def outcomes(records: DataFrame) -> DataFrame:
@@ -65,6 +65,7 @@ def load_records(spark: SparkSession, records: DataFrame, staging: StagingTable,
     and the failed pairs filter the append as literals.  Returns this load's
     outcome rows (source, run_date, status, records, bad_records, rows_loaded).
     """
+    staging.create(spark)
     parsed = persist_records(spark, records, paths.parsed)
     result = outcomes(parsed).collect()
     outcome = spark.createDataFrame(result, OUTCOME_SCHEMA)

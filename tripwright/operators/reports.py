@@ -279,7 +279,7 @@ def fare_total_mismatch(staging: DataFrame, tolerance: float = 0.011) -> DataFra
             .agg(F.count(F.lit(1)).alias("trips"), F.sum("diff").alias("diff_sum")))
 
 
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def congestion_surcharge_totals(staging: DataFrame) -> DataFrame:
@@ -287,7 +287,7 @@ def congestion_surcharge_totals(staging: DataFrame) -> DataFrame:
     empty = F.col("congestion_surcharge").isNull() | (text == "")
     numeric = ~empty & text.rlike(DECIMAL_TEXT)
     return (staging.groupBy(utc_date(PICKUP).alias("pickup_date"))
-            .agg(F.coalesce(F.sum(F.when(numeric, text.cast("double"))), F.lit(0.0)).alias("surcharge_sum"),
+            .agg(F.coalesce(F.sum(F.when(numeric, text.try_cast("double"))), F.lit(0.0)).alias("surcharge_sum"),
                  F.sum(F.when(empty, 1).otherwise(0)).cast("long").alias("empty"),
                  F.sum(F.when(~empty & ~numeric, 1).otherwise(0)).cast("long").alias("unreadable")))
 

@@ -31,6 +31,11 @@ class StagingTable:
     def exists(self, spark: SparkSession) -> bool:
         return any(path_exists(spark, self.path(o)) for o in self.origins)
 
+    def create(self, spark: SparkSession) -> None:
+        """Make the table, without rows, unless it exists."""
+        if not self.exists(spark):
+            self.append(spark.createDataFrame([], STAGING_SCHEMA), self.origins[0])
+
     def append(self, rows: DataFrame, origin: str) -> None:
         write_day_partitioned(rows.select(*STAGING_COLUMNS), self.path(origin), "append")
 

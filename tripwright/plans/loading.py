@@ -60,7 +60,7 @@ def load_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine = ws.at("quarantine")
     parsed.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS) \
         .write.mode("overwrite").partitionBy("source", "run_date").parquet(quarantine)
-    return spark.read.parquet(quarantine).select("source", "run_date", "file_name", "position", "reason", "column")
+    return spark.read.schema(parsed.select(*QUARANTINE_COLUMNS).schema).parquet(quarantine).select("source", "run_date", "file_name", "position", "reason", "column")
 
 
 def late_drop_rows(spark: SparkSession, data_dir: str) -> DataFrame:

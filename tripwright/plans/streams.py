@@ -16,7 +16,7 @@ from tripwright.schema import STAGING_COLUMNS, STAGING_SCHEMA
 from tripwright.sources.tables import TripSources
 from tripwright.streaming import reports as sr
 from tripwright.streaming.ingest import IngestTargets, ingest_available, read_dead_letters, read_streamed
-from tripwright.streaming.messages import file_stream, message_payload
+from tripwright.streaming.messages import message_payload, table_stream
 from tripwright.streaming.sinks import drain, latest_state, start_file_sink
 
 MESSAGE_TABLE = "trip_messages.parquet"
@@ -24,7 +24,7 @@ MESSAGE_TABLE = "trip_messages.parquet"
 
 def messages_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder's message table as a stream."""
-    return file_stream(spark, data_dir, MESSAGE_TABLE)
+    return table_stream(spark, f"{data_dir.rstrip('/')}/{MESSAGE_TABLE}")
 
 
 def ingest_targets(ws: Workspace) -> IngestTargets:
@@ -32,9 +32,8 @@ def ingest_targets(ws: Workspace) -> IngestTargets:
 
 
 def _ingested(spark: SparkSession, data_dir: str, label: str) -> Workspace:
-    src = TripSources(spark, data_dir)
     ws = Workspace.fresh(spark, label)
-    ws.seed_staging(src)
+    ws.staging.create(spark)
     ingest_available(spark, messages_of(spark, data_dir), ingest_targets(ws))
     return ws
 
@@ -122,7 +121,7 @@ def publish(rows: DataFrame) -> DataFrame:
 def stream_publish_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every staging row as one JSON message into a message sink; returns the payloads."""
     ws = Workspace.fresh(spark, "publish")
-    staging = spark.readStream.schema(STAGING_SCHEMA).option("pathGlobFilter", "trip_staging.parquet").parquet(data_dir)
+    staging = table_stream(spark, f"{data_dir.rstrip('/')}/trip_staging.parquet", STAGING_SCHEMA)
     drain(start_file_sink(publish(staging), ws.at("topic"), ws.checkpoint("publish")))
     return spark.read.parquet(ws.at("topic")).select(F.decode("payload", "UTF-8").alias("payload"))
 

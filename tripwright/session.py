@@ -56,6 +56,13 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark).rstrip('/')}/runs/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path names a folder, through its Hadoop file system."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, through the Hadoop file system of `path`."""
     jvm = spark.sparkContext._jvm

@@ -34,9 +34,7 @@ def write_day_partitioned(df: DataFrame, path: str, mode: str, cluster_keys: lis
     if cluster_keys:
         out = out.sortWithinPartitions(PARTITION_COLUMN, *cluster_keys, ts)
     writer = out.write.mode(mode).partitionBy(PARTITION_COLUMN)
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static").parquet(path)
 
 
 def read_day_partitioned(spark: SparkSession, path: str, schema: T.StructType,

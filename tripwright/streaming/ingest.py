@@ -1,14 +1,14 @@
 """Streaming ingest: messages to staging, invalid messages to dead letters.
 
-The stream is deduplicated by message id (state kept in the checkpoint until
-the watermark passes a message's publish time), then each micro-batch is
+The stream is deduplicated by message id (the ids seen are state in the
+checkpoint, so that no message is too late), then each micro-batch is
 windowed into fixed 60-second publish-time windows (which adds, drops and
 changes no row), validated and typed once, and split: valid trips go to
 staging's stream root, partitioned by UTC pickup day, and invalid messages to
 the dead-letter table with their first failing check.
 
 Both outputs are written per micro-batch with dynamic partition overwrite
-under an `ingest_batch` partition, so a micro-batch replayed after a failure
+under partitions of the query and the batch, so a micro-batch replayed after a failure
 replaces its own output instead of adding to it: staging and dead letters see
 every message once, across restarts.  Staging must already exist: the stream
 never creates it.
@@ -27,8 +27,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tripwright.operators.staging import StagingTable
 from tripwright.schema import MESSAGES_SCHEMA, PARTITION_COLUMN, STAGING_SCHEMA
 from tripwright.sources.partitioned import read_day_partitioned, with_pickup_date
-from tripwright.streaming.messages import DEFAULT_DEDUP_DELAY, checked, deduplicated, to_staging, windowed
-from tripwright.streaming.sinks import drain, with_trigger, write_batch
+from tripwright.streaming.messages import checked, deduplicated, to_staging, windowed
+from tripwright.streaming.sinks import drain, query_id, with_trigger, write_batch
 
 STREAM_ORIGIN = "stream"
 DEAD_LETTER_COLUMNS = ["message_id", "publish_time", "payload", "reason"]
@@ -45,19 +45,20 @@ class IngestTargets:
 def split_batch(targets: IngestTargets):
     """The micro-batch handler: check once, then write valid rows and dead letters."""
     def handle(batch: DataFrame, batch_id: int) -> None:
+        query = query_id(batch.sparkSession, targets.checkpoint)
         rows = checked(windowed(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             valid = with_pickup_date(to_staging(rows.where(F.col("reason").isNull())))
-            write_batch(valid, targets.staging.path(STREAM_ORIGIN), batch_id, [PARTITION_COLUMN])
+            write_batch(valid, targets.staging.path(STREAM_ORIGIN), query, batch_id, [PARTITION_COLUMN])
             dead = rows.where(F.col("reason").isNotNull()).select(*DEAD_LETTER_COLUMNS)
-            write_batch(dead, targets.dead_letters, batch_id)
+            write_batch(dead, targets.dead_letters, query, batch_id)
         finally:
             rows.unpersist()
     return handle
 
 
 def ingest(spark: SparkSession, messages: DataFrame, targets: IngestTargets,
-           delay: str = DEFAULT_DEDUP_DELAY, processing_time: str | None = None) -> StreamingQuery:
+           delay: str | None = None, processing_time: str | None = None) -> StreamingQuery:
     """Start the ingest query; fails before reading anything if staging does not exist."""
     if not targets.staging.exists(spark):
         raise FileNotFoundError(f"staging table {targets.staging.root} does not exist; the stream never creates it")
@@ -67,7 +68,7 @@ def ingest(spark: SparkSession, messages: DataFrame, targets: IngestTargets,
 
 
 def ingest_available(spark: SparkSession, messages: DataFrame, targets: IngestTargets,
-                     delay: str = DEFAULT_DEDUP_DELAY) -> None:
+                     delay: str | None = None) -> None:
     """Ingest everything available now and return when the stream has caught up."""
     drain(ingest(spark, messages, targets, delay))
 

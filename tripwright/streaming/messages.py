@@ -13,25 +13,26 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripwright.operators.conform import bind_json
 from tripwright.schema import MESSAGES_SCHEMA, STAGING_COLUMNS
+from tripwright.session import is_folder
 
-# How long after a message's publish time its redeliveries are still recognised.
-DEFAULT_DEDUP_DELAY = "1 hour"
 WINDOW = "60 seconds"
 _REASONS = {"not_object": "json", "unknown_key": "unknown_key", "bad_value": "type"}
 
 
-def file_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Messages (message_id, publish_time, payload) arriving as Parquet files in a folder."""
-    reader = spark.readStream.schema(MESSAGES_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+def table_stream(spark: SparkSession, path: str, schema: StructType = MESSAGES_SCHEMA,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """The rows of a Parquet table as a stream, be it one file or a folder of part files."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    folder, name = path.rsplit("/", 1)
+    return reader.option("pathGlobFilter", name).parquet(folder)
 
 
 def kafka_stream(spark: SparkSession, servers: str, topic: str) -> DataFrame:
@@ -59,9 +60,13 @@ def checked(messages: DataFrame) -> DataFrame:
     return bound.select(*keep, *STAGING_COLUMNS, reason.alias("reason"))
 
 
-def deduplicated(messages: DataFrame, delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
-    """One row per message id.  Copies share their publish time, so state is kept
-    only until the watermark passes it; on a batch DataFrame this is a plain distinct."""
+def deduplicated(messages: DataFrame, delay: str | None = None) -> DataFrame:
+    """One row per message id, however late a message arrives.
+
+    The ids seen so far stay in the query's state.  With a `delay`, an id is kept only until
+    the watermark passes its publish time, and messages that arrive later than that are dropped."""
+    if delay is None:
+        return messages.dropDuplicates(["message_id"])
     return messages.withWatermark("publish_time", delay).dropDuplicates(["message_id", "publish_time"])
 
 

@@ -14,13 +14,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tripwright.functions.time import seconds_between
 from tripwright.operators.lookups import join_side
 from tripwright.schema import PICKUP
-from tripwright.streaming.messages import DEFAULT_DEDUP_DELAY, WINDOW, checked, deduplicated, windowed
-from tripwright.streaming.sinks import latest_state, start_changelog_sink, start_file_sink, with_trigger, write_batch
+from tripwright.streaming.messages import WINDOW, checked, deduplicated, windowed
+from tripwright.streaming.sinks import latest_state, query_id, start_changelog_sink, start_file_sink, with_trigger, write_batch
 
 LATE_AFTER_SECONDS = 3600
 
 
-def _checked(messages: DataFrame, delay: str) -> DataFrame:
+def _checked(messages: DataFrame, delay: str | None = None) -> DataFrame:
     """Deduplicated messages, typed, with `_valid` set for those that become trips.
 
     Reports aggregate with conditions on `_valid` instead of filtering on it:
@@ -35,7 +35,7 @@ def _when_valid(value, extra=None):
 
 
 def window_assignments(messages: DataFrame, path: str, checkpoint: str,
-                       delay: str = DEFAULT_DEDUP_DELAY) -> StreamingQuery:
+                       delay: str | None = None) -> StreamingQuery:
     """Every distinct message with its 60-second publish-time window."""
     rows = windowed(deduplicated(messages, delay)).select(
         "message_id", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"))
@@ -44,21 +44,21 @@ def window_assignments(messages: DataFrame, path: str, checkpoint: str,
 
 def minute_counts(messages: DataFrame) -> DataFrame:
     """Valid trips and fares per publish-time minute (windows holding no valid trip have trips = 0)."""
-    return (_checked(messages, DEFAULT_DEDUP_DELAY).groupBy(F.window("publish_time", WINDOW).alias("w"))
+    return (_checked(messages).groupBy(F.window("publish_time", WINDOW).alias("w"))
             .agg(F.count(_when_valid(F.lit(1))).alias("trips"), F.sum(_when_valid(F.col("fare_amount"))).alias("fare_total"))
             .select(F.col("w.start").alias("window_start"), "trips", "fare_total"))
 
 
 def zone_counts(messages: DataFrame) -> DataFrame:
     """Valid trips and latest pickup per pickup zone (zones with no valid trip have trips = 0)."""
-    return (_checked(messages, DEFAULT_DEDUP_DELAY)
+    return (_checked(messages)
             .groupBy(F.col("PULocationID").alias("pu_location_id"))
             .agg(F.count(_when_valid(F.lit(1))).alias("trips"), F.max(_when_valid(F.col(PICKUP))).alias("last_pickup")))
 
 
 def lag_quantiles(messages: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 95th percentile of publish lag per publish hour."""
-    rows = _checked(messages, DEFAULT_DEDUP_DELAY)
+    rows = _checked(messages)
     has_pickup = F.col(PICKUP).isNotNull()
     lag = _when_valid(seconds_between(PICKUP, "publish_time"), has_pickup)
     return (rows.groupBy(F.window("publish_time", "1 hour").alias("w"))
@@ -70,15 +70,15 @@ def lag_quantiles(messages: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 def dead_letter_rates(messages: DataFrame) -> DataFrame:
     """Distinct messages per UTC publish hour and check result (reason NULL for valid ones)."""
-    rows = _checked(messages, DEFAULT_DEDUP_DELAY)
+    rows = _checked(messages)
     return (rows.groupBy(F.window("publish_time", "1 hour").alias("w"), "reason")
             .agg(F.count(F.lit(1)).alias("messages"))
             .select(F.col("w.start").alias("publish_hour"), "reason", "messages"))
 
 
-def deliveries(messages: DataFrame, delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
-    """Deliveries per message id; copies share their publish time, which bounds the state."""
-    return (messages.withWatermark("publish_time", delay).groupBy("message_id", "publish_time")
+def deliveries(messages: DataFrame) -> DataFrame:
+    """Deliveries per message id, late ones included; copies share their publish time."""
+    return (messages.groupBy("message_id", "publish_time")
             .agg(F.count(F.lit(1)).alias("deliveries")))
 
 
@@ -99,13 +99,13 @@ def late_rows(batch: DataFrame) -> DataFrame:
     return rows.select("message_id", "publish_time", PICKUP, lag.alias("lag_seconds"), late.alias("_late"))
 
 
-def late_messages(messages: DataFrame, path: str, checkpoint: str, delay: str = DEFAULT_DEDUP_DELAY,
+def late_messages(messages: DataFrame, path: str, checkpoint: str, delay: str | None = None,
                   processing_time: str | None = None) -> StreamingQuery:
     """Start the late-message listing: each micro-batch is checked once and its late rows written."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = late_rows(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            write_batch(rows.where(F.col("_late")).drop("_late"), path, batch_id)
+            write_batch(rows.where(F.col("_late")).drop("_late"), path, query_id(batch.sparkSession, checkpoint), batch_id)
         finally:
             rows.unpersist()
     writer = deduplicated(messages, delay).writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)

@@ -10,6 +10,8 @@ read back is unchanged.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -18,6 +20,7 @@ from tripwright.session import path_exists
 
 BATCH_COLUMN = "_batch"
 BATCH_PARTITION = "ingest_batch"
+QUERY_PARTITION = "ingest_query"
 
 
 def with_trigger(writer: DataStreamWriter, processing_time: str | None) -> DataStreamWriter:
@@ -59,12 +62,18 @@ def latest_state(spark: SparkSession, path: str, keys: list[str], like: DataFram
     return latest.select(*keys, *[F.col("_row")[v].alias(v) for v in values])
 
 
-def write_batch(rows: DataFrame, path: str, batch_id: int, partitions: list[str] | None = None) -> None:
-    """Write one micro-batch's rows under its own `ingest_batch` partition, replacing any
-    earlier attempt of the same batch, so that a replayed batch is written once."""
-    (rows.withColumn(BATCH_PARTITION, F.lit(batch_id).cast("long"))
+def query_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that a query keeps over restarts, as its checkpoint records it."""
+    return json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"]
+
+
+def write_batch(rows: DataFrame, path: str, query: str, batch_id: int, partitions: list[str] | None = None) -> None:
+    """Write one micro-batch's rows under partitions of its query and batch, replacing any
+    earlier attempt of the same batch, so that a replayed batch is written once and several
+    queries can fill one table."""
+    (rows.withColumn(QUERY_PARTITION, F.lit(query)).withColumn(BATCH_PARTITION, F.lit(batch_id).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*(partitions or []), BATCH_PARTITION).parquet(path))
+     .partitionBy(*(partitions or []), QUERY_PARTITION, BATCH_PARTITION).parquet(path))
 
 
 def drain(*queries: StreamingQuery) -> None:
