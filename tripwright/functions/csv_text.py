@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FIELD = r'"(?:[^"]|"")*"|[^,"]*'
-LINE_RULE = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*$"
+# Possessive repeats are matched in a loop, so that no length of a field or line exhausts the stack.
+_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^,"]*+'
+LINE_RULE = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 FIELD_RULE = rf",({_FIELD})"
 
 
@@ -21,7 +22,7 @@ def strip_line_end(line: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.regexp_replace(F.regexp_extract(field, '(?s)^"(.*)"$', 1), '""', '"')
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return (F.when(field.startswith('"'), inner)
             .when(field == "", F.lit(None).cast("string"))
             .otherwise(field))

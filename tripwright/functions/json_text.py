@@ -17,6 +17,7 @@ _END = "~end-of-text~"
 _TEXTS = T.ArrayType(T.StringType())
 _OBJECT = T.MapType(T.StringType(), T.StringType())
 _OBJECTS = T.ArrayType(_OBJECT)
+_VARIANTS = T.ArrayType(T.VariantType())
 
 
 def first_char(text: Column) -> Column:
@@ -44,8 +45,28 @@ def array_element_texts(text: Column) -> Column:
 
 
 def is_array_of_objects(text: Column) -> Column:
-    """True when every element of the (valid) array is a JSON object."""
-    return F.from_json(text, _OBJECTS, STRICT_JSON).isNotNull()
+    """True when every element of the (valid) array is a JSON object; null is none."""
+    return F.coalesce(F.forall(F.from_json(text, _OBJECTS, STRICT_JSON), lambda o: o.isNotNull()), F.lit(False))
+
+
+def array_elements(text: Column) -> Column:
+    """The elements of a JSON array in order, as structs of `text` (JSON text on one line) and `is_object`.
+
+    Strings keep their quotes and null is the text `null`.  Arrays of objects, the usual case,
+    are read as texts alone; others are also read as variants, which tell each element's kind.
+    """
+    def element(value: Column, is_object: Column) -> Column:
+        return F.struct(value.alias("text"), is_object.alias("is_object"))
+
+    def of_any_kind(value: Column, variant: Column) -> Column:
+        kind = F.schema_of_variant(variant)
+        written = F.when(value.isNull(), "null").when(kind == "STRING", F.to_json(variant)).otherwise(value)
+        # An object that repeats a key makes the variants NULL; its text still tells its kind.
+        return element(written, F.coalesce(kind.startswith("OBJECT"), first_char(value) == "{", F.lit(False)))
+
+    texts = array_element_texts(text)
+    return (F.when(is_array_of_objects(text), F.transform(texts, lambda value: element(value, F.lit(True))))
+            .otherwise(F.zip_with(texts, F.coalesce(F.from_json(text, _VARIANTS, STRICT_JSON), F.array().cast(_VARIANTS)), of_any_kind)))
 
 
 def object_values(text: Column) -> Column:

@@ -4,8 +4,8 @@ JSON records bind keys to columns ignoring case.  A record is bad, with the
 first reason that applies, when it is not one JSON object (`not_object`), has
 a key that names no column (`unknown_key`, the key as written), or a value
 breaks its column's text rule (`bad_value`, the first such column in table
-order).  Two keys that differ only in case and name the same column are a bad
-value of that column; a key written twice exactly keeps its last value.
+order).  Two keys that name the same column, written alike or not, are a bad
+value of that column.
 
 The work is split into successive projections so that each expensive value
 (the parsed object, the field texts, the typed values) is computed once per

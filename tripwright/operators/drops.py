@@ -13,9 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwright.functions.csv_text import split_fields, strip_line_end
-from tripwright.functions.json_text import (
-    array_element_texts, first_char, is_array_of_objects, is_single_array, object_values,
-)
+from tripwright.functions.json_text import array_elements, is_single_array, is_single_object
 from tripwright.operators.conform import bind_json, type_fields
 from tripwright.functions.time import utc_date
 from tripwright.schema import PICKUP, STAGING_COLUMNS, STAGING_FIELDS
@@ -60,36 +58,33 @@ def json_file_lines(content: F.Column) -> F.Column:
     return F.filter(lines, lambda line: line != "")
 
 
+def json_items(files: DataFrame) -> DataFrame:
+    """The untyped records of JSON files: run_date, file_name, whole_file, position, text, is_object.
+
+    Each file is scanned once and becomes an array of items: its elements, its lines, or the
+    file itself (`whole_file`) where it should have been an array.
+    """
+    content = F.col("content")
+    unchecked = F.lit(None).cast("boolean")
+    f = spread(files).select("run_date", "file_name", "content", _is_json_name().alias("_json_name"),
+                             is_single_array(content).alias("_array"))
+    lines = F.transform(json_file_lines(content), lambda line: F.struct(line.alias("text"), unchecked.alias("is_object")))
+    whole = F.array(F.struct(content.alias("text"), F.lit(False).alias("is_object")))
+    items = F.when(~F.col("_json_name"), lines).when(F.col("_array"), array_elements(content)).otherwise(whole)
+    found = f.select("run_date", "file_name", (F.col("_json_name") & ~F.col("_array")).alias("whole_file"),
+                     F.posexplode(items).alias("position", "_item"))
+    return found.select("run_date", "file_name", "whole_file", F.col("position").cast("long"), "_item.text",
+                        F.coalesce("_item.is_object", is_single_object(F.col("_item.text"))).alias("is_object"))
+
+
 def json_records(files: DataFrame) -> DataFrame:
     """One typed record per JSON record, plus one row per `.json` file that is not an array."""
-    f = spread(files).select(
-        "run_date", "file_name", "content",
-        _is_json_name().alias("_json_name"),
-        is_single_array(F.col("content")).alias("_array"))
-    f = f.withColumn("_all_objects", F.col("_json_name") & F.col("_array") & is_array_of_objects(F.col("content")))
-    whole = f.where(F.col("_json_name") & ~F.col("_array")).select(
-        F.lit("json").alias("source"), "run_date", "file_name", F.lit(None).cast("long").alias("position"),
-        F.col("content").alias("text"),
-        *[F.lit(None).cast(dtype).alias(name) for name, dtype in STAGING_FIELDS],
-        F.lit("not_array").alias("reason"), F.lit(None).cast("string").alias("column"))
-    texts = (F.when(F.col("_json_name"), array_element_texts(F.col("content")))
-             .otherwise(json_file_lines(F.col("content"))))
-    recs = (f.where(~F.col("_json_name") | F.col("_array"))
-            .select("run_date", "file_name", "_json_name", "_all_objects",
-                    F.posexplode(texts).alias("position", "text")))
-    text = F.col("text")
-    element_is_object = F.coalesce((first_char(text) == "{") & object_values(text).isNotNull(), F.lit(False))
-    checked = (F.when(~F.col("_json_name"), F.lit(None).cast("boolean"))
-               .when(F.col("_all_objects"), F.lit(True))
-               .otherwise(element_is_object))
-    keep = ["run_date", "file_name", "position", "text"]
-    line_recs = bind_json(recs.where(~F.col("_json_name")), "text", keep)
-    elem_recs = bind_json(recs.where(F.col("_json_name")).withColumn("_checked", checked), "text", keep,
-                          object_checked=F.col("_checked"))
-    parsed = line_recs.unionByName(elem_recs).select(
-        F.lit("json").alias("source"), "run_date", "file_name", F.col("position").cast("long"), "text",
-        *STAGING_COLUMNS, "reason", "column")
-    return parsed.unionByName(whole)
+    keep = ["run_date", "file_name", "whole_file", "position", "text"]
+    bound = bind_json(json_items(files), "text", keep, object_checked=F.col("is_object"))
+    return bound.select(
+        F.lit("json").alias("source"), "run_date", "file_name",
+        F.when(~F.col("whole_file"), F.col("position")).alias("position"), "text", *STAGING_COLUMNS,
+        F.when(F.col("whole_file"), "not_array").otherwise(F.col("reason")).alias("reason"), "column")
 
 
 def drop_records(csv_lines: DataFrame, json_files: DataFrame) -> DataFrame:
@@ -99,9 +94,8 @@ def drop_records(csv_lines: DataFrame, json_files: DataFrame) -> DataFrame:
 def ndjson_records(files: DataFrame) -> DataFrame:
     """Each `.json` single-array file exploded into one compact JSON text per element, in order."""
     arrays = files.where(_is_json_name() & is_single_array(F.col("content")))
-    return arrays.select("run_date", "file_name",
-                         F.posexplode(array_element_texts(F.col("content"))).alias("ordinal", "record")) \
-        .select("run_date", "file_name", F.col("ordinal").cast("long"), "record")
+    return (arrays.select("run_date", "file_name", F.posexplode(array_elements(F.col("content"))).alias("ordinal", "_item"))
+            .select("run_date", "file_name", F.col("ordinal").cast("long"), F.col("_item.text").alias("record")))
 
 
 def record_key_counts(files: DataFrame) -> DataFrame:
@@ -110,10 +104,8 @@ def record_key_counts(files: DataFrame) -> DataFrame:
     Only JSON objects count.  Records are first counted per distinct key set,
     so the explode runs over key sets rather than over records.
     """
-    recs = json_records(files)
-    is_object = F.col("reason").isNull() | F.col("reason").isin("unknown_key", "bad_value")
-    key_set = F.when(is_object, F.array_distinct(F.json_object_keys("text"))).otherwise(F.array().cast("array<string>"))
-    keysets = (recs.select("run_date", "file_name", key_set.alias("_keys"))
+    keysets = (json_items(files).where("is_object")
+               .select("run_date", "file_name", F.array_distinct(F.json_object_keys("text")).alias("_keys"))
                .groupBy("run_date", "file_name", "_keys").agg(F.count(F.lit(1)).alias("_n")))
     keys = keysets.select("run_date", "file_name", "_n", F.explode("_keys").alias("key"))
     lowered = F.array(*[F.lit(c.lower()) for c in STAGING_COLUMNS])

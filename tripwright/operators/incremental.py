@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 
 from tripwright.operators.mart import build_mart
 from tripwright.schema import MART_CLUSTER_KEYS, MART_SCHEMA, PARTITION_COLUMN, PICKUP
-from tripwright.session import path_exists
-from tripwright.sources.partitioned import day_range_filter, read_day_partitioned, write_day_partitioned
+from tripwright.session import folders_matching, path_exists
+from tripwright.sources.partitioned import (
+    clear_days, day_range_filter, read_day_partitioned, stored_days, write_day_partitioned,
+)
 
 
 def read_mart(spark: SparkSession, path: str, keep_partition: bool = False) -> DataFrame:
@@ -28,19 +30,22 @@ def read_mart(spark: SparkSession, path: str, keep_partition: bool = False) -> D
 
 
 def mart_exists(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+    """Whether a mart, possibly empty, was written; some sessions write no success marker."""
+    root = path.rstrip("/")
+    return path_exists(spark, f"{root}/_SUCCESS") or bool(folders_matching(spark, f"{root}/{PARTITION_COLUMN}=*"))
 
 
 def mart_cutoff(spark: SparkSession, path: str) -> int | None:
     """The mart's largest non-NULL pickup as microseconds since the epoch, or None if empty.
 
-    Only the newest non-NULL day partition is scanned for the maximum.
+    Only the newest day partition that holds rows is read.
     """
     mart = read_mart(spark, path, keep_partition=True)
-    last_day = mart.agg(F.max(PARTITION_COLUMN)).first()[0]
-    if last_day is None:
-        return None
-    return mart.where(F.col(PARTITION_COLUMN) == F.lit(last_day)).agg(F.max(F.unix_micros(PICKUP))).first()[0]
+    for day in reversed(stored_days(spark, path)):
+        latest = mart.where(F.col(PARTITION_COLUMN) == F.lit(day).cast("date")).agg(F.max(F.unix_micros(PICKUP))).first()[0]
+        if latest is not None:
+            return latest
+    return None
 
 
 def write_mart(mart: DataFrame, path: str, mode: str, dynamic: bool = False) -> None:
@@ -79,6 +84,23 @@ def increment(spark: SparkSession, staging: DataFrame, zones: DataFrame, payment
 
 def restate_days(staging: DataFrame, zones: DataFrame, payments: DataFrame, path: str,
                  first_day: str, last_day: str) -> None:
-    """Rebuild the mart's day partitions first_day..last_day from staging; others stay untouched."""
+    """Rebuild the mart's day partitions first_day..last_day from staging; others stay untouched.
+
+    Days of the range that staging no longer holds become empty.
+    """
+    spark = staging.sparkSession
     rows = staging.where(day_range_filter(first_day, last_day))
+    filled = {r[0].isoformat() for r in rows.select(PARTITION_COLUMN).distinct().collect()}
     write_mart(build_mart(rows, zones, payments), path, "overwrite", dynamic=True)
+    clear_days(spark, path, MART_SCHEMA,
+               [day for day in stored_days(spark, path) if first_day <= day <= last_day and day not in filled])
+
+
+def zone_day_trips(mart: DataFrame, vendor_id: int, pu_location_id: int, first_day: str, last_day: str) -> DataFrame:
+    """Mart rows of one vendor and pickup zone over UTC pickup days first_day..last_day.
+
+    `mart` keeps its partition column: the day range prunes partitions, and vendor and zone
+    skip files and row groups by the mart's cluster order.
+    """
+    rows = mart.where(day_range_filter(first_day, last_day))
+    return rows.where((F.col("vendor_id") == vendor_id) & (F.col("pu_location_id") == pu_location_id)).drop(PARTITION_COLUMN)

@@ -83,14 +83,16 @@ def landing_rows(csv_lines: DataFrame, json_files: DataFrame, decisions: DataFra
 
 
 def write_landed(rows: DataFrame, landing_root: str) -> None:
-    """Append landed objects, each as an ordered partition of the landing text table.
+    """Write landed objects, each as an ordered partition of the landing text table.
+
+    An object replaces what an interrupted run left of it; others stay untouched.
 
     Rows are range-partitioned on (object, ordinal), so a large file is spread
     over several tasks whose part files, in name order, keep the row order.
     """
     (rows.repartitionByRange(*FILE_KEYS, "ordinal").sortWithinPartitions(*FILE_KEYS, "ordinal")
      .select(*FILE_KEYS, "text")
-     .write.mode("append").partitionBy(*FILE_KEYS).text(landing_root))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*FILE_KEYS).text(landing_root))
 
 
 def inventory_rows(decisions: DataFrame) -> DataFrame:

@@ -58,6 +58,28 @@ def good_rows(records: DataFrame, failed: list[tuple]) -> DataFrame:
     return ok.select("source", *STAGING_COLUMNS)
 
 
+def recover_failed(spark: SparkSession, records: DataFrame, staging: StagingTable, paths: LoadPaths) -> DataFrame:
+    """Append the good records of every source and run date whose load failed; set the bad ones aside.
+
+    Dates that loaded are left alone, so with the earlier loads each good record is in staging
+    once.  Returns the outcome rows of the recovered dates, with the rows now loaded.
+    """
+    staging.create(spark)
+    parsed = persist_records(spark, records, paths.parsed)
+    failed = outcomes(parsed).where(F.col("status") == "failed").collect()
+    for source in sorted({r["source"] for r in failed}):
+        dates = [r["run_date"] for r in failed if r["source"] == source]
+        of_source = parsed.where((F.col("source") == source) & F.col("run_date").isin(dates))
+        staging.append(of_source.where(F.col("reason").isNull()), source)
+        of_source.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS) \
+            .write.mode("append").partitionBy("source", "run_date").parquet(paths.quarantine)
+    rows = [(r["source"], r["run_date"], "recovered", r["records"], r["bad_records"], r["records"] - r["bad_records"])
+            for r in failed]
+    recovered = spark.createDataFrame(rows, OUTCOME_SCHEMA)
+    recovered.write.mode("append").parquet(paths.outcomes)
+    return recovered
+
+
 def load_records(spark: SparkSession, records: DataFrame, staging: StagingTable, paths: LoadPaths) -> DataFrame:
     """Quarantine bad records, append good run dates to staging by source, record outcomes.
 

@@ -1,7 +1,7 @@
 """The trip mart: one denormalised row per staging row.
 
 Renames the four id columns and moves them first, keeps every other staging
-column in order, replaces `trip_distance` (miles) by kilometres, adds the trip
+column in order, those that staging has gained included, replaces `trip_distance` (miles) by kilometres, adds the trip
 duration as a clock time, swaps the payment code for its description and adds
 pickup and drop-off zone names.  All three lookups are left joins on ids, so an
 unmatched or NULL key gives a NULL name and never drops a trip.
@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 
 from tripwright.functions.time import miles_to_km, trip_duration_time
 from tripwright.operators.lookups import join_side
-from tripwright.schema import DROPOFF, MART_COLUMNS, MART_RENAMES, PICKUP, STAGING_COLUMNS
+from tripwright.schema import DROPOFF, MART_RENAMES, PARTITION_COLUMN, PICKUP, STAGING_COLUMNS
 
 
 def transform(staging: DataFrame) -> DataFrame:
-    """Renames, duration and kilometres: the 21 columns that feed the lookups."""
+    """Renames, duration and kilometres; columns beyond the staging schema follow the known ones."""
     renamed = [F.col(old).alias(new) for old, new in MART_RENAMES]
     dropped = {old for old, _ in MART_RENAMES} | {"trip_distance"}
-    kept = [F.col(c) for c in STAGING_COLUMNS if c not in dropped]
+    added = [c for c in staging.columns if c not in STAGING_COLUMNS and c != PARTITION_COLUMN]
+    kept = [F.col(f"`{c}`") for c in [*STAGING_COLUMNS, *added] if c not in dropped]
     return staging.select(
         *renamed, *kept,
         trip_duration_time(PICKUP, DROPOFF).alias("trip_duration_time"),
@@ -58,9 +59,8 @@ def add_names(trips: DataFrame, zones: DataFrame, payments: DataFrame, names=NAM
 
 
 def build_mart(staging: DataFrame, zones: DataFrame, payments: DataFrame) -> DataFrame:
-    """The whole mart query over a staging bag; columns in mart order."""
-    mart = add_names(transform(staging.select(*STAGING_COLUMNS)), zones, payments)
-    return mart.select(*MART_COLUMNS)
+    """The whole mart query over a staging bag; columns in mart order, added ones after the last staging column."""
+    return add_names(transform(staging), zones, payments)
 
 
 def mart_columns(staging: DataFrame, zones: DataFrame, payments: DataFrame, columns: list[str]) -> DataFrame:

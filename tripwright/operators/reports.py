@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripwright.functions.time import (
     iso_week_start, seconds_between, utc_date, utc_hour, whole_seconds_between,
 )
 from tripwright.operators.lookups import join_side
-from tripwright.schema import DROPOFF, PICKUP, STAGING_COLUMNS
+from tripwright.schema import DROPOFF, PICKUP, STAGING_COLUMNS, STAGING_FIELDS
 
 
 def _sum_or_null(c: str) -> Column:
@@ -335,12 +336,20 @@ def duplicate_groups(staging: DataFrame) -> DataFrame:
             .where(F.col("copies") >= 2))
 
 
+def _comparable_text(column: str, dtype: T.DataType) -> Column:
+    """Text that is equal exactly for equal values: instants as numbers, negative zero as zero."""
+    if isinstance(dtype, T.TimestampType):
+        return F.unix_micros(column).cast("string")
+    return (F.col(column) + F.lit(0.0) if isinstance(dtype, T.DoubleType) else F.col(column)).cast("string")
+
+
 def column_profile(staging: DataFrame) -> DataFrame:
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for c in STAGING_COLUMNS:
-        aggs += [F.count(c).alias(f"{c}__nn"), F.count_distinct(c).alias(f"{c}__d")]
-    wide = staging.agg(*aggs)
-    stacked = ", ".join(f"'{c}', `{c}__nn`, `{c}__d`" for c in STAGING_COLUMNS)
-    return wide.select(F.col("_rows").alias("rows"),
-                       F.expr(f"stack({len(STAGING_COLUMNS)}, {stacked}) as (column_name, _nn, distinct_values)")) \
-        .select("column_name", "rows", (F.col("rows") - F.col("_nn")).alias("nulls"), "distinct_values")
+    """Rows, NULLs and distinct values per column, from counts of narrow (column, value) pairs."""
+    pairs = F.array(*[F.struct(F.lit(name).alias("column_name"), _comparable_text(name, dtype).alias("value"))
+                      for name, dtype in STAGING_FIELDS])
+    counts = staging.select(F.inline(pairs)).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
+    found = counts.groupBy("column_name").agg(
+        F.sum("_n").alias("rows"), F.sum(F.when(F.col("value").isNull(), F.col("_n")).otherwise(0)).alias("nulls"),
+        F.count("value").alias("distinct_values"))
+    names = staging.sparkSession.createDataFrame([(name,) for name in STAGING_COLUMNS], "column_name string")
+    return names.join(found, "column_name", "left").na.fill(0)

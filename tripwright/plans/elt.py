@@ -18,12 +18,10 @@ from tripwright.operators import drops
 from tripwright.operators.incremental import build_full, increment, read_mart
 from tripwright.operators.landing import land
 from tripwright.operators.loads import load_records
-from tripwright.operators.mart import build_mart
 from tripwright.plans.sql import STAGING_COLUMN_LIST, loaded_rows_sql, mart_cte
 from tripwright.plans.workspace import Workspace
-from tripwright.schema import MART_COLUMNS, PARTITION_COLUMN, TABLE_SCHEMAS
+from tripwright.schema import PARTITION_COLUMN, TABLE_SCHEMAS
 from tripwright.sources.drops import read_csv_drop, read_json_drop, read_payment_master, read_zone_master
-from tripwright.sources.partitioned import with_pickup_date
 from tripwright.sources.tables import TripSources
 
 
@@ -126,17 +124,14 @@ def daily_elt_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
 def watermark_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per pickup day that reached staging in the daily runs but never the mart.
 
-    Staging rows are put through the mart transform and the final mart is
-    subtracted from them as a bag: each distinct row gets +1 per staging copy
-    and -1 per mart copy, summed map-side, so a large group of copies is
-    combined before any shuffle.
+    Every mart row comes from one staging row and keeps its pickup, so the rows lost on a day are
+    the day's rows in staging less its rows in the mart.
     """
     _, ws = run_all(spark, data_dir, "watermark_loss")
-    staged = build_mart(ws.staging.read(spark), ws.read_zones(spark), ws.read_payments(spark))
-    signed = staged.withColumn("_n", F.lit(1)).unionByName(read_mart(spark, ws.mart).withColumn("_n", F.lit(-1)))
-    left = signed.groupBy(*MART_COLUMNS).agg(F.sum("_n").alias("_left")).where(F.col("_left") > 0)
-    return (with_pickup_date(left).groupBy(PARTITION_COLUMN)
-            .agg(F.sum("_left").cast("long").alias("lost")))
+    staged = ws.staging.read(spark, keep_partition=True).select(PARTITION_COLUMN, F.lit(1).alias("_n"))
+    kept = read_mart(spark, ws.mart, keep_partition=True).select(PARTITION_COLUMN, F.lit(-1).alias("_n"))
+    return (staged.unionByName(kept).groupBy(PARTITION_COLUMN).agg(F.sum("_n").cast("long").alias("lost"))
+            .where(F.col("lost") > 0))
 
 
 def _elt_sql(result: str) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripwright.operators import drops
 from tripwright.operators.landing import land
-from tripwright.operators.loads import QUARANTINE_COLUMNS, load_records, persist_records
+from tripwright.operators.loads import QUARANTINE_COLUMNS, load_records, persist_records, recover_failed
 from tripwright.operators.lookups import conform_payments, conform_zones, reload_lookup
 from tripwright.operators.staging import deduplicate
 from tripwright.plans.sql import csv_records_sql, json_records_sql, loaded_rows_sql
@@ -48,6 +48,14 @@ def json_trip_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return ws.staging.read(spark)
 
 
+def failed_load_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging rows recovered from the run dates whose CSV or JSON load failed: their good lines and records."""
+    src = TripSources(spark, data_dir)
+    ws = Workspace.fresh(spark, "recovery")
+    recover_failed(spark, drops.drop_records(src.csv_lines, src.json_files), ws.staging, ws.load_paths("recovery"))
+    return ws.staging.read(spark)
+
+
 def load_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bad CSV line, JSON record and non-array `.json` file, with the first reason.
 
@@ -160,6 +168,12 @@ CSV_TRIP_LOAD_SQL = _loaded_sql("csv")
 JSON_TRIP_LOAD_SQL = _loaded_sql("json")
 
 
+# Good lines and records of the run dates that have a bad one.
+FAILED_LOAD_RECOVERY_SQL = f"""WITH {loaded_rows_sql()}
+SELECT {', '.join(STAGING_COLUMNS)} FROM drop_records
+WHERE reason IS NULL AND (source, run_date) NOT IN (SELECT (source, run_date) FROM good_dates)"""
+
+
 def _validation_sql() -> str:
     return f"""WITH {csv_records_sql()},
 {json_records_sql()}

@@ -6,7 +6,6 @@ tables.  Times are read in UTC with `timezone('UTC', ts)`.
 
 from __future__ import annotations
 
-from tripwright.functions import csv_text, parse
 from tripwright.schema import STAGING_COLUMNS, STAGING_FIELDS
 
 # Signed whole seconds from pickup to drop-off, truncated toward zero.
@@ -57,26 +56,27 @@ STAGING_COLUMN_LIST = """VendorID, lpep_pickup_datetime, lpep_dropoff_datetime,
   tolls_amount, ehail_fee, improvement_surcharge, total_amount, payment_type, trip_type, congestion_surcharge"""
 
 
-def _rule(pattern: str) -> str:
-    """A ^...$ regular expression as a SQL string literal body for full-match tests."""
-    return pattern.removeprefix("^").removesuffix("$").replace("'", "''")
+# Text rules of the drops, each for a match of the whole text.
+INTEGER_RULE = "[-+]?\\d+"
+DECIMAL_RULE = "[-+]?(\\d+\\.?\\d*|\\.\\d+)([eE][-+]?\\d+)?"
+TIMESTAMP_RULE = "\\d{4}-\\d\\d-\\d\\d[T ]\\d\\d:\\d\\d:\\d\\d(\\.\\d{1,6})?(Z|[-+]\\d\\d(:?\\d\\d)?)?"
+CSV_FIELD_RULE = '("([^"]|"")*"|[^",]*)'
 
 
 def typed_text_sql(x: str, kind: str, strict_boolean: bool = False) -> str:
     """SQL typing text `x` by the staging text rules; NULL when the text breaks them."""
 
     if kind == "bigint":
-        return f"CASE WHEN regexp_full_match({x}, '{_rule(parse.INTEGER_TEXT)}') THEN TRY_CAST({x} AS BIGINT) END"
+        return f"CASE WHEN regexp_full_match({x}, '{INTEGER_RULE}') THEN TRY_CAST({x} AS BIGINT) END"
     if kind == "double":
-        return f"CASE WHEN regexp_full_match({x}, '{_rule(parse.DECIMAL_TEXT)}') THEN TRY_CAST({x} AS DOUBLE) END"
+        return f"CASE WHEN regexp_full_match({x}, '{DECIMAL_RULE}') THEN TRY_CAST({x} AS DOUBLE) END"
     if kind == "boolean":
-        yes, no = ((parse.STRICT_TRUE_TEXTS, parse.STRICT_FALSE_TEXTS) if strict_boolean
-                   else (parse.TRUE_TEXTS, parse.FALSE_TEXTS))
-        return (f"CASE WHEN lower({x}) IN ({', '.join(repr(t) for t in yes)}) THEN true "
-                f"WHEN lower({x}) IN ({', '.join(repr(t) for t in no)}) THEN false END")
+        yes, no = (("'true'", "'false'") if strict_boolean
+                   else ("'true', 't', 'yes', 'y', '1'", "'false', 'f', 'no', 'n', '0'"))
+        return f"CASE WHEN lower({x}) IN ({yes}) THEN true WHEN lower({x}) IN ({no}) THEN false END"
     if kind == "timestamp":
         zone = "(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
-        return (f"CASE WHEN regexp_full_match({x}, '{_rule(parse.TIMESTAMP_TEXT)}') THEN TRY_CAST("
+        return (f"CASE WHEN regexp_full_match({x}, '{TIMESTAMP_RULE}') THEN TRY_CAST("
                 f"CASE WHEN regexp_matches({x}, '{zone}') THEN {x} ELSE {x} || '+00:00' END AS TIMESTAMPTZ) END")
     return x
 
@@ -114,8 +114,8 @@ def csv_records_sql() -> str:
         tests.append((name, f"({x} IS NOT NULL AND ({value}) IS NULL)"))
     unquote = "lambda v: CASE WHEN v = '' THEN NULL WHEN v[1] = '\"' THEN replace(v[2:-2], '\"\"', '\"') ELSE v END"
     return f"""csv_split AS (
-  SELECT run_date, file_name, line_no, CASE WHEN regexp_full_match(l, '{_rule(csv_text.LINE_RULE)}')
-    THEN list_transform(regexp_extract_all(',' || l, '{_rule(csv_text.FIELD_RULE)}', 1), {unquote}) END AS f
+  SELECT run_date, file_name, line_no, CASE WHEN regexp_full_match(l, '{CSV_FIELD_RULE}(,{CSV_FIELD_RULE})*')
+    THEN list_transform(regexp_extract_all(',' || l, ',{CSV_FIELD_RULE}', 1), {unquote}) END AS f
   FROM (SELECT *, regexp_replace(line, '\\r$', '') AS l FROM trip_csv_lines WHERE line_no > 1)),
 csv_fields AS (SELECT *, coalesce(len(f) = {n}, false) AS field_ok FROM csv_split),
 csv_records AS (

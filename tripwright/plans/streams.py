@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripwright.plans.sql import checked_messages_sql
+from tripwright.plans.sql import checked_messages_sql, mart_cte
 from tripwright.plans.workspace import Workspace
-from tripwright.schema import STAGING_COLUMNS, STAGING_SCHEMA
+from tripwright.schema import MART_SCHEMA, STAGING_COLUMNS, STAGING_SCHEMA
+from tripwright.sources.partitioned import read_day_partitioned
 from tripwright.sources.tables import TripSources
 from tripwright.streaming import reports as sr
-from tripwright.streaming.ingest import IngestTargets, ingest_available, read_dead_letters, read_streamed
+from tripwright.streaming.ingest import IngestTargets, MartTargets, ingest_available, read_dead_letters, read_streamed
 from tripwright.streaming.messages import message_payload, table_stream
 from tripwright.streaming.sinks import drain, latest_state, start_file_sink
 
@@ -82,6 +83,21 @@ def stream_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_state(spark, ws.at("state"), ["publish_hour"], agg).where(F.col("messages") > 0)
 
 
+def stream_ingest_lag_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish hours whose 95th-percentile lag from pickup to publish exceeds one hour."""
+    ws, agg = _state_job(spark, data_dir, "lag_alerts", sr.lag_alerts)
+    return latest_state(spark, ws.at("state"), ["publish_hour"], agg).where("alert").drop("alert")
+
+
+def stream_trip_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mart rows of the valid messages, written as they arrive, with names from the lookups."""
+    ws = Workspace.fresh(spark, "stream_mart")
+    ws.reload_lookups(TripSources(spark, data_dir))
+    ingest_available(spark, messages_of(spark, data_dir), MartTargets(
+        ws.mart, ws.read_zones(spark), ws.read_payments(spark), ws.dead_letters, ws.checkpoint("mart")))
+    return read_day_partitioned(spark, ws.mart, MART_SCHEMA)
+
+
 def stream_dead_letter_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invalid messages per UTC publish hour and reason, with that hour's share of all messages."""
     ws, agg = _state_job(spark, data_dir, "dead_letter_rates", sr.dead_letter_rates)
@@ -143,6 +159,11 @@ def _ingest_sql() -> str:
 
 # Staging rows of the valid messages, one per message id.
 STREAM_INGEST_SQL = _ingest_sql()
+# Mart rows of the valid messages.
+STREAM_TRIP_MART_SQL = f"""WITH {checked_messages_sql()},
+trips AS (SELECT {', '.join(STAGING_COLUMNS)} FROM checked WHERE reason IS NULL),
+{mart_cte("trips", "mart")}
+SELECT * FROM mart"""
 # Invalid messages, one per message id, with the first failing check.
 STREAM_DEAD_LETTERS_SQL = (f"WITH {checked_messages_sql()}\n"
                            "SELECT message_id, publish_time, payload, reason FROM checked WHERE reason IS NOT NULL")

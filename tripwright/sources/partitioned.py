@@ -1,13 +1,13 @@
 """Day-partitioned Parquet tables: staging and the mart.
 
 Both are partitioned by the UTC day of pickup (`pickup_date`, NULL pickups in
-their own partition).  Writes go through a rebalance on the day: adaptive
-execution sizes the write tasks from the data, splits a large day over many
-tasks and merges small days, so a hot day never lands in one task and small
-days do not scatter into many small files, at any scale.  The mart is also
-clustered: each file is sorted by (day, vendor, pickup location, pickup time),
-so Parquet row-group min/max statistics let readers skip data by vendor and
-location.
+their own partition).  Staging writes go through a rebalance on the day:
+adaptive execution sizes the write tasks from the data, splits a large day over
+many tasks and merges small days, so a hot day never lands in one task and
+small days do not scatter into many small files.  The mart is clustered
+instead: rows are range-partitioned and sorted by (day, vendor, pickup
+location, pickup time), so the files of a large day cover separate ranges and
+readers skip files and row groups by vendor and location.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from tripwright.functions.time import utc_date
 from tripwright.schema import PARTITION_COLUMN, PICKUP, with_partition
+from tripwright.session import folders_matching
 
 
 def with_pickup_date(df: DataFrame, ts: str = PICKUP) -> DataFrame:
@@ -30,13 +31,28 @@ def write_day_partitioned(df: DataFrame, path: str, mode: str, cluster_keys: lis
 
     `dynamic=True` replaces only the day partitions present in `df`.
     """
-    out = with_pickup_date(df, ts).hint("rebalance", PARTITION_COLUMN)
+    out = with_pickup_date(df, ts)
     if cluster_keys:
-        out = out.sortWithinPartitions(PARTITION_COLUMN, *cluster_keys, ts)
+        order = [PARTITION_COLUMN, *cluster_keys, ts]
+        out = out.repartitionByRange(*order).sortWithinPartitions(*order)
+    else:
+        out = out.hint("rebalance", PARTITION_COLUMN)
     writer = out.write.mode(mode).partitionBy(PARTITION_COLUMN)
     writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static").parquet(path)
 
 
+def stored_days(spark: SparkSession, path: str) -> list[str]:
+    """The pickup days that have a partition, ascending, from the folder names alone."""
+    names = folders_matching(spark, f"{path.rstrip('/')}/{PARTITION_COLUMN}=*")
+    return sorted(day for name in names if (day := name.split("=", 1)[1])[:1].isdigit())
+
+
+def clear_days(spark: SparkSession, path: str, schema: T.StructType, days: list[str]) -> None:
+    """Replace the partitions of `days` by empty ones."""
+    for day in days:
+        spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{PARTITION_COLUMN}={day}")
+
+
 def read_day_partitioned(spark: SparkSession, path: str, schema: T.StructType,
                          keep_partition: bool = False) -> DataFrame:
     """Read a day-partitioned table with its schema; `pickup_date` typed as a date."""

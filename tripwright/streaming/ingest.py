@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tripwright.operators.mart import build_mart
 from tripwright.operators.staging import StagingTable
 from tripwright.schema import MESSAGES_SCHEMA, PARTITION_COLUMN, STAGING_SCHEMA
 from tripwright.sources.partitioned import read_day_partitioned, with_pickup_date
@@ -42,14 +43,32 @@ class IngestTargets:
     checkpoint: str
 
 
-def split_batch(targets: IngestTargets):
+@dataclass
+class MartTargets:
+    """A mart that the stream fills, and the lookups that name its zones and payment types."""
+
+    mart: str
+    zones: DataFrame
+    payments: DataFrame
+    dead_letters: str
+    checkpoint: str
+
+
+def _trips(targets: IngestTargets | MartTargets, valid: DataFrame) -> tuple[DataFrame, str]:
+    """The rows that valid messages become, and the table they go to."""
+    if isinstance(targets, MartTargets):
+        return build_mart(to_staging(valid), targets.zones, targets.payments), targets.mart
+    return to_staging(valid), targets.staging.path(STREAM_ORIGIN)
+
+
+def split_batch(targets: IngestTargets | MartTargets):
     """The micro-batch handler: check once, then write valid rows and dead letters."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         query = query_id(batch.sparkSession, targets.checkpoint)
         rows = checked(windowed(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            valid = with_pickup_date(to_staging(rows.where(F.col("reason").isNull())))
-            write_batch(valid, targets.staging.path(STREAM_ORIGIN), query, batch_id, [PARTITION_COLUMN])
+            trips, path = _trips(targets, rows.where(F.col("reason").isNull()))
+            write_batch(with_pickup_date(trips), path, query, batch_id, [PARTITION_COLUMN])
             dead = rows.where(F.col("reason").isNotNull()).select(*DEAD_LETTER_COLUMNS)
             write_batch(dead, targets.dead_letters, query, batch_id)
         finally:
@@ -57,17 +76,17 @@ def split_batch(targets: IngestTargets):
     return handle
 
 
-def ingest(spark: SparkSession, messages: DataFrame, targets: IngestTargets,
+def ingest(spark: SparkSession, messages: DataFrame, targets: IngestTargets | MartTargets,
            delay: str | None = None, processing_time: str | None = None) -> StreamingQuery:
     """Start the ingest query; fails before reading anything if staging does not exist."""
-    if not targets.staging.exists(spark):
+    if isinstance(targets, IngestTargets) and not targets.staging.exists(spark):
         raise FileNotFoundError(f"staging table {targets.staging.root} does not exist; the stream never creates it")
     writer = (deduplicated(messages, delay).writeStream.outputMode("append")
               .option("checkpointLocation", targets.checkpoint).foreachBatch(split_batch(targets)))
     return with_trigger(writer, processing_time).start()
 
 
-def ingest_available(spark: SparkSession, messages: DataFrame, targets: IngestTargets,
+def ingest_available(spark: SparkSession, messages: DataFrame, targets: IngestTargets | MartTargets,
                      delay: str | None = None) -> None:
     """Ingest everything available now and return when the stream has caught up."""
     drain(ingest(spark, messages, targets, delay))

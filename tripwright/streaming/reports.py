@@ -68,6 +68,21 @@ def lag_quantiles(messages: DataFrame, accuracy: int = 10_000) -> DataFrame:
                     F.col("_q")[0].alias("p50_lag_seconds"), F.col("_q")[1].alias("p95_lag_seconds")))
 
 
+def lag_alerts(messages: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per publish hour: trips with a pickup, how many lag beyond the limit, and the 95th-percentile lag.
+
+    `alert` is exact: more than 5% of the hour's messages are late.  The percentile is
+    approximate, but never below the least late lag where the hour alerts.
+    """
+    lag = _when_valid(seconds_between(PICKUP, "publish_time"), F.col(PICKUP).isNotNull())
+    late = F.when(lag > LATE_AFTER_SECONDS, lag)
+    return (_checked(messages).groupBy(F.window("publish_time", "1 hour").alias("w"))
+            .agg(F.count(lag).alias("messages"), F.count(late).alias("late_messages"),
+                 F.greatest(F.percentile_approx(lag, 0.95, accuracy), F.min(late)).alias("p95_lag_seconds"))
+            .select(F.col("w.start").alias("publish_hour"), "messages", "late_messages", "p95_lag_seconds",
+                    (F.col("late_messages") * 20 > F.col("messages")).alias("alert")))
+
+
 def dead_letter_rates(messages: DataFrame) -> DataFrame:
     """Distinct messages per UTC publish hour and check result (reason NULL for valid ones)."""
     rows = _checked(messages)
