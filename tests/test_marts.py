@@ -183,3 +183,37 @@ def test_increment_pushes_the_cutoff_into_the_scan(spark):
     from tripwright.operators.incremental import newer_than
     plan = _plan(newer_than(ws.staging.read(spark, keep_partition=True), mart_cutoff(spark, ws.mart)))
     assert "PushedFilters: [IsNotNull(lpep_pickup_datetime), GreaterThan(lpep_pickup_datetime," in plan
+
+
+def test_restating_a_day_that_became_empty_clears_it(spark):
+    zones, payments = _lookups(spark)
+    ws = Workspace.fresh(spark, "emptied")
+    days = [dt.datetime(2025, 1, d, 12, tzinfo=UTC) for d in (1, 2, 3)]
+    build_full(spark.createDataFrame([_trip(p) for p in days], STAGING_SCHEMA), zones, payments, ws.mart)
+    ws.staging.append(spark.createDataFrame([_trip(days[0])], STAGING_SCHEMA), "staging")
+    restate_days(ws.staging.read(spark, keep_partition=True), zones, payments, ws.mart, "2025-01-02", "2025-01-03")
+    assert [r.lpep_pickup_datetime.day for r in read_mart(spark, ws.mart).collect()] == [1]
+    assert mart_cutoff(spark, ws.mart) == int(days[0].timestamp()) * 1_000_000
+
+
+def test_added_staging_columns_reach_the_mart(spark):
+    zones, payments = _lookups(spark)
+    staging = spark.createDataFrame([_trip(_at(10))], STAGING_SCHEMA).withColumn("new fee", F.lit(2.5))
+    mart = build_mart(staging, zones, payments)
+    at = mart.columns.index("new fee")
+    assert mart.columns[at - 1] == "congestion_surcharge" and mart.drop("new fee").columns == MART_COLUMNS
+    assert mart.first()["new fee"] == 2.5
+
+
+def test_files_of_a_large_day_cover_separate_ranges(spark):
+    zones, payments = _lookups(spark)
+    ws = Workspace.fresh(spark, "ranges")
+    trips = spark.createDataFrame([_trip(_at(10, i % 60), vendor=i % 40) for i in range(4000)], STAGING_SCHEMA)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        build_full(trips, zones, payments, ws.mart)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    spans = sorted((r.lo, r.hi) for r in read_mart(spark, ws.mart).groupBy(F.input_file_name()).agg(
+        F.min("vendor_id").alias("lo"), F.max("vendor_id").alias("hi")).collect())
+    assert len(spans) > 1 and all(a[1] <= b[0] for a, b in zip(spans, spans[1:]))

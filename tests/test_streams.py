@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute
+from tests.compare import assert_same_bag
 from tripwright.plans import streams
 from tripwright.plans.workspace import Workspace
 from tripwright.schema import MESSAGES_SCHEMA
@@ -87,7 +88,6 @@ def test_late_messages(spark, folder, expected):
 
 
 def test_lag_quantiles_within_rank_bound(spark, folder, expected):
-    lags = {}
     for publish, _, reason, values, _ in expected.values():
         if reason is None and values[1] is not None:
             hour = publish.replace(minute=0, second=0, microsecond=0)
@@ -204,3 +204,17 @@ def test_a_stream_reads_a_table_of_several_files(spark, sf0001):
     whole.repartition(3).write.parquet(ws.at("trip_messages.parquet"))
     expected = streams.stream_minute_counts(spark, sf0001).orderBy("window_start").collect()
     assert streams.stream_minute_counts(spark, ws.at().rstrip("/")).orderBy("window_start").collect() == expected
+
+
+def test_streamed_mart_matches_sql(spark, sf0001):
+    assert_same_bag(streams.stream_trip_mart(spark, sf0001), sf0001, streams.STREAM_TRIP_MART_SQL)
+
+
+def test_lag_alerts_are_exact_about_their_hours(spark, sf001):
+    trips = streams.stream_late_messages(spark, sf001).groupBy(F.date_trunc("hour", "publish_time").alias("h")).count()
+    late = {r.h: r["count"] for r in trips.collect()}
+    alerts = streams.stream_ingest_lag_alerts(spark, sf001).collect()
+    for r in alerts:
+        assert r.late_messages == late[r.publish_hour] and r.late_messages * 20 > r.messages and r.p95_lag_seconds > 3600
+    counts = {r.publish_hour: r.messages for r in streams.stream_lag_quantiles(spark, sf001).collect()}
+    assert {r.publish_hour for r in alerts} == {h for h, n in late.items() if n * 20 > counts[h]}
