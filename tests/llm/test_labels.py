@@ -1,6 +1,6 @@
 from tests.llm.rows import SCHEMA, odd_documents
 from tripwright.llm.language import language_id, learn, predicted
-from tripwright.llm.licenses import license_places
+from tripwright.llm.licenses import MIT, WHOLE_TEXTS, license_places
 
 
 def labels(spark, text, **options):
@@ -21,6 +21,27 @@ def test_replaceable_regions_take_up_to_n_words(spark):
         assert len(labels(spark, text, **template)) == found
 
 
+def test_gnu_notices_name_their_version(spark):
+    notice = """# This program is free software: you can redistribute it and/or modify
+        # it under the terms of the GNU {} Public License as published by
+        # the Free Software Foundation, either version {} of the License, or
+        # (at your option) any later version."""
+    for name, version, label in (("General", "3", "gpl-3"), ("General", "2", "gpl-2"), ("Lesser General", "3", "lgpl-3"), ("Lesser General", "2.1", "lgpl-2.1")):
+        assert {found for found, _, _ in labels(spark, notice.format(name, version))} == {label}
+
+
+def test_licences_count_only_with_their_whole_wording(spark):
+    mit = MIT.replace("<<optional>>(including the next paragraph) <<end>>", "").replace("<<any:20>>", "the authors or copyright holders")
+    assert labels(spark, mit) == {("mit", False, 0)}
+    # Altered for the test: a restriction added before the disclaimer, and another last word.
+    assert labels(spark, mit.replace("the software is provided", "the software shall be used for good, not evil. the software is provided")) == set()
+    assert labels(spark, mit.removesuffix("software.") + "program.") == set()
+    gpl = dict(WHOLE_TEXTS)["gpl-3"].replace("<<any:16>>", "<https://fsf.org/>")
+    assert labels(spark, gpl) == {("gpl-3", False, 0)}
+    # Altered for the test: the last sentence lacks its end.
+    assert labels(spark, gpl.rstrip()[:-20]) == set()
+
+
 def test_every_document_has_a_row(spark):
     docs = odd_documents(spark)
     assert license_places(docs).count() == docs.count()

@@ -4,6 +4,8 @@ A template is plain wording with two kinds of markup: `<<optional>>...<<end>>` m
 out, and `<<any:N>>` stands for up to N words of any text, such as a name or a year.  Each
 template compiles into an automaton over words.  It accepts a place in a text if all
 mandatory words follow there exactly; letter case, punctuation and line breaks don't count.
+Templates of licences hold their whole mandatory wording, so a text with a term added, left
+out or changed is not taken for the licence.  Shorter ones find notices that name a licence.
 
 Null texts have no words.  A word that belongs to several places counts once in the score.
 """
@@ -12,6 +14,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
+from importlib.resources import files
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,18 +25,75 @@ from tripwright.llm.words import NO_LETTERS, Splitter
 #: Label and phrase of the notices that are searched for as they stand.
 PHRASES = [("mit", "under the mit license"), ("apache-2", "apache license version 2"), ("cc-by-nc", "cc by nc")]
 
+#: Label, name and version of the GNU licences that notices name.
+GNU_VERSIONS = [
+    ("gpl-1", "gnu general public license", "1"),
+    ("gpl-2", "gnu general public license", "2"),
+    ("gpl-3", "gnu general public license", "3"),
+    ("lgpl-2", "gnu library general public license", "2"),
+    ("lgpl-2", "gnu lesser general public license", "2 of the license"),
+    ("lgpl-2.1", "gnu lesser general public license", "2.1"),
+    ("lgpl-3", "gnu lesser general public license", "3"),
+]
+
+#: The notice that files under a GNU licence begin with; its last two paragraphs are often left out.
+GNU_NOTICE = (
+    "<<optional>>this <<any:5>> is free software; you can redistribute it and/or modify it <<end>>under the terms of the {name} as published by the free software foundation"
+    "<<optional>>; either<<end>> version {version}<<optional>> of the license<<end>><<optional>>, or (at your option) any later version<<end>>"
+    "<<optional>>. this <<any:5>> is distributed in the hope that it will be useful, but without any warranty; without even the implied warranty of merchantability or fitness for a particular purpose. see the {name} for more details<<end>>"
+    "<<optional>>. you should have received a copy of the {name} along with this <<any:5>>; if not, <<optional>>see https://www.gnu.org/licenses<<end>><<optional>>see http://www.gnu.org/licenses<<end>><<optional>>write to the free software foundation, inc., <<any:16>><<end>><<end>>"
+)
+
+MIT = (
+    "permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"software\"), to deal in the software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the software, and to permit persons to whom the software is furnished to do so, subject to the following conditions: "
+    "the above copyright notice and this permission notice <<optional>>(including the next paragraph) <<end>>shall be included in all copies or substantial portions of the software. "
+    "the software is provided \"as is\", without warranty of any kind, express or implied, including but not limited to the warranties of merchantability, fitness for a particular purpose and noninfringement. "
+    "in no event shall <<any:20>> be liable for any claim, damages or other liability, whether in an action of contract, tort or otherwise, arising from, out of or in connection with the software or the use or other dealings in the software."
+)
+
+ISC = (
+    "permission to use, copy, modify, and<<optional>>/or<<end>> distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies. "
+    "the software is provided \"as is\" and <<any:20>> {disclaims} all warranties with regard to this software including all implied warranties of merchantability and fitness. "
+    "in no event shall <<any:20>> be liable for any special, direct, indirect, or consequential damages or any damages whatsoever resulting from loss of use, data or profits, whether in an action of contract, negligence or other tortious action, arising out of or in connection with the use or performance of this software."
+)
+
+#: With two, three or four clauses.
+BSD = (
+    "redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+    "<<any:2>> redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "<<any:2>> redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution. "
+    "<<optional>><<any:2>> all advertising materials mentioning features or use of this software must display the following acknowledgement: this product includes software developed by <<any:30>><<end>>"
+    "<<optional>><<any:2>> neither the name <<any:20>> may be used to endorse or promote products derived from this software without specific prior written permission. <<end>>"
+    "this software is provided by <<any:20>> \"as is\" and any express or implied warranties, including, but not limited to, the implied warranties of merchantability and fitness for a particular purpose are disclaimed. "
+    "in no event shall <<any:20>> be liable for any direct, indirect, incidental, special, exemplary, or consequential damages (including, but not limited to, procurement of substitute goods or services; loss of use, data, or profits; or business interruption) however caused and on any theory of liability, whether in contract, strict liability, or tort (including negligence or otherwise) arising in any way out of the use of this software, even if advised of the possibility of such damage."
+)
+
+APACHE_NOTICE = (
+    "<<optional>>licensed <<end>>under the apache license, version 2.0 (the \"license\"); you may not use this file except in compliance with the license. you may obtain a copy of the license at <<any:12>> "
+    "unless required by applicable law or agreed to in writing, software distributed under the license is distributed on an \"as is\" basis, without warranties or conditions of any kind, either express or implied. "
+    "see the license for the specific language governing permissions and limitations under the license."
+)
+
+#: Whole licences, up to the advice on how to apply them; each file is named after its label.
+WHOLE_TEXTS = [(label, files(__package__).joinpath("license_texts", f"{label}.txt").read_text("utf-8")) for label in ("gpl-2", "gpl-3", "lgpl-2.1", "lgpl-3", "apache-2", "mpl-2")]
+
 #: Label and template of licence notices and texts.
 TEMPLATES = [
     ("gpl-3", "<<optional>>this <<any:3>> is <<end>>licensed under the gnu general public license<<optional>>, version<<end>> 3"),
     ("gpl-3", "gnu general public license v3"),
+    ("gpl-3", "under the terms of the gnu general public license<<optional>>, version<<end>> 3"),
     ("gpl-2", "under the <<optional>>terms of the <<end>>gnu general public license<<optional>>, version<<end>> 2"),
     ("lgpl-3", "gnu lesser general public license<<optional>>, version<<end>> 3"),
-    ("cc-by-sa", "licensed under <<optional>>a <<end>><<optional>>creative commons attribution sharealike<<end>><<optional>>cc by-sa<<end>> 4.0"),
+    *[(label, GNU_NOTICE.format(name=name, version=version)) for label, name, version in GNU_VERSIONS],
+    ("cc-by-sa", "licensed under <<optional>>a <<end>>creative commons attribution sharealike 4.0"),
+    ("cc-by-sa", "licensed under <<optional>>a <<end>>cc by-sa 4.0"),
     ("mpl-2", "mozilla public license<<optional>>, version<<end>><<optional>>, v.<<end>> 2.0"),
-    ("mit", "permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"software\"), to deal in the software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the software, and to permit persons to whom the software is furnished to do so, subject to the following conditions: the above copyright notice and this permission notice <<optional>>(including the next paragraph) <<end>>shall be included in all copies or substantial portions of the software."),
-    ("isc", "permission to use, copy, modify, and<<optional>>/or<<end>> distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
-    ("bsd", "redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: <<any:2>> redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer"),
-    ("apache-2", "licensed under the apache license, version 2.0 (the \"license\"); you may not use this file except in compliance with the license."),
+    ("mit", MIT),
+    ("isc", ISC.format(disclaims="disclaims")),
+    ("isc", ISC.format(disclaims="disclaim")),
+    ("bsd", BSD),
+    ("apache-2", APACHE_NOTICE),
+    *WHOLE_TEXTS,
 ]
 
 MARKUP = re.compile(r"<<(optional|end|any:\d+)>>")
