@@ -55,3 +55,9 @@ def test_empty_tables_and_repeated_rows(spark):
     assert [r.n_removed for r in repeated_windows(twice).collect()] == [60, 60]
     assert [len(r.spans) for r in earlier_repeats(twice).collect()] == [0, 0]
     assert [r.group_id for r in near_duplicate_groups(twice).collect()] == [1, 1]
+
+
+def test_near_copies_that_repeat_a_word_very_often(spark):
+    filler = "zero " * 100_000
+    docs = spark.createDataFrame([(i, filler + sentence(i, 30), None, None, None) for i in (1, 2)] + [(3, sentence(3, 50), None, None, None)], SCHEMA)
+    assert {r.doc_id: r.group_id for r in near_duplicate_groups(docs).collect()} == {1: 1, 2: 1, 3: 3}

@@ -97,12 +97,12 @@ def packed_set(keys: np.ndarray, weights: np.ndarray) -> bytes:
     """Sorted keys cut to four bytes, with the weights of any that fall together added up."""
     short, first = np.unique((keys >> np.uint64(32)).astype("<u4"), return_index=True)
     weights = np.add.reduceat(weights, first)
-    return short.tobytes() + weights.astype("<f2").tobytes()
+    return short.tobytes() + weights.astype("<f4").tobytes()
 
 
 def unpacked_set(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    n = len(data) // 6
-    return np.frombuffer(data, "<u4", n), np.frombuffer(data, "<f2", n, 4 * n).astype(np.float32)
+    n = len(data) // 8
+    return np.frombuffer(data, "<u4", n), np.frombuffer(data, "<f4", n, 4 * n)
 
 
 def sketches(docs: DataFrame, threshold: float) -> DataFrame:
