@@ -22,8 +22,12 @@ KNOWN_SHARE = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops texts without letters and those that read like none of the labelled languages."""
-    languages, filters = learn(docs)
+    """Drops texts without letters and those that read like none of the labelled languages.
+
+    Where no language can be learned from the labels, every text with letters stays."""
+    languages, filters = learn(docs.filter(F.col("lang") != UNKNOWN))
+    if not filters.any():
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     found = predicted(docs.select("text", F.struct("*").alias("document")), languages, filters)
     return found.filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= KNOWN_SHARE)).select("document.*")
 
