@@ -88,6 +88,7 @@ def test_late_messages(spark, folder, expected):
 
 
 def test_lag_quantiles_within_rank_bound(spark, folder, expected):
+    lags = {}
     for publish, _, reason, values, _ in expected.values():
         if reason is None and values[1] is not None:
             hour = publish.replace(minute=0, second=0, microsecond=0)
