@@ -60,3 +60,10 @@ def test_texts_without_letters_or_learning_are_unknown(spark):
     found = {r.doc_id: (r.lang_pred, r.score) for r in predicted(docs, *learn(docs)).collect()}
     assert found[0] == found[7] == found[14] == ("und", 0)
     assert found[98][0] == "en"
+
+
+def test_a_single_letter_has_a_score(spark):
+    docs = spark.createDataFrame([(1, "a", "en", None, None), (2, "o", "it", None, None)], SCHEMA)
+    found = {r.doc_id: (r.lang_pred, r.score) for r in predicted(docs, *learn(docs)).collect()}
+    assert {i: lang for i, (lang, _) in found.items()} == {1: "en", 2: "it"}
+    assert all(0 < score <= 1 for _, score in found.values())

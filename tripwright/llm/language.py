@@ -34,18 +34,21 @@ PIECE = 1 << 20
 LETTER = re.compile(r"[^\W\d_]")
 
 
+def folded(text: str) -> bytes:
+    """The text in lower case between spaces, long enough for one n-gram."""
+    return f" {text.lower()} ".encode().ljust(GRAM)
+
+
 def slots(text: bytes) -> np.ndarray:
     """The slots of each n-gram of GRAM bytes, one row for each hash."""
-    if len(text) < GRAM:
-        text = text.ljust(GRAM)
     grams = np.ndarray((len(text) - GRAM + 1,), "<u4", text, 0, (1,)).astype(np.uint64)
     hashed = mixed(grams)
     return np.stack([(hashed >> np.uint64(24 * i)) & np.uint64(SLOTS - 1) for i in range(HASHES)])
 
 
 def grams(text: str) -> np.ndarray:
-    folded = f" {text.lower()} ".encode()
-    return np.unique(np.ndarray((len(folded) - GRAM + 1,), "<u4", folded, 0, (1,))) if len(folded) >= GRAM else np.zeros(0, "<u4")
+    padded = folded(text)
+    return np.unique(np.ndarray((len(padded) - GRAM + 1,), "<u4", padded, 0, (1,))) if text else np.zeros(0, "<u4")
 
 
 def learn(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
@@ -91,9 +94,9 @@ def predicted(docs: DataFrame, languages: list[str], filters: np.ndarray) -> Dat
     def decide(text: str | None) -> tuple[str, float]:
         if not text or not languages or not LETTER.search(text):
             return UNKNOWN, 0.0
-        folded, hits, n = f" {text.lower()} ".encode(), np.zeros(len(languages)), 0
-        for low in range(0, len(folded) - GRAM + 1, PIECE):
-            at = slots(folded[low: low + PIECE + GRAM - 1])
+        padded, hits, n = folded(text), np.zeros(len(languages)), 0
+        for low in range(0, len(padded) - GRAM + 1, PIECE):
+            at = slots(padded[low: low + PIECE + GRAM - 1])
             n += at.shape[1]
             for i, plane in enumerate(broadcast.value):
                 counts = np.bincount(np.bitwise_and.reduce(plane[at], axis=0), minlength=256)
