@@ -1,7 +1,7 @@
 import numpy as np
 
 from tripwright.llm.exact_search import exact_top_k
-from tripwright.llm.nearest import nearest
+from tripwright.llm.nearest import nearest, scan
 
 SCHEMA = "vec_id long, embedding array<float>, rank int"
 
@@ -42,3 +42,11 @@ def test_small_and_empty_tables(spark):
     for search in (exact_top_k, nearest):
         assert {r.vec_id for r in search(few).collect()} == {1, 2}
         assert search(table.limit(0)).count() == 0
+
+
+def test_scan_abandons_most_of_a_long_list_and_keeps_the_nearest():
+    draw = np.random.default_rng(0)
+    points, query = draw.normal(size=(4000, 64)), draw.normal(size=64)
+    kept = scan(points, query, 21)
+    assert len(kept) < 400
+    assert len(np.intersect1d(kept, ((points - query) ** 2).sum(axis=1).argsort()[:21])) >= 19

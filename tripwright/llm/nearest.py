@@ -5,6 +5,7 @@ distance, rotated at random so that every component tells about as much, and kep
 by their nearest centre.  A query scans the lists of its `PROBES` nearest centres.  There,
 distances grow by a block of components at a time, and after each block a test abandons the
 candidates whose distance so far is too large for the best ones, save with a small chance.
+Candidates come in growing batches, and the best of all earlier ones set a batch's limit.
 Those left are scored exactly on the original vectors.
 
 Centres are fitted on about `SAMPLE` vectors; every vector is indexed.  Vectors that are null,
@@ -54,18 +55,21 @@ class Index:
 
 def scan(points: np.ndarray, query: np.ndarray, k: int) -> np.ndarray:
     """Where the points are that may be among the k nearest."""
-    size = points.shape[1]
-    first = ((points[:k] - query) ** 2).sum(axis=1)
-    if len(points) <= k:
-        return np.arange(len(points))
-    limit, left, so_far = first.max(), np.arange(k, len(points)), 0.0
-    for low in range(0, size, BLOCK):
-        so_far = so_far + ((points[left, low: low + BLOCK] - query[low: low + BLOCK]) ** 2).sum(axis=1)
-        done = min(low + BLOCK, size)
-        allowed = limit * done / size * (1 + LENIENCE / np.sqrt(done)) ** 2 if done < size else limit * (1 + 1e-9)
-        near = so_far <= allowed
-        left, so_far = left[near], so_far[near]
-    return np.r_[np.arange(k), left]
+    size, kept, best = points.shape[1], [np.arange(min(k, len(points)))], ((points[:k] - query) ** 2).sum(axis=1)
+    start = k
+    while start < len(points):
+        # Each batch is as large as all before it, and the k least distances so far set its limit.
+        limit, left, so_far = best.max(), np.arange(start, min(2 * start, len(points))), 0.0
+        for low in range(0, size, BLOCK):
+            so_far = so_far + ((points[left, low: low + BLOCK] - query[low: low + BLOCK]) ** 2).sum(axis=1)
+            done = min(low + BLOCK, size)
+            allowed = limit * done / size * (1 + LENIENCE / np.sqrt(done)) ** 2 if done < size else limit * (1 + 1e-9)
+            near = so_far <= allowed
+            left, so_far = left[near], so_far[near]
+        kept.append(left)
+        best = np.sort(np.r_[best, so_far])[:k]
+        start *= 2
+    return np.concatenate(kept)
 
 
 def nearest(table: DataFrame, every: int = 20, k: int = 20) -> DataFrame:
