@@ -71,3 +71,10 @@ def test_backoff_scores_equal_a_plain_count(spark):
 
 def test_the_vocabulary_is_a_parameter():
     assert os.path.isfile(default_vocabulary())
+
+
+def test_ngrams_with_similar_hashes_are_counted_apart(spark):
+    # The hashes of both words agree in their bucket and their lowest four bytes.
+    rows = [(1, "w232834"), (2, "w1623749 " * 5), (3, "unseen")]
+    found = {r.doc_id: r.score for r in backoff_scores(spark.createDataFrame([(i, t, None, None, None) for i, t in rows], SCHEMA)).collect()}
+    assert found[1] == found[3]

@@ -23,7 +23,7 @@ from tripwright.llm.blocks import QUESTION, Block, Dealt, ask_totals, bucket_cou
 from tripwright.llm.words import Splitter, inside, runs
 
 #: Bytes of an n-gram's hash that travel besides its bucket.
-GRAM_BYTES = 4
+GRAM_BYTES = 7
 
 
 class Grams:
