@@ -15,15 +15,15 @@ from pyspark.sql import functions as F
 TILE_VECTORS, TILE_QUERIES = 4096, 1024
 
 
-def finite_vectors(table: DataFrame) -> DataFrame:
-    """vec_id and vector (doubles) of the rows whose embedding holds only finite numbers.
+def finite_vectors(table: DataFrame, *carry: str) -> DataFrame:
+    """vec_id, vector (doubles) and the columns in `carry` of the rows whose embedding holds only finite numbers.
 
     Where lengths differ, only vectors of the most frequent length (of the smallest, if
     several are) take part.
     """
     vector = F.transform("embedding", lambda x: x.cast("double"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
-    sound = table.select(F.col("vec_id").cast("long").alias("vec_id"), vector.alias("vector")).filter(F.size("vector") > 0).filter(F.coalesce(finite, F.lit(False)))
+    sound = table.select(F.col("vec_id").cast("long").alias("vec_id"), vector.alias("vector"), *carry).filter(F.size("vector") > 0).filter(F.coalesce(finite, F.lit(False)))
     lengths = sound.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").limit(1).collect()
     return sound.filter(F.size("vector") == (lengths[0]["n"] if lengths else 0))
 
@@ -33,6 +33,11 @@ def matrix(column: pa.ChunkedArray, dtype=np.float64) -> np.ndarray:
     return np.asarray(column.combine_chunks().flatten(), dtype).reshape(len(column), -1)
 
 
+def as_lists(values: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as lists."""
+    return pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype=np.int32) * values.shape[1], values.ravel())
+
+
 def shares(rows: int, most: int) -> int:
     return max(1, -(-rows // most))
 
