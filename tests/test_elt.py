@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests import brute
 from tripwright.operators.landing import land
+from tripwright.sources.objects import numbered_lines
 from tripwright.operators.mart import build_mart
 from tripwright.plans import elt
 from tripwright.plans.workspace import Workspace
@@ -106,12 +107,20 @@ def test_landing_decisions_and_second_run(spark, folder):
     statuses = Counter(r.status for r in second.collect())
     assert statuses["landed"] == 0
     converted = [o for o, v in want.items() if v[1] and v[2]][0]
-    kind, day, name = converted.split("/")
-    text = (spark.read.text(f"{ws.landing}/kind={kind}/run_date={day}/file_name={name}")
-            .select("value", F.input_file_name().alias("f"), F.monotonically_increasing_id().alias("i"))
-            .orderBy("f", "i").collect())
+    _, day, name = converted.split("/")
+    text = numbered_lines(spark, f"{ws.landing}/{converted}").orderBy("line_no").collect()
     content = src.json_files.where((F.col("file_name") == name) & (F.col("run_date") == day)).first().content
-    assert [json.loads(r.value) for r in text] == json.loads(content)
+    assert [json.loads(r.line) for r in text] == json.loads(content)
+    for r in src.csv_lines.select("run_date", "file_name").distinct().collect():
+        name = f"csv/{r.run_date}/{r.file_name}"
+        if want[name][0] == "landed":
+            lines = src.csv_lines.where((F.col("file_name") == r.file_name) & (F.col("run_date") == r.run_date)).orderBy("line_no")
+            with open(f"{ws.landing}/{name}".removeprefix("file:"), "rb") as file:
+                assert file.read() == "".join(x.line + "\n" for x in lines.collect()).encode()
+    for r in src.json_files.where("file_name not like '%.json'").collect():
+        if want[name := f"json/{r.run_date}/{r.file_name}"][0] == "landed":
+            with open(f"{ws.landing}/{name}".removeprefix("file:"), "rb") as file:
+                assert file.read() == r.content.encode()
 
 
 def _group_lines(src):

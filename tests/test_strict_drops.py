@@ -45,7 +45,7 @@ def test_very_long_csv_fields_and_lines_split(spark):
     assert quoted == ['x"' * 100_000, "b"] and commas == [None] * 100_001
 
 
-def test_landing_again_after_an_interrupted_run_replaces_the_object(spark):
+def test_landing_again_after_an_interrupted_run_keeps_one_object(spark):
     ws = Workspace.fresh(spark, "interrupted")
     files = _files(spark, '[{"a":1},{"a":2}]', "[null]")
     empty = spark.createDataFrame([], LANDED_SCHEMA)
@@ -54,7 +54,7 @@ def test_landing_again_after_an_interrupted_run_replaces_the_object(spark):
         empty.write.mode("overwrite").parquet(ws.inventory)
         status = land(spark, _no_lines(spark), files, ws.inventory, ws.landing, ws.landing_decisions(attempt))
         assert {r.file_name: r.status for r in status.collect()} == {"0.json": "landed", "1.json": "rejected"}
-    assert sorted(r.value for r in spark.read.text(ws.landing).select("value").collect()) == ['{"a":1}', '{"a":2}']
+    assert sorted(r.value for r in spark.read.option("recursiveFileLookup", "true").text(ws.landing).select("value").collect()) == ['{"a":1}', '{"a":2}']
 
 
 def test_recovery_appends_good_records_of_failed_dates_only(spark):

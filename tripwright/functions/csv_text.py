@@ -7,7 +7,7 @@ broken does not match the line rule and has no fields.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Possessive repeats are matched in a loop, so that no length of a field or line exhausts the stack.
@@ -33,3 +33,13 @@ def split_fields(line: Column) -> Column:
     # Every field, the first included, is matched after a comma.
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_RULE), 1)
     return F.when(line.rlike(LINE_RULE), F.transform(raw, _unquote))
+
+
+def csv_line(table: DataFrame) -> Column:
+    """The columns of a table as one CSV record: text quoted, NULL an empty field."""
+    def field(name: str, kind: str) -> Column:
+        value = F.col(f"`{name}`")
+        quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.coalesce(quoted if kind == "string" else value.cast("string"), F.lit(""))
+
+    return F.concat_ws(",", *[field(*column) for column in table.dtypes])

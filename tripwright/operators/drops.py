@@ -77,10 +77,21 @@ def json_items(files: DataFrame) -> DataFrame:
                         F.coalesce("_item.is_object", is_single_object(F.col("_item.text"))).alias("is_object"))
 
 
+def line_items(lines: DataFrame) -> DataFrame:
+    """The untyped records of files with one record per line, from numbered lines."""
+    return lines.select("run_date", "file_name", F.lit(False).alias("whole_file"), (F.col("line_no") - 1).cast("long").alias("position"),
+                        F.col("line").alias("text"), is_single_object(F.col("line")).alias("is_object"))
+
+
 def json_records(files: DataFrame) -> DataFrame:
     """One typed record per JSON record, plus one row per `.json` file that is not an array."""
+    return json_item_records(json_items(files))
+
+
+def json_item_records(items: DataFrame) -> DataFrame:
+    """Untyped records bound to the staging columns and typed."""
     keep = ["run_date", "file_name", "whole_file", "position", "text"]
-    bound = bind_json(json_items(files), "text", keep, object_checked=F.col("is_object"))
+    bound = bind_json(items, "text", keep, object_checked=F.col("is_object"))
     return bound.select(
         F.lit("json").alias("source"), "run_date", "file_name",
         F.when(~F.col("whole_file"), F.col("position")).alias("position"), "text", *STAGING_COLUMNS,

@@ -15,9 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwright.functions.json_text import array_element_texts, is_array_of_objects, is_single_array
+from tripwright.functions.csv_text import csv_line, strip_line_end
+from tripwright.operators.drops import csv_records, json_item_records, line_items
 from tripwright.schema import LANDED_SCHEMA
+from tripwright.session import folders_matching, path_exists
+from tripwright.sources.objects import numbered_lines, write_objects
 
 FILE_KEYS = ["kind", "run_date", "file_name"]
+#: Below the landing area; Spark's readers skip it when they read the objects.
+REJECTED = "_rejected"
+REJECTED_SCHEMA = "run_date date, file_name string"
 OUTPUT_COLUMNS = ["kind", "run_date", "file_name", "object_name", "status", "converted", "records"]
 
 
@@ -65,34 +72,18 @@ def landing_decisions(csv_lines: DataFrame, json_files: DataFrame, inventory: Da
 
 
 def landing_rows(csv_lines: DataFrame, json_files: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The rows (file keys, ordinal, text) of every object the decisions land."""
-    to_land = decisions.where(F.col("status") == "landed").select(*FILE_KEYS, "converted")
-    csv_rows = csv_lines.join(to_land.where(F.col("kind") == "csv").select("run_date", "file_name"),
-                              ["run_date", "file_name"], "left_semi").select(
-        F.lit("csv").alias("kind"), "run_date", "file_name", F.col("line_no").cast("long").alias("ordinal"),
-        F.col("line").alias("text"))
-    json_landing = json_files.join(to_land.where(F.col("kind") == "json").select("run_date", "file_name", "converted"),
-                                   ["run_date", "file_name"], "inner")
+    """The rows (object_name, ordinal, text, ending) of every object the decisions land."""
+    to_land = decisions.where(F.col("status") == "landed").select(*FILE_KEYS, "object_name", "converted")
+    csv_rows = csv_lines.join(to_land.where(F.col("kind") == "csv"), ["run_date", "file_name"]).select(
+        "object_name", F.col("line_no").cast("long").alias("ordinal"), F.col("line").alias("text"), F.lit("\n").alias("ending"))
+    landing = json_files.join(to_land.where(F.col("kind") == "json"), ["run_date", "file_name"])
     content = F.col("content")
-    texts = F.when(F.col("converted"), array_element_texts(content)).otherwise(_content_lines(content))
-    json_rows = json_landing.select(
-        F.lit("json").alias("kind"), "run_date", "file_name",
-        F.posexplode(texts).alias("ordinal", "text")).select(
-        *FILE_KEYS, F.col("ordinal").cast("long"), "text")
-    return csv_rows.unionByName(json_rows)
-
-
-def write_landed(rows: DataFrame, landing_root: str) -> None:
-    """Write landed objects, each as an ordered partition of the landing text table.
-
-    An object replaces what an interrupted run left of it; others stay untouched.
-
-    Rows are range-partitioned on (object, ordinal), so a large file is spread
-    over several tasks whose part files, in name order, keep the row order.
-    """
-    (rows.repartitionByRange(*FILE_KEYS, "ordinal").sortWithinPartitions(*FILE_KEYS, "ordinal")
-     .select(*FILE_KEYS, "text")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*FILE_KEYS).text(landing_root))
+    converted = landing.where("converted").select(
+        "object_name", F.posexplode(array_element_texts(content)).alias("ordinal", "text"), F.lit("\n").alias("ending"))
+    # The last character of an unchanged file ends its only row, so that every byte is kept.
+    unchanged = landing.where(~F.col("converted") & (content != "")).select(
+        "object_name", F.lit(0).cast("long").alias("ordinal"), content.substr(F.lit(1), F.length(content) - 1).alias("text"), F.right(content, F.lit(1)).alias("ending"))
+    return csv_rows.unionByName(converted.withColumn("ordinal", F.col("ordinal").cast("long"))).unionByName(unchanged)
 
 
 def inventory_rows(decisions: DataFrame) -> DataFrame:
@@ -112,6 +103,53 @@ def land(spark: SparkSession, csv_lines: DataFrame, json_files: DataFrame, inven
     inventory = spark.read.schema(LANDED_SCHEMA).parquet(inventory_path)
     landing_decisions(csv_lines, json_files, inventory).write.mode("overwrite").parquet(decisions_path)
     decisions = spark.read.parquet(decisions_path)
-    write_landed(landing_rows(csv_lines, json_files, decisions), landing_root)
+    landed = [r[0] for r in decisions.where(F.col("status") == "landed").select("object_name").collect()]
+    write_objects(landing_rows(csv_lines, json_files, decisions), landing_root, f"{decisions_path}-objects", landed)
+    rejected = decisions.where(F.col("status") == "rejected").select("run_date", "file_name")
+    rejected.write.mode("append").parquet(f"{landing_root}/{REJECTED}")
     inventory_rows(decisions).write.mode("append").parquet(inventory_path)
     return decisions.select(*OUTPUT_COLUMNS)
+
+
+def land_master(spark: SparkSession, master: DataFrame, file_name: str, inventory_path: str, landing_root: str, scratch: str) -> str:
+    """Land a master list as the CSV file `master/file_name`, unless an object of that name has landed.
+
+    Text is quoted and NULL is an empty field, so that NULL, empty text, line breaks and outer
+    spaces read back as they were.  Returns the object name.
+    """
+    name = f"master/{file_name}"
+    if spark.read.schema(LANDED_SCHEMA).parquet(inventory_path).where(F.col("object_name") == name).limit(1).count():
+        return name
+    header = spark.createDataFrame([(-1, ",".join(master.columns))], "ordinal long, text string")
+    lines = header.union(master.select(F.monotonically_increasing_id(), csv_line(master)))
+    write_objects(lines.select(F.lit(name).alias("object_name"), "ordinal", "text", F.lit("\n").alias("ending")), landing_root, scratch, [name])
+    size = spark.read.format("binaryFile").load(f"{landing_root}/{name}").select("length").first()[0]
+    entry = spark.createDataFrame([(name, "master", None, file_name, size)], "object_name string, kind string, run_date date, file_name string, size_bytes long")
+    entry.withColumn("landed_at", F.current_timestamp()).write.mode("append").parquet(inventory_path)
+    return name
+
+
+def _dated(lines: DataFrame) -> DataFrame:
+    """Landed lines with the run date that their object's name holds."""
+    return lines.withColumn("run_date", F.regexp_extract("file_path", r"/(\d{4}-\d{2}-\d{2})/[^/]*$", 1).cast("date"))
+
+
+def landed_records(spark: SparkSession, landing_root: str) -> DataFrame:
+    """The typed records of all landed drops, and one bad record for each rejected file."""
+    found = []
+    if folders_matching(spark, f"{landing_root}/csv"):
+        found.append(csv_records(_dated(numbered_lines(spark, f"{landing_root}/csv"))))
+    if folders_matching(spark, f"{landing_root}/json"):
+        lines = _dated(numbered_lines(spark, f"{landing_root}/json")).withColumn("line", strip_line_end(F.col("line"))).where("line != ''")
+        found.append(json_item_records(line_items(lines)))
+    if path_exists(spark, f"{landing_root}/{REJECTED}"):
+        # A file may have been rejected in several runs.
+        rejected = spark.read.schema(REJECTED_SCHEMA).parquet(f"{landing_root}/{REJECTED}").distinct()
+        nothing = [F.lit(True).alias("whole_file"), F.lit(None).cast("long").alias("position"), F.lit(None).cast("string").alias("text"), F.lit(False).alias("is_object")]
+        found.append(json_item_records(rejected.select("run_date", "file_name", *nothing)))
+    if not found:
+        raise FileNotFoundError(f"nothing has landed in {landing_root}")
+    records = found[0]
+    for more in found[1:]:
+        records = records.unionByName(more)
+    return records

@@ -6,16 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwright.operators import drops
-from tripwright.operators.landing import land
+from tripwright.operators.landing import land, land_master, landed_records
 from tripwright.operators.loads import QUARANTINE_COLUMNS, load_records, persist_records, recover_failed
 from tripwright.operators.lookups import conform_payments, conform_zones, reload_lookup
-from tripwright.operators.staging import deduplicate
+from tripwright.operators.staging import StagingTable, deduplicate
 from tripwright.plans.sql import csv_records_sql, json_records_sql, loaded_rows_sql
 from tripwright.plans.workspace import Workspace
-from tripwright.schema import STAGING_COLUMNS, STAGING_SCHEMA
+from tripwright.schema import LANDED_SCHEMA, STAGING_COLUMNS, STAGING_SCHEMA
+from tripwright.session import new_run_folder
+from tripwright.sources.drops import read_landed_payments, read_landed_zones
 from tripwright.sources.partitioned import read_day_partitioned, write_day_partitioned
 from tripwright.sources.tables import TripSources
 
+ZONE_MASTER, PAYMENT_MASTER = "taxi_zone_lookup.csv", "payment_type.csv"
+
 
 def daily_drop_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every run date's CSV and JSON files once, skipping objects already landed."""
@@ -25,6 +29,25 @@ def daily_drop_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return land(spark, src.csv_lines, src.json_files, ws.inventory, ws.landing, ws.landing_decisions("all"))
 
 
+def staging_rebuild_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging rebuilt from the landing area alone, after all drops have landed there.
+
+    Loads nothing for run dates whose load failed, and equals what the loads of the drops append.
+    """
+    src = TripSources(spark, data_dir)
+    ws = Workspace.fresh(spark, "rebuild")
+    spark.createDataFrame([], LANDED_SCHEMA).write.parquet(ws.inventory)
+    land(spark, src.csv_lines, src.json_files, ws.inventory, ws.landing, ws.landing_decisions("all"))
+    return rebuild_staging(spark, ws, "rebuilt")
+
+
+def rebuild_staging(spark: SparkSession, ws: Workspace, label: str) -> DataFrame:
+    """Load every landed drop into a new staging table, which replaces the lost one; returns its rows."""
+    rebuilt = StagingTable(ws.at(f"staging-{label}"))
+    load_records(spark, landed_records(spark, ws.landing), rebuilt, ws.load_paths(label))
+    return rebuilt.read(spark)
+
+
 def json_array_to_ndjson(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every element of every `.json` array file as one compact JSON line, in order."""
     return drops.ndjson_records(TripSources(spark, data_dir).json_files)
@@ -83,6 +106,19 @@ def json_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         "run_date", "file_name", "key", "records", "in_schema")
 
 
+def reload_from_landed_masters(spark: SparkSession, ws: Workspace, zones: DataFrame, payments: DataFrame) -> tuple[str, str]:
+    """Land the master lists unless they have landed before, and replace both lookups from the landed objects.
+
+    Later edits of a master list never get through.  Returns the names of the two objects.
+    """
+    names = []
+    for master, file_name, read, path in ((conform_zones(zones), ZONE_MASTER, read_landed_zones, ws.zones),
+                                          (conform_payments(payments), PAYMENT_MASTER, read_landed_payments, ws.payments)):
+        names.append(land_master(spark, master, file_name, ws.inventory, ws.landing, new_run_folder(spark, "master")))
+        reload_lookup(read(spark, f"{ws.landing}/{names[-1]}"), path)
+    return names[0], names[1]
+
+
 def lookup_zone_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the zone lookup wholly from the master list and read it back."""
     ws = Workspace.fresh(spark, "zones")
@@ -168,6 +204,10 @@ CSV_TRIP_LOAD_SQL = _loaded_sql("csv")
 JSON_TRIP_LOAD_SQL = _loaded_sql("json")
 
 
+# The CSV and JSON loads together.
+STAGING_REBUILD_FROM_LANDING_SQL = f"WITH {loaded_rows_sql()}\nSELECT {', '.join(STAGING_COLUMNS)} FROM loaded"
+
+
 # Good lines and records of the run dates that have a bad one.
 FAILED_LOAD_RECOVERY_SQL = f"""WITH {loaded_rows_sql()}
 SELECT {', '.join(STAGING_COLUMNS)} FROM drop_records

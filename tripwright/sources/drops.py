@@ -4,8 +4,8 @@ A drop folder holds one subfolder per run date, `<root>/<yyyy-MM-dd>/csv` and
 `<root>/<yyyy-MM-dd>/json`, and the master lists under `<root>/master`.  The
 readers return the same shapes as the drop tables (`trip_csv_lines`,
 `trip_json_files`), so landing, loads and the daily runs work on either.  A
-missing folder is an error.  Each file is read whole, so it must fit in one
-task; files are spread over tasks.
+missing folder is an error.  CSV files are read in splits by many tasks; a JSON
+file is read whole, so it must fit in one task.
 """
 
 from __future__ import annotations
@@ -14,8 +14,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripwright.operators.lookups import conform_payments, conform_zones
+from tripwright.schema import PAYMENT_SCHEMA, ZONE_SCHEMA
+from tripwright.sources.objects import numbered_lines
 
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,13 +37,10 @@ def read_csv_drop(spark: SparkSession, root: str, run_date: dt.date) -> DataFram
     A final newline ends the last line; a carriage return before it stays part
     of the line text, as in the drop table.
     """
-    files = _files(spark, _day_folder(root, run_date, "csv"))
-    body = F.regexp_replace("content", "\n\\z", "")
-    lines = files.select("file_name", F.posexplode(F.split(body, "\n")).alias("_pos", "line"))
+    lines = numbered_lines(spark, _day_folder(root, run_date, "csv"))
     day = F.lit(run_date.isoformat()).cast("date")
-    return lines.select(
-        F.xxhash64(day, "file_name", "_pos").alias("line_id"), day.alias("run_date"), "file_name",
-        (F.col("_pos") + 1).cast("int").alias("line_no"), "line")
+    return lines.select(F.xxhash64(day, "file_name", "line_no").alias("line_id"), day.alias("run_date"), "file_name",
+                        F.col("line_no").cast("int").alias("line_no"), "line")
 
 
 def read_json_drop(spark: SparkSession, root: str, run_date: dt.date) -> DataFrame:
@@ -66,3 +66,22 @@ def read_zone_master(spark: SparkSession, path: str) -> DataFrame:
 
 def read_payment_master(spark: SparkSession, path: str) -> DataFrame:
     return conform_payments(read_master_csv(spark, path))
+
+
+#: Stands for an empty field, which is NULL, so that quoted empty text stays text.
+_NO_VALUE = "\u0000"
+
+
+def read_landed_master(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A master list as it landed; quoted fields may hold line breaks."""
+    options = {"header": "true", "multiLine": "true", "escape": '"', "nullValue": _NO_VALUE, "emptyValue": "", "mode": "FAILFAST",
+               "lineSep": "\n", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "maxCharsPerColumn": "-1"}
+    return spark.read.schema(schema).options(**options).csv(path)
+
+
+def read_landed_zones(spark: SparkSession, path: str) -> DataFrame:
+    return read_landed_master(spark, path, ZONE_SCHEMA)
+
+
+def read_landed_payments(spark: SparkSession, path: str) -> DataFrame:
+    return read_landed_master(spark, path, PAYMENT_SCHEMA)
