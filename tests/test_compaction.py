@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tripwright.operators import compaction
+from tripwright.operators import changes, compaction
 from tripwright.plans.workspace import Workspace
 from tripwright.schema import PICKUP, STAGING_COLUMNS, STAGING_SCHEMA
 from tripwright.streaming.sinks import write_batch
@@ -77,7 +77,7 @@ def test_broken_runs_lose_and_repeat_nothing(spark, ws, monkeypatch, moved):
         files.mkdirs(path(target).getParent())
         assert files.rename(path(source), path(target))
     assert _bag(spark, ws) == rows
-    assert not compaction.unfinished(spark, ws.staging.root)
+    assert not changes.unfinished(spark, ws.staging.root)
 
 
 def test_run_that_never_committed_changes_nothing(spark, ws, monkeypatch):

@@ -7,7 +7,10 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from tripwright.operators.incremental import build_full, increment, mart_cutoff, read_mart, restate_days
+from tripwright.operators import changes
+from tripwright.operators.incremental import (
+    build_full, increment, mart_cutoff, publish_increment, read_mart, restate_days, write_increment,
+)
 from tripwright.operators.mart import build_mart
 from tripwright.operators.staging import StagingTable
 from tripwright.plans import reports
@@ -217,3 +220,37 @@ def test_files_of_a_large_day_cover_separate_ranges(spark):
     spans = sorted((r.lo, r.hi) for r in read_mart(spark, ws.mart).groupBy(F.input_file_name()).agg(
         F.min("vendor_id").alias("lo"), F.max("vendor_id").alias("hi")).collect())
     assert len(spans) > 1 and all(a[1] <= b[0] for a, b in zip(spans, spans[1:]))
+
+
+def test_added_columns_of_any_name_pass_through(spark, sf0001):
+    src = TripSources(spark, sf0001)
+    names = ["airport.fee", "_pu_id", "_pay_code", "_lookup_id", "_description", "a`b", "Zone", "LocationID", "description"]
+    staging = src.staging.select("*", *[F.lit(i).alias(name) for i, name in enumerate(names)])
+    mart = build_mart(staging, src.zones, src.payments)
+    assert [c for c in mart.columns if c not in MART_COLUMNS] == names
+    rows = mart.select(*[F.col("`" + n.replace("`", "``") + "`") for n in names]).distinct().collect()
+    assert [tuple(r) for r in rows] == [tuple(range(len(names)))]
+    known = build_mart(src.staging, src.zones, src.payments)
+    assert mart.select(*MART_COLUMNS).exceptAll(known).count() == 0 == known.exceptAll(mart.select(*MART_COLUMNS)).count()
+
+
+def test_increment_that_breaks_off_adds_all_or_nothing(spark, sf0001, monkeypatch):
+    src = TripSources(spark, sf0001)
+    ws = Workspace.fresh(spark, "broken_increment")
+    day = dt.datetime(2026, 3, 1, tzinfo=UTC)
+    first = spark.createDataFrame([_trip(day), _trip(day)], STAGING_SCHEMA)
+    grown = first.union(spark.createDataFrame([_trip(day + dt.timedelta(days=i), i) for i in (1, 1, 2, 3)], STAGING_SCHEMA))
+    increment(spark, first, src.zones, src.payments, ws.mart)
+    # Breaks off before the commit: readers see the first run's rows, and the cut-off stays.
+    run = write_increment(spark, grown, src.zones, src.payments, ws.mart)
+    assert read_mart(spark, ws.mart).count() == 2
+    # Breaks off between two moves: the next reader finds all rows.
+    monkeypatch.setattr(changes, "finish", lambda *_: None)
+    publish_increment(spark, ws.mart, run)
+    monkeypatch.undo()
+    source, target = spark.read.parquet(f"{run}/moves").first()
+    os.makedirs(os.path.dirname(_local(target)), exist_ok=True)
+    os.rename(_local(source), _local(target))
+    assert read_mart(spark, ws.mart).count() == 6
+    assert increment(spark, grown, src.zones, src.payments, ws.mart) == "incremental"
+    assert Counter(r.vendor_id for r in read_mart(spark, ws.mart).collect()) == {1: 4, 2: 1, 3: 1}

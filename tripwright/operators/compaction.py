@@ -1,53 +1,31 @@
 """Compaction of the staging table: many small files of a pickup day become few large ones.
 
-1. Small files are listed by origin and day; a day with several of them is rewritten into a
-   folder that readers don't see.
-2. The moves that swap the new files in and the old ones out are written down.  That record is
-   the commit: a run that breaks off before it has changed nothing.
-3. The moves are made.  Each can be repeated, so whoever uses the table next finishes what an
-   interrupted run left over; `StagingTable` does so before it reads.
+Small files are listed by origin and day; a day with several of them is rewritten, and the new
+files are swapped for the old ones as one change (`operators.changes`), which `StagingTable`
+finishes before it reads if a run broke off.
 
 Only listed files are touched, so loads and streams may append at any time.  The newest batch of
-each stream is left alone, since a restarted stream may write it again.  Replaced files are kept
-below the run's folder, for whoever runs the table to delete.
+each stream is left alone, since a restarted stream may write it again.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripwright.operators import changes
+from tripwright.operators.changes import data_files
 from tripwright.schema import PARTITION_COLUMN
-from tripwright.session import folders_matching, path_exists
+from tripwright.session import path_exists
 
 #: Files below this size count as small.
 SMALL_BYTES = 64 << 20
-RUNS = "_compactions"
-MOVES = "source string, target string"
 #: Partitions below the day in which a stream keeps its batches apart.
 STREAM_PARTITIONS = ("ingest_query", "ingest_batch")
 COMPACTED = "compacted"
 
 
-def _files(spark: SparkSession, path: str):
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def data_files(spark: SparkSession, folder: str) -> dict[str, int]:
-    """The size of every data file below a folder, by its path relative to the folder."""
-    files, path = _files(spark, folder), spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    start, found, sizes = len(files.makeQualified(path).toUri().getPath()) + 1, files.listFiles(path, True), {}
-    while found.hasNext():
-        status = found.next()
-        name = status.getPath().toUri().getPath()[start:]
-        if not any(part.startswith(("_", ".")) for part in name.split("/")):
-            sizes[name] = status.getLen()
-    return sizes
-
-
 def _partitions(name: str) -> dict[str, str]:
     return dict(part.split("=", 1) for part in name.split("/")[:-1])
 
@@ -75,7 +53,7 @@ def _rewritten(spark: SparkSession, origin: str, names: list[str]) -> DataFrame:
 
 def prepare(spark: SparkSession, root: str, origins: list[str], small_bytes: int = SMALL_BYTES) -> str | None:
     """Write the new files of a compaction and record its moves; returns its folder, or None if no day needs one."""
-    run, moves = f"{root}/{RUNS}/{uuid.uuid4().hex}", []
+    run, moves = changes.new_change(root), []
     for origin in origins:
         sizes = data_files(spark, f"{root}/{origin}") if path_exists(spark, f"{root}/{origin}") else {}
         old = replaceable(sizes, small_bytes)
@@ -92,25 +70,5 @@ def prepare(spark: SparkSession, root: str, origins: list[str], small_bytes: int
         moves += [(f"{root}/{origin}/{name}", f"{run}/replaced/{origin}/{name}") for name in old]
     if not moves:
         return None
-    spark.createDataFrame(moves, MOVES).coalesce(1).write.parquet(f"{run}/draft")
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    _files(spark, run).rename(path(f"{run}/draft"), path(f"{run}/moves"))
+    changes.commit(spark, run, moves)
     return run
-
-
-def finish(spark: SparkSession, root: str) -> None:
-    """Make the recorded moves that are still to be made."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    for status in _files(spark, root).globStatus(path(f"{root}/{RUNS}/*/moves")) or []:
-        moves = status.getPath()
-        files = _files(spark, root)
-        for source, target in spark.read.schema(MOVES).parquet(moves.toString()).collect():
-            if files.exists(path(source)) and not files.exists(path(target)):
-                files.mkdirs(path(target).getParent())
-                if not files.rename(path(source), path(target)):
-                    raise OSError(f"could not move {source}")
-        files.rename(moves, path(f"{moves.getParent().toString()}/moved"))
-
-
-def unfinished(spark: SparkSession, root: str) -> bool:
-    return bool(folders_matching(spark, f"{root}/{RUNS}/*/moves"))

@@ -5,7 +5,9 @@ rows whose pickup is strictly later than the mart's latest pickup (the
 cut-off, read from the mart itself); rows at or below it and NULL pickups
 never enter.  The cut-off is found from the newest day partition only, and
 staging is read with a partition filter from the cut-off's day on, so an
-increment touches only recent partitions.  An existing but empty mart admits
+increment touches only recent partitions.  An increment enters the mart as one
+change: a run that breaks off while it writes adds nothing and leaves the cut-off
+as it was, and one that breaks off later is finished by the next reader or run.  An existing but empty mart admits
 every non-NULL pickup.  A restatement rebuilds chosen day partitions from
 staging and leaves every other partition as it is.
 """
@@ -17,6 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripwright.operators import changes
 from tripwright.operators.mart import build_mart
 from tripwright.schema import MART_CLUSTER_KEYS, MART_SCHEMA, PARTITION_COLUMN, PICKUP
 from tripwright.session import folders_matching, path_exists
@@ -26,6 +29,8 @@ from tripwright.sources.partitioned import (
 
 
 def read_mart(spark: SparkSession, path: str, keep_partition: bool = False) -> DataFrame:
+    if changes.unfinished(spark, path):
+        changes.finish(spark, path)
     return read_day_partitioned(spark, path, MART_SCHEMA, keep_partition)
 
 
@@ -77,11 +82,25 @@ def increment(spark: SparkSession, staging: DataFrame, zones: DataFrame, payment
     if not mart_exists(spark, path):
         build_full(staging, zones, payments, path)
         return "full"
-    rows = newer_than(staging, mart_cutoff(spark, path))
-    write_mart(build_mart(rows, zones, payments), path, "append")
+    publish_increment(spark, path, write_increment(spark, staging, zones, payments, path))
     return "incremental"
 
 
+def write_increment(spark: SparkSession, staging: DataFrame, zones: DataFrame, payments: DataFrame, path: str) -> str:
+    """Write the mart rows newer than the cut-off where no reader sees them; returns their run's folder."""
+    run = changes.new_change(path.rstrip("/"))
+    rows = newer_than(staging, mart_cutoff(spark, path))
+    write_mart(build_mart(rows, zones, payments), f"{run}/new", "append")
+    return run
+
+
+def publish_increment(spark: SparkSession, path: str, run: str) -> None:
+    """Add a written increment to the mart, all of it or nothing."""
+    names = changes.data_files(spark, f"{run}/new")
+    changes.commit(spark, run, [(f"{run}/new/{name}", f"{path.rstrip('/')}/{name}") for name in names])
+    changes.finish(spark, path)
+
+
 def restate_days(staging: DataFrame, zones: DataFrame, payments: DataFrame, path: str,
                  first_day: str, last_day: str) -> None:
     """Rebuild the mart's day partitions first_day..last_day from staging; others stay untouched.

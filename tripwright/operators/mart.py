@@ -17,12 +17,25 @@ from tripwright.operators.lookups import join_side
 from tripwright.schema import DROPOFF, MART_RENAMES, PARTITION_COLUMN, PICKUP, STAGING_COLUMNS
 
 
+def quoted(name: str) -> str:
+    """A column's name as Spark reads it, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def unused(name: str, columns: list[str]) -> str:
+    """A column name that none of `columns` has."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def transform(staging: DataFrame) -> DataFrame:
     """Renames, duration and kilometres; columns beyond the staging schema follow the known ones."""
     renamed = [F.col(old).alias(new) for old, new in MART_RENAMES]
     dropped = {old for old, _ in MART_RENAMES} | {"trip_distance"}
     added = [c for c in staging.columns if c not in STAGING_COLUMNS and c != PARTITION_COLUMN]
-    kept = [F.col(f"`{c}`") for c in [*STAGING_COLUMNS, *added] if c not in dropped]
+    kept = [F.col(quoted(c)) for c in [*STAGING_COLUMNS, *added] if c not in dropped]
     return staging.select(
         *renamed, *kept,
         trip_duration_time(PICKUP, DROPOFF).alias("trip_duration_time"),
@@ -41,20 +54,18 @@ def add_names(trips: DataFrame, zones: DataFrame, payments: DataFrame, names=NAM
     a trip, and leaving one out changes no other column.
     """
     zone_names = join_side(zones.select("LocationID", "Zone")) if {"pu_zone", "do_zone"} & set(names) else None
-    out = trips
-    if "pu_zone" in names:
-        pz = zone_names.select(F.col("LocationID").alias("_pu_id"), F.col("Zone").alias("pu_zone"))
-        out = out.join(pz, out["pu_location_id"] == pz["_pu_id"], "left").drop("_pu_id")
-    if "do_zone" in names:
-        dz = zone_names.select(F.col("LocationID").alias("_do_id"), F.col("Zone").alias("do_zone"))
-        out = out.join(dz, out["do_location_id"] == dz["_do_id"], "left").drop("_do_id")
-    rest = [c for c in trips.columns if c != "payment_type"]
+    key = unused("_lookup_id", trips.columns)
+    out, rest = trips, [F.col(quoted(c)) for c in trips.columns if c != "payment_type"]
+    # Trips may hold columns of any name, so each lookup's columns are named before its join.
+    for name, own in (("pu_zone", "pu_location_id"), ("do_zone", "do_location_id")):
+        if name in names:
+            lookup = zone_names.select(F.col("LocationID").alias(key), F.col("Zone").alias(name))
+            out = out.join(lookup, F.col(own) == F.col(key), "left").drop(key)
     if "payment_type" in names:
-        pay = join_side(payments.select(F.col("payment_type").alias("_pay_code"),
-                                        F.col("description").alias("_pay_desc")))
-        out = out.join(pay, out["payment_type"] == pay["_pay_code"], "left")
-        return out.select(*rest, F.col("_pay_desc").alias("payment_type"),
-                          *[c for c in ("pu_zone", "do_zone") if c in names])
+        description = unused("_description", trips.columns)
+        lookup = join_side(payments.select(F.col("payment_type").alias(key), F.col("description").alias(description)))
+        out = out.join(lookup, F.col("payment_type") == F.col(key), "left")
+        rest.append(F.col(description).alias("payment_type"))
     return out.select(*rest, *[c for c in ("pu_zone", "do_zone") if c in names])
 
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwright.operators import compaction
+from tripwright.operators import changes, compaction
 from tripwright.schema import PARTITION_COLUMN, STAGING_COLUMNS, STAGING_SCHEMA
 from tripwright.session import path_exists
 from tripwright.sources.partitioned import read_day_partitioned, with_pickup_date, write_day_partitioned
@@ -42,9 +42,9 @@ class StagingTable:
 
     def compact(self, spark: SparkSession, small_bytes: int = compaction.SMALL_BYTES) -> None:
         """Pack the small files of each day and origin into few, without changing a row."""
-        compaction.finish(spark, self.root)
+        changes.finish(spark, self.root)
         if compaction.prepare(spark, self.root, self.origins, small_bytes):
-            compaction.finish(spark, self.root)
+            changes.finish(spark, self.root)
 
     def _present(self, spark: SparkSession) -> list[str]:
         return [o for o in self.origins if path_exists(spark, self.path(o))]
@@ -54,8 +54,8 @@ class StagingTable:
         return self.read_tagged(spark, keep_partition).drop("origin")
 
     def read_tagged(self, spark: SparkSession, keep_partition: bool = False) -> DataFrame:
-        if compaction.unfinished(spark, self.root):
-            compaction.finish(spark, self.root)
+        if changes.unfinished(spark, self.root):
+            changes.finish(spark, self.root)
         frames = [read_day_partitioned(spark, self.path(o), STAGING_SCHEMA, keep_partition=True)
                   .withColumn("origin", F.lit(o)) for o in self._present(spark)]
         if not frames:
