@@ -10,9 +10,11 @@ what thousands of near copies share.
 2. Equal texts become one.  Improved consistent weighted sampling gives the others
    `BANDS` * `ROWS` samples, and texts that agree on a whole band are candidates.
 3. In each band's bucket every text is compared with the one of the smallest id, by exact
-   weighted Jaccard similarity; links make groups.  Where a bucket then still holds
-   several groups, the texts of different groups are compared too.  So no link between
-   candidates is lost, and a bucket of thousands of copies needs no pair of each two.
+   weighted Jaccard similarity; links make groups.
+4. Texts whose buckets then still hold several groups are compared in tiles.  Texts that such
+   buckets connect form a cluster, which is dealt into shares, and a tile holds two shares with
+   the shingles of each text once.  It emits only links that join groups.  So no link between
+   candidates is lost, and neither copies nor loosely similar texts make a row for each pair.
 
 Texts of fewer than five words count as one shingle, and those without words are equal
 only to themselves.  Null texts count as empty, and documents of equal texts, empty ones
@@ -40,6 +42,8 @@ BANDS, ROWS = 16, 5
 #: four standard errors of BANDS * ROWS samples.
 SLACK = 0.18
 GRAM_BYTES = 4
+#: Texts of a share; a tile holds two shares.
+TILE_TEXTS = 256
 SKETCH = "doc_id long, text_key binary, samples array<long>, bands array<long>, shingles binary"
 
 
@@ -171,6 +175,49 @@ def verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     return pairs.join(of_a, "a").join(of_b, "b").select("a", "b", "of_a", "of_b").mapInArrow(check, "a long, b long")
 
 
+def different(samples: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """In how many samples a text differs from each of some others."""
+    return (samples != others).sum(axis=1)
+
+
+def joining_links(table: pa.Table, threshold: float) -> list[tuple[int, int]]:
+    """Pairs of similar texts that join two groups of a tile, whose rows have a share, one of two."""
+    table = table.sort_by([("share", "ascending"), ("doc_id", "ascending")])
+    ids, shares, groups = (table[c].to_numpy() for c in ("doc_id", "share", "group"))
+    samples = np.array(table["samples"].to_pylist(), np.int64).view(np.uint8).reshape(len(table), -1)
+    sets, most, links = [unpacked_set(s) for s in table["shingles"].to_pylist()], int(BANDS * ROWS * (1 - threshold + SLACK)), []
+    groups = groups.copy()
+    # A tile of one share compares all its texts, one of two shares those of one with the other's.
+    within = shares[0] == shares[-1]
+    second = np.searchsorted(shares, shares[-1])
+    for i in range(len(table) if within else second):
+        start = i + 1 if within else second
+        near = start + np.flatnonzero((groups[start:] != groups[i]) & (different(samples[i], samples[start:]) <= most))
+        for j in near:
+            if groups[i] != groups[j] and similarity(sets[i], sets[j]) >= threshold:
+                links.append((int(ids[i]), int(ids[j])))
+                groups[groups == groups[j]] = groups[i]
+    return links
+
+
+def links_between_groups(left: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Links between texts of different groups that share a band; `left` has all such bands whole."""
+    firsts = left.groupBy("band").agg(F.min("doc_id").alias("a"))
+    clusters = connected(left.join(firsts, "band").select("a", F.col("doc_id").alias("b")).distinct())
+    clusters = stored(clusters.select(F.col("id").alias("doc_id"), F.col("group").alias("cluster")), "clusters")
+    sizes = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / TILE_TEXTS).cast("int").alias("shares"))
+    members = left.select("doc_id", "group", "samples").dropDuplicates(["doc_id"]).join(clusters, "doc_id").join(sizes, "cluster")
+    members = members.withColumn("share", F.pmod(F.xxhash64("doc_id"), F.col("shares")).cast("int")).join(texts.select("doc_id", "shingles"), "doc_id")
+    dealt = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+    dealt = dealt.select("cluster", F.least("share", "other").alias("low"), F.greatest("share", "other").alias("high"), "share", "doc_id", "group", "samples", "shingles")
+
+    def compare(table: pa.Table) -> pa.Table:
+        links = joining_links(table, threshold)
+        return pa.table({x: pa.array([link[n] for link in links], pa.int64()) for n, x in enumerate("ab")})
+
+    return dealt.groupBy("cluster", "low", "high").applyInArrow(compare, "a long, b long")
+
+
 def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """doc_id and group_id (the group's smallest doc_id) of every document."""
     found = stored(sketches(docs, threshold), "sketches")
@@ -187,9 +234,7 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     placed = stored(placed.join(leaders.select("band"), "band", "left_semi"), "placed")
     mixed_bands = placed.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high").select("band")
     left = placed.join(mixed_bands, "band", "left_semi")
-    one, other = (left.select("band", F.col("doc_id").alias(x), F.col("samples").alias(f"of_{x}"), F.col("group").alias(f"group_{x}")) for x in "ab")
-    across = one.join(other, "band").filter("a < b and group_a != group_b")
-    more = verified(promising(across, threshold), texts, threshold)
+    more = links_between_groups(left, texts, threshold)
     groups = connected(links.union(more))
 
     copies = found.join(firsts, "text_key").select("doc_id", "first")
