@@ -219,3 +219,15 @@ def test_lag_alerts_are_exact_about_their_hours(spark, sf001):
         assert r.late_messages == late[r.publish_hour] and r.late_messages * 20 > r.messages and r.p95_lag_seconds > 3600
     counts = {r.publish_hour: r.messages for r in streams.stream_lag_quantiles(spark, sf001).collect()}
     assert {r.publish_hour for r in alerts} == {h for h, n in late.items() if n * 20 > counts[h]}
+
+
+def test_a_replay_adds_only_what_is_missing(spark):
+    ws = Workspace.fresh(spark, "replay")
+    ws.staging.create(spark)
+    # Made-up messages of three days, one of them invalid.
+    rows = [(str(i), dt.datetime(2026, 3, 1 + i % 3, tzinfo=dt.timezone.utc), b'{"VendorID": 1}' if i else b"no JSON") for i in range(9)]
+    for topic, part in (("first", [r for r in rows if r[1].day != 2]), ("replay", rows), ("replay_again", rows[::-1])):
+        spark.createDataFrame(part, MESSAGES_SCHEMA).write.parquet(ws.at(topic))
+        ingest_available(spark, table_stream(spark, ws.at(topic)), IngestTargets(ws.staging, ws.dead_letters, ws.checkpoint(topic)))
+    assert ws.staging.read(spark).count() == 8
+    assert spark.read.parquet(ws.dead_letters).count() == 1

@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-from tripwright.session import folders_matching
+from tripwright.session import folders_matching, path_exists
 
 RUNS = "_changes"
 MOVES = "source string, target string"
@@ -52,6 +52,17 @@ def commit(spark: SparkSession, run: str, moves: list[tuple[str, str]]) -> None:
         raise OSError(f"could not commit {run}")
 
 
+def swap(spark: SparkSession, root: str, run: str, old: list[str], also: list[tuple[str, str]] | None = None) -> None:
+    """Put a run's new files in place and take the files `old` out, all of it or nothing.
+
+    Names are relative to the table; `also` holds further moves of the same change."""
+    new = data_files(spark, f"{run}/new") if path_exists(spark, f"{run}/new") else {}
+    moves = [(f"{run}/new/{name}", f"{root}/{name}") for name in new]
+    moves += [(f"{root}/{name}", f"{run}/replaced/{name}") for name in old]
+    commit(spark, run, moves + (also or []))
+    finish(spark, root)
+
+
 def unfinished(spark: SparkSession, root: str) -> bool:
     return bool(folders_matching(spark, f"{root}/{RUNS}/*/moves"))
 

@@ -96,9 +96,7 @@ def write_increment(spark: SparkSession, staging: DataFrame, zones: DataFrame, p
 
 def publish_increment(spark: SparkSession, path: str, run: str) -> None:
     """Add a written increment to the mart, all of it or nothing."""
-    names = changes.data_files(spark, f"{run}/new")
-    changes.commit(spark, run, [(f"{run}/new/{name}", f"{path.rstrip('/')}/{name}") for name in names])
-    changes.finish(spark, path)
+    changes.swap(spark, path.rstrip("/"), run, [])
 
 
 def restate_days(staging: DataFrame, zones: DataFrame, payments: DataFrame, path: str,

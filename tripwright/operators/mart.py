@@ -46,6 +46,18 @@ def transform(staging: DataFrame) -> DataFrame:
 NAME_COLUMNS = ("payment_type", "pu_zone", "do_zone")
 
 
+def name_zones(trips: DataFrame, zones: DataFrame, names=NAME_COLUMNS) -> DataFrame:
+    """Trips with the names, by id, of those of their pickup and drop-off zones that `names` asks for."""
+    asked = [(name, own) for name, own in (("pu_zone", "pu_location_id"), ("do_zone", "do_location_id")) if name in names]
+    zone_names = join_side(zones.select("LocationID", "Zone")) if asked else None
+    # Trips may hold columns of any name, so each lookup's columns are named before its join.
+    key = unused("_lookup_id", trips.columns)
+    for name, own in asked:
+        lookup = zone_names.select(F.col("LocationID").alias(key), F.col("Zone").alias(name))
+        trips = trips.join(lookup, F.col(own) == F.col(key), "left").drop(key)
+    return trips
+
+
 def add_names(trips: DataFrame, zones: DataFrame, payments: DataFrame, names=NAME_COLUMNS) -> DataFrame:
     """Left-join payment description and pickup and drop-off zone names.
 
@@ -53,14 +65,8 @@ def add_names(trips: DataFrame, zones: DataFrame, payments: DataFrame, names=NAM
     their columns.  Lookup ids are unique, so a left join neither adds nor drops
     a trip, and leaving one out changes no other column.
     """
-    zone_names = join_side(zones.select("LocationID", "Zone")) if {"pu_zone", "do_zone"} & set(names) else None
     key = unused("_lookup_id", trips.columns)
-    out, rest = trips, [F.col(quoted(c)) for c in trips.columns if c != "payment_type"]
-    # Trips may hold columns of any name, so each lookup's columns are named before its join.
-    for name, own in (("pu_zone", "pu_location_id"), ("do_zone", "do_location_id")):
-        if name in names:
-            lookup = zone_names.select(F.col("LocationID").alias(key), F.col("Zone").alias(name))
-            out = out.join(lookup, F.col(own) == F.col(key), "left").drop(key)
+    out, rest = name_zones(trips, zones, names), [F.col(quoted(c)) for c in trips.columns if c != "payment_type"]
     if "payment_type" in names:
         description = unused("_description", trips.columns)
         lookup = join_side(payments.select(F.col("payment_type").alias(key), F.col("description").alias(description)))

@@ -18,11 +18,15 @@ from tripwright.operators import drops
 from tripwright.operators.incremental import build_full, increment, read_mart
 from tripwright.operators.landing import land
 from tripwright.operators.loads import load_records
-from tripwright.plans.sql import STAGING_COLUMN_LIST, loaded_rows_sql, mart_cte
+from tripwright.operators.rollback import undo_load
+from tripwright.operators.upkeep import add_missing
+from tripwright.plans.sql import STAGING_COLUMN_LIST, checked_messages_sql, loaded_rows_sql, mart_cte
+from tripwright.plans.streams import ingest_targets, messages_of
 from tripwright.plans.workspace import Workspace
 from tripwright.schema import PARTITION_COLUMN, TABLE_SCHEMAS
 from tripwright.sources.drops import read_csv_drop, read_json_drop, read_payment_master, read_zone_master
 from tripwright.sources.tables import TripSources
+from tripwright.streaming.ingest import ingest_available
 
 
 def run_dates(src: TripSources) -> list[dt.date]:
@@ -73,7 +77,7 @@ def run_drop(spark: SparkSession, ws: Workspace, run_date: dt.date, csv_lines: D
            "json_load": statuses.get("json", "loaded"), "mart_step": mart_step}
     spark.createDataFrame([run], "run_date date, csv_load string, json_load string, mart_step string") \
         .write.mode("append").parquet(ws.at("elt_runs"))
-    return run
+    return run | {"load": label}
 
 
 @dataclass
@@ -121,6 +125,23 @@ def daily_elt_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     return ws.staging.read(spark)
 
 
+def mart_late_row_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart after the daily runs, with every staging row that their cut-off shut out added,
+    those included that the stream brought."""
+    _, ws = run_all(spark, data_dir, "late_rows")
+    ingest_available(spark, messages_of(spark, data_dir), ingest_targets(ws))
+    add_missing(spark, ws.staging.read(spark, keep_partition=True), ws.read_zones(spark), ws.read_payments(spark), ws.mart)
+    return read_mart(spark, ws.mart)
+
+
+def staging_load_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging after the last run date was loaded twice and the second load was taken out again."""
+    src, ws = run_all(spark, data_dir, "load_rollback")
+    retried = run_day(spark, src, ws, run_dates(src)[-1])
+    undo_load(spark, ws.staging, ws.load_paths(retried["load"]))
+    return ws.staging.read(spark)
+
+
 def watermark_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per pickup day that reached staging in the daily runs but never the mart.
 
@@ -172,3 +193,13 @@ UNION ALL SELECT {{cols}} FROM loaded WHERE run_date = (SELECT max(run_date) FRO
     "{cols}", "VendorID, lpep_pickup_datetime, lpep_dropoff_datetime, store_and_fwd_flag, RatecodeID, "
     "PULocationID, DOLocationID, passenger_count, trip_distance, fare_amount, extra, mta_tax, tip_amount, "
     "tolls_amount, ehail_fee, improvement_surcharge, total_amount, payment_type, trip_type, congestion_surcharge")
+# The mart of all staging rows, streamed ones included.
+MART_LATE_ROW_BACKFILL_SQL = f"""WITH {loaded_rows_sql()},
+{checked_messages_sql()},
+whole AS (SELECT {STAGING_COLUMN_LIST} FROM trip_staging UNION ALL SELECT {STAGING_COLUMN_LIST} FROM loaded
+  UNION ALL SELECT {STAGING_COLUMN_LIST} FROM checked WHERE reason IS NULL),
+{mart_cte("whole", "mart")}
+SELECT * FROM mart"""
+# Staging with every run date loaded once.
+STAGING_LOAD_ROLLBACK_SQL = f"""WITH {loaded_rows_sql()}
+SELECT {STAGING_COLUMN_LIST} FROM trip_staging UNION ALL SELECT {STAGING_COLUMN_LIST} FROM loaded"""

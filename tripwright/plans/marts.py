@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tripwright.operators import drops
 from tripwright.operators.incremental import build_full, read_mart, restate_days, zone_day_trips
 from tripwright.operators.loads import load_records
+from tripwright.operators.lookups import conform_zones, reload_lookup
+from tripwright.operators.upkeep import rename_zones
 from tripwright.plans.sql import MART_CTE, MART_SELECT, PICKUP_DATE
 from tripwright.plans.workspace import Workspace
 from tripwright.schema import PARTITION_COLUMN
@@ -44,6 +46,15 @@ def mart_rebuild(spark: SparkSession, staging_path: str, zones: DataFrame, payme
     return spark.read.parquet(mart_path).drop(PARTITION_COLUMN)
 
 
+def roll_out_zones(spark: SparkSession, ws: Workspace, zones: DataFrame) -> DataFrame:
+    """Replace the zone lookup by a corrected list and rename the stored mart's trips; returns the mart.
+
+    The mart is renamed last, from the stored lookup, so a run that breaks off can be repeated."""
+    reload_lookup(conform_zones(zones), ws.zones)
+    rename_zones(spark, ws.read_zones(spark), ws.mart)
+    return read_mart(spark, ws.mart)
+
+
 def mart_zone_day_lookup(spark: SparkSession, data_dir: str, vendor_id: int = 2, pu_location_id: int = 132,
                          first_day: str = "2026-03-10", last_day: str = "2026-03-16") -> DataFrame:
     """Trips of one vendor and pickup zone over a range of UTC pickup days, read from the stored mart."""
