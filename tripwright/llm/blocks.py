@@ -21,20 +21,30 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 QUESTION = "block long, bucket int, keys binary, amounts binary"
 ANSWER = "block long, bucket int, reply binary"
-#: Ranges of ids whose bounds are measured; blocks divide each range evenly.
-MEASURED_RANGES = 256
+#: Ranges of ids whose bounds are measured.  Up to as many blocks get a range of their own;
+#: more blocks divide each range evenly.
+MEASURED_RANGES = 1 << 14
+STEP = 128
+
+
+def edges_up_to(value: Column, edges: list[float]) -> Column:
+    """How many of the rising `edges` a value reaches, found in two steps."""
+    coarse = F.size(F.filter(F.lit(np.array(edges[::STEP])), lambda edge: edge <= value))
+    before = F.greatest(coarse - 1, F.lit(0)) * STEP
+    return before + F.size(F.filter(F.slice(F.lit(np.array(edges)), before + 1, F.lit(STEP)), lambda edge: edge <= value))
 
 
 def document_blocks(docs: DataFrame, docs_per_block: int = 256, carry: list[str] | None = None) -> DataFrame:
     """Columns block, doc_id, text and rest (a struct of the columns in `carry`).
 
     Block numbers rise with doc_id; rows of equal doc_id share a block, and null
-    ids count as the smallest.
+    ids count as the smallest.  The bounds follow the number of documents, not the
+    values of their ids, so gaps and outlying ids leave the blocks even.
     """
     per_range, ranges, bounds = 1, 1, []
     blocks = max(1, -(-docs.count() // docs_per_block))
@@ -45,12 +55,15 @@ def document_blocks(docs: DataFrame, docs_per_block: int = 256, carry: list[str]
         bounds = ids.approxQuantile("id", [i / ranges for i in range(ranges + 1)], 0.25 / ranges)
     number = F.lit(0).cast("long")
     if bounds:
-        edges = F.array(*[F.lit(int(b)).cast("long") for b in bounds[:-1]], F.lit(int(bounds[-1]) + 1).cast("long"))
-        at = F.least(F.greatest(F.size(F.filter(edges, lambda b: b <= F.col("doc_id"))), F.lit(1)), F.lit(ranges))
-        low, high = F.element_at(edges, at), F.element_at(edges, at + 1)
-        within = F.floor((F.col("doc_id") - low) * per_range / F.greatest(high - low, F.lit(1)))
+        # Doubles keep the order of ids and don't overflow.
+        doc_id = F.col("doc_id").cast("double")
+        at = F.least(F.greatest(edges_up_to(doc_id, bounds), F.lit(1)), F.lit(ranges))
+        within = F.lit(0)
+        if per_range > 1:
+            low, high = F.element_at(F.lit(np.array(bounds)), at), F.element_at(F.lit(np.array(bounds)), at + 1)
+            within = F.floor((doc_id - low) / F.greatest(high - low, F.lit(1.0)) * per_range)
         number = (at - 1) * per_range + F.least(F.greatest(within, F.lit(0)), F.lit(per_range - 1))
-        number = F.coalesce(number.cast("long"), F.lit(0).cast("long"))
+        number = F.when(doc_id.isNull(), 0).otherwise(number).cast("long")
     rest = F.struct(*[F.col(f"`{c}`") for c in carry]) if carry else F.struct(F.lit(0).cast("byte").alias("none"))
     return docs.select(number.alias("block"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), rest.alias("rest"))
 
