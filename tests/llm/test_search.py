@@ -50,3 +50,14 @@ def test_scan_abandons_most_of_a_long_list_and_keeps_the_nearest():
     kept = scan(points, query, 21)
     assert len(kept) < 400
     assert len(np.intersect1d(kept, ((points - query) ** 2).sum(axis=1).argsort()[:21])) >= 19
+
+
+def test_large_components_keep_exact_scores(spark):
+    rows = [[1.5, -2.0], [4_000_000.0, 1.0], [3.0, 4_000_000.0], [0.25, 0.5], [2.0**50, -2.0**50], [-2.0**50, 0.0]]
+    table = spark.createDataFrame([(i, r) for i, r in enumerate(rows)], "vec_id long, embedding array<double>")
+    whole = [[int(np.floor(1024 * x)) for x in r] for r in rows]
+    most = 2**62 - 1
+    scores = {(q, v): max(-most, min(most, sum(a * b for a, b in zip(whole[q], whole[v])))) for q in range(6) for v in range(6) if q != v}
+    found = exact_top_k(table, every=1, k=3).collect()
+    expected = {(q, n, v, scores[q, v]) for q in range(6) for n, v in enumerate(sorted((v for v in range(6) if v != q), key=lambda v: (-scores[q, v], v))[:3], 1)}
+    assert {(r.query_id, r["rank"], r.vec_id, r.score) for r in found} == expected

@@ -7,7 +7,8 @@ scores from a bar upwards are just k, or a bar is a single value, the threshold
 last round returns what reaches it, and ties at the threshold go to the smaller vec_id.
 
 Components become floor(1024 * x).  Vectors that are null, empty or hold a null or non-finite
-component take no part; a query without other candidates has no rows.
+component take no part; a query without other candidates has no rows.  Scores beyond
+2^62 on either side count as 2^62 - 1 or its negative.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from tripwright.llm.vectors import TILE_QUERIES, TILE_VECTORS, every_share, fini
 
 SCALE = 1024
 BARS = 256
+LARGEST = 2**62 - 1
 
 
 def scores(vectors: np.ndarray, queries: np.ndarray) -> np.ndarray:
@@ -29,7 +31,13 @@ def scores(vectors: np.ndarray, queries: np.ndarray) -> np.ndarray:
     largest = float(np.abs(vectors).max(initial=0)) * float(np.abs(queries).max(initial=0)) * vectors.shape[1]
     if largest < 2**53:
         return (queries.astype(np.float64) @ vectors.astype(np.float64).T).astype(np.int64)
-    return queries @ vectors.T
+    # Whole numbers that wrap around on the way are right in the end, unless the score itself is too large.
+    found = queries @ vectors.T
+    longest = [np.abs(side.astype(np.float64)).max(axis=1) for side in (queries, vectors)]
+    for q, v in np.argwhere(np.outer(*longest) * vectors.shape[1] >= LARGEST):
+        exact = sum(a * b for a, b in zip(queries[q].tolist(), vectors[v].tolist(), strict=True))
+        found[q, v] = max(-LARGEST, min(LARGEST, exact))
+    return found
 
 
 def exact_top_k(table: DataFrame, every: int = 100, k: int = 10) -> DataFrame:
@@ -40,7 +48,7 @@ def exact_top_k(table: DataFrame, every: int = 100, k: int = 10) -> DataFrame:
     v_shares, q_shares = F.lit(shares(vectors.count(), TILE_VECTORS)), F.lit(shares(queries.count(), TILE_QUERIES))
     # No inner product exceeds the largest squared length.
     squares = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double"))
-    bound = int(vectors.agg(F.max(squares)).first()[0] or 0) + 1
+    bound = int(min(vectors.agg(F.max(squares)).first()[0] or 0, LARGEST)) + 1
     dealt = vectors.withColumn("v", share_of("vec_id", v_shares)).withColumn("q", every_share(q_shares))
 
     def tiles(state: DataFrame, work, schema: str) -> DataFrame:
