@@ -67,3 +67,9 @@ def test_a_single_letter_has_a_score(spark):
     found = {r.doc_id: (r.lang_pred, r.score) for r in predicted(docs, *learn(docs)).collect()}
     assert {i: lang for i, (lang, _) in found.items()} == {1: "en", 2: "it"}
     assert all(0 < score <= 1 for _, score in found.values())
+
+
+def test_number_signs_are_no_letters():
+    from tripwright.llm.language import LETTER
+    assert not any(LETTER.search(text) for text in ("½", "²", "Ⅷ", "①", "12_"))
+    assert all(LETTER.search(text) for text in ("a", "日", "1é"))

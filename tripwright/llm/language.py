@@ -15,10 +15,9 @@ nothing can be learned.  Ties go to the language that sorts first.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,7 +30,7 @@ COMMON = 0.01
 SLOTS, HASHES = 1 << 20, 2
 GRAM = 4
 PIECE = 1 << 20
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 
 
 def folded(text: str) -> bytes:
