@@ -39,6 +39,18 @@ def test_exploded_elements_stay_json(spark):
     assert got == ['"a"', "null", "1.0", '"x\\"y"', '{"k":null}']
 
 
+def test_numbers_keep_their_spelling(spark):
+    record = '{"a":2.50,"b":1e400,"c":"say \\"1.50\\", 2.0","d":[1.0,{"e":-0.0}],"f":100000000.0,"g":12345678901234567890.10,"h":null}'
+    got = [r.record for r in drops.ndjson_records(_files(spark, f"[{record}, 1.50, -0]")).orderBy("ordinal").collect()]
+    assert got == [record, "1.50", "-0"]
+    texts = [f'{{"ehail_fee": {x}}}' for x in ("2.50", "100000000.0", '"1.0"', "[0.10]", '"\\u00011.0"')]
+    loaded = drops.json_records(_files(spark, f"[{','.join(texts)}]", *[f"[{t}]" for t in texts])).orderBy("file_name", "position").collect()
+    expected = ["2.50", "100000000.0", "1.0", "[0.10]", "\u00011.0"]
+    assert [r.ehail_fee for r in loaded[5:]] == expected
+    # A file that holds the escaped mark itself is read with its numbers respelled.
+    assert [float(r.ehail_fee) for r in loaded[:2]] == [2.5, 1e8] and loaded[4].ehail_fee == expected[4]
+
+
 def test_very_long_csv_fields_and_lines_split(spark):
     lines = spark.createDataFrame([('"' + 'x""' * 100_000 + '",b',), ("," * 100_000,)], "line string")
     quoted, commas = [r[0] for r in lines.select(split_fields(F.col("line"))).collect()]

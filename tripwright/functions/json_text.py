@@ -4,10 +4,15 @@
 JSON value" apart, the text is wrapped as ``[text,"<end>"]`` and parsed as an
 array of strings: any trailing text, a second value or broken syntax makes the
 parse fail or the end marker move.  Single quotes and NaN are refused.
+
+Where a number becomes text, Spark's reader spells it anew (`2.50` as `2.5`, `1e400` as
+`Infinity`).  So numbers are parsed as marked strings here, and lose their mark afterwards.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +23,10 @@ _TEXTS = T.ArrayType(T.StringType())
 _OBJECT = T.MapType(T.StringType(), T.StringType())
 _OBJECTS = T.ArrayType(_OBJECT)
 _VARIANTS = T.ArrayType(T.VariantType())
+#: Marks a number among strings.  JSON text can hold this character only by its escape.
+_MARK, _MARK_ESCAPE = "\u0001", r"\u0001"
+#: What stands before the next number, whole strings included, and the number.
+_NEXT_NUMBER = r'\G([^"\-0-9]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"\-0-9]*+)*+)(-?[0-9][0-9.eE+-]*+)'
 
 
 def first_char(text: Column) -> Column:
@@ -39,9 +48,22 @@ def is_single_array(text: Column) -> Column:
     return is_single_value(text) & (first_char(text) == "[")
 
 
+def _unmarked(value: Column) -> Column:
+    """A parsed value whose numbers are spelled as they were written."""
+    inner = F.regexp_replace(value, r'"\\u0001([^"]*+)"', "$1")
+    return F.when(value.startswith(_MARK), value.substr(F.lit(2), F.length(value))).otherwise(inner)
+
+
+def _parsed(text: Column, schema: T.DataType, unmark: Callable[[Column], Column]) -> Column:
+    """Valid JSON text parsed into texts; a text that holds the mark itself has its numbers respelled."""
+    marked = F.regexp_replace(text, _NEXT_NUMBER, r'$1"\\u0001$2"')
+    return (F.when(text.contains(_MARK_ESCAPE), F.from_json(text, schema, STRICT_JSON))
+            .otherwise(unmark(F.from_json(marked, schema, STRICT_JSON))))
+
+
 def array_element_texts(text: Column) -> Column:
-    """The elements of a JSON array as compact JSON text (strings unquoted), in order."""
-    return F.from_json(text, _TEXTS, STRICT_JSON)
+    """The elements of a valid JSON array as compact JSON text (strings unquoted), in order."""
+    return _parsed(text, _TEXTS, lambda texts: F.transform(texts, _unmarked))
 
 
 def is_array_of_objects(text: Column) -> Column:
@@ -70,5 +92,5 @@ def array_elements(text: Column) -> Column:
 
 
 def object_values(text: Column) -> Column:
-    """A JSON object as a map from key (as written) to value text; JSON null gives NULL."""
-    return F.from_json(text, _OBJECT, STRICT_JSON)
+    """A valid JSON object as a map from key (as written) to value text; JSON null gives NULL."""
+    return _parsed(text, _OBJECT, lambda values: F.transform_values(values, lambda _, value: _unmarked(value)))
