@@ -14,9 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwright.functions.json_text import array_element_texts, is_array_of_objects, is_single_array
 from tripwright.functions.csv_text import csv_line, strip_line_end
-from tripwright.operators.drops import csv_records, json_item_records, line_items
+from tripwright.operators.drops import csv_records, json_item_records, json_items, line_items
 from tripwright.schema import LANDED_SCHEMA
 from tripwright.session import folders_matching, path_exists
 from tripwright.sources.objects import numbered_lines, write_objects
@@ -32,31 +31,27 @@ def object_name(kind: F.Column, run_date: F.Column, file_name: F.Column) -> F.Co
     return F.concat_ws("/", kind, F.date_format(run_date, "yyyy-MM-dd"), file_name)
 
 
-def _content_lines(content: F.Column) -> F.Column:
-    """A file's lines; a final newline ends the last line rather than starting a new one."""
-    body = F.regexp_replace(content, "\n\\z", "")
-    return F.when(content == "", F.array().cast("array<string>")).otherwise(F.split(body, "\n"))
+def landing_decisions(csv_lines: DataFrame, json_files: DataFrame, items: DataFrame, inventory: DataFrame) -> DataFrame:
+    """The landing decision per file: kind, run_date, file_name, object_name, status, converted, records.
 
-
-def landing_decisions(csv_lines: DataFrame, json_files: DataFrame, inventory: DataFrame) -> DataFrame:
-    """The landing decision per file: kind, run_date, file_name, object_name, status, converted, records."""
+    `items` are the untyped records of the JSON files.
+    """
     csv_files = (csv_lines.groupBy("run_date", "file_name")
                  .agg(F.count(F.lit(1)).alias("_lines"), F.sum(F.octet_length("line") + 1).alias("_size"))
                  .select(F.lit("csv").alias("kind"), "run_date", "file_name",
                          F.lit(True).alias("_valid"), F.lit(False).alias("converted"),
                          (F.col("_lines") - 1).cast("long").alias("_records"), F.col("_size").cast("long")))
     is_json = F.col("file_name").endswith(".json")
-    content = F.col("content")
-    valid_array = is_single_array(content) & is_array_of_objects(content)
-    non_empty_lines = F.filter(_content_lines(content), lambda line: F.regexp_replace(line, "\r\\z", "") != "")
-    elements = array_element_texts(content)
-    converted_size = F.aggregate(elements, F.lit(0).cast("long"), lambda acc, e: acc + F.octet_length(e) + 1)
-    json_meta = json_files.select(
+    found = items.groupBy("run_date", "file_name").agg(
+        F.every(~F.col("whole_file") & F.col("is_object")).alias("_objects"), F.count(F.lit(1)).alias("_items"),
+        F.sum(F.octet_length("text") + 1).alias("_lines_size"))
+    sizes = json_files.select("run_date", "file_name", F.when(~is_json, F.octet_length("content")).alias("_content_size"))
+    # A file without items is empty, or an empty array.
+    json_meta = sizes.join(found, ["run_date", "file_name"], "left").select(
         F.lit("json").alias("kind"), "run_date", "file_name",
-        F.when(is_json, valid_array).otherwise(F.lit(True)).alias("_valid"),
-        is_json.alias("converted"),
-        F.when(is_json, F.size(elements)).otherwise(F.size(non_empty_lines)).cast("long").alias("_records"),
-        F.when(is_json, converted_size).otherwise(F.octet_length(content)).cast("long").alias("_size"))
+        (~is_json | F.coalesce("_objects", F.lit(True))).alias("_valid"), is_json.alias("converted"),
+        F.coalesce("_items", F.lit(0)).cast("long").alias("_records"),
+        F.when(is_json, F.coalesce("_lines_size", F.lit(0))).otherwise(F.col("_content_size")).cast("long").alias("_size"))
     files = csv_files.unionByName(json_meta).withColumn(
         "object_name", object_name(F.col("kind"), F.col("run_date"), F.col("file_name")))
     landed = inventory.select("object_name").distinct().withColumn("_seen", F.lit(True))
@@ -71,19 +66,19 @@ def landing_decisions(csv_lines: DataFrame, json_files: DataFrame, inventory: Da
         F.when(status == "landed", F.col("_size")).alias("size_bytes"))
 
 
-def landing_rows(csv_lines: DataFrame, json_files: DataFrame, decisions: DataFrame) -> DataFrame:
+def landing_rows(csv_lines: DataFrame, json_files: DataFrame, items: DataFrame, decisions: DataFrame) -> DataFrame:
     """The rows (object_name, ordinal, text, ending) of every object the decisions land."""
     to_land = decisions.where(F.col("status") == "landed").select(*FILE_KEYS, "object_name", "converted")
     csv_rows = csv_lines.join(to_land.where(F.col("kind") == "csv"), ["run_date", "file_name"]).select(
         "object_name", F.col("line_no").cast("long").alias("ordinal"), F.col("line").alias("text"), F.lit("\n").alias("ending"))
-    landing = json_files.join(to_land.where(F.col("kind") == "json"), ["run_date", "file_name"])
-    content = F.col("content")
-    converted = landing.where("converted").select(
-        "object_name", F.posexplode(array_element_texts(content)).alias("ordinal", "text"), F.lit("\n").alias("ending"))
+    of_json = to_land.where(F.col("kind") == "json")
+    converted = items.join(of_json.where("converted"), ["run_date", "file_name"]).select(
+        "object_name", F.col("position").alias("ordinal"), "text", F.lit("\n").alias("ending"))
     # The last character of an unchanged file ends its only row, so that every byte is kept.
-    unchanged = landing.where(~F.col("converted") & (content != "")).select(
+    content = F.col("content")
+    unchanged = json_files.join(of_json.where("not converted"), ["run_date", "file_name"]).where(content != "").select(
         "object_name", F.lit(0).cast("long").alias("ordinal"), content.substr(F.lit(1), F.length(content) - 1).alias("text"), F.right(content, F.lit(1)).alias("ending"))
-    return csv_rows.unionByName(converted.withColumn("ordinal", F.col("ordinal").cast("long"))).unionByName(unchanged)
+    return csv_rows.unionByName(converted).unionByName(unchanged)
 
 
 def inventory_rows(decisions: DataFrame) -> DataFrame:
@@ -93,18 +88,29 @@ def inventory_rows(decisions: DataFrame) -> DataFrame:
     return landed.select([F.col(f.name).cast(f.dataType) for f in LANDED_SCHEMA.fields])
 
 
+def stored_items(spark: SparkSession, json_files: DataFrame, path: str) -> DataFrame:
+    """The untyped records of JSON files, written once so that landing and loading share one parse."""
+    items = json_items(json_files)
+    items.write.mode("overwrite").parquet(path)
+    return spark.read.schema(items.schema).parquet(path)
+
+
 def land(spark: SparkSession, csv_lines: DataFrame, json_files: DataFrame, inventory_path: str,
-         landing_root: str, decisions_path: str) -> DataFrame:
+         landing_root: str, decisions_path: str, items: DataFrame | None = None) -> DataFrame:
     """Land the given files once; returns the decision rows for them.
 
+    `items` are the stored records of the JSON files, which are parsed here if not given.
+
     The decisions are written before any object lands, so the landed rows, the
     inventory update and the returned report all follow one fixed plan.
     """
     inventory = spark.read.schema(LANDED_SCHEMA).parquet(inventory_path)
-    landing_decisions(csv_lines, json_files, inventory).write.mode("overwrite").parquet(decisions_path)
+    if items is None:
+        items = stored_items(spark, json_files, f"{decisions_path}-items")
+    landing_decisions(csv_lines, json_files, items, inventory).write.mode("overwrite").parquet(decisions_path)
     decisions = spark.read.parquet(decisions_path)
     landed = [r[0] for r in decisions.where(F.col("status") == "landed").select("object_name").collect()]
-    write_objects(landing_rows(csv_lines, json_files, decisions), landing_root, f"{decisions_path}-objects", landed)
+    write_objects(landing_rows(csv_lines, json_files, items, decisions), landing_root, f"{decisions_path}-objects", landed)
     rejected = decisions.where(F.col("status") == "rejected").select("run_date", "file_name")
     rejected.write.mode("append").parquet(f"{landing_root}/{REJECTED}")
     inventory_rows(decisions).write.mode("append").parquet(inventory_path)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tripwright.operators import drops
 from tripwright.operators.incremental import build_full, increment, read_mart
-from tripwright.operators.landing import land
+from tripwright.operators.landing import land, stored_items
 from tripwright.operators.loads import load_records
 from tripwright.operators.rollback import undo_load
 from tripwright.operators.upkeep import add_missing
@@ -64,8 +64,10 @@ def run_drop(spark: SparkSession, ws: Workspace, run_date: dt.date, csv_lines: D
              zones: DataFrame, payments: DataFrame) -> dict:
     """Land the date's files, load CSV and JSON, reload lookups, then the mart step if all loads succeeded."""
     label = f"{run_date.isoformat()}-{dt.datetime.now(dt.timezone.utc).strftime('%H%M%S%f')}"
-    land(spark, csv_lines, json_files, ws.inventory, ws.landing, ws.landing_decisions(label))
-    outcome = load_records(spark, drops.drop_records(csv_lines, json_files), ws.staging, ws.load_paths(label))
+    items = stored_items(spark, json_files, f"{ws.landing_decisions(label)}-items")
+    land(spark, csv_lines, json_files, ws.inventory, ws.landing, ws.landing_decisions(label), items)
+    records = drops.csv_records(csv_lines).unionByName(drops.json_item_records(items))
+    outcome = load_records(spark, records, ws.staging, ws.load_paths(label))
     statuses = {r["source"]: r["status"] for r in outcome.select("source", "status").collect()}
     ws.reload_lookup_tables(zones, payments)
     loads_ok = all(s == "loaded" for s in statuses.values())
