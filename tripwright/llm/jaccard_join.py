@@ -27,10 +27,12 @@ their own.  An empty table gives an empty result.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwright.llm.blocks import mixed
@@ -52,6 +54,8 @@ STRIP = 1 << 13
 CARRIED = 4
 #: A table of ids with at most so many rows (some 50 MB) goes to every task.
 BROADCAST_ROWS = 1_000_000
+#: Rows with whole sets and groups go to Python in batches of about this size, since both sides hold a batch in memory.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 SEED = np.uint64(0x2545F4914F6CDD1D)
 SET = "doc_id long, n_shingles long, set_id binary, probes array<long>"
 MEMBER = "set_id binary, kin long, tokens binary"
@@ -278,8 +282,24 @@ def shared_probes(probes: DataFrame) -> DataFrame:
     return shared.join(enough, "set_id").select("set_id", "token")
 
 
+@contextmanager
+def small_batches(spark: SparkSession):
+    """Sends smaller batches to Python meanwhile, and puts the session's own setting back."""
+    before = spark.conf.get(BATCH_SETTING)
+    spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_SETTING, before)
+
+
 def similar_components(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles (the size of its set) and component_id (the smallest doc_id of its component)."""
+    with small_batches(docs.sparkSession):
+        return _similar_components(docs)
+
+
+def _similar_components(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sets = stored(probing_sets(docs), "sets")
     distinct = sets.filter("set_id is not null").groupBy("set_id").agg(F.min(F.struct("doc_id", "probes")).alias("first"))
