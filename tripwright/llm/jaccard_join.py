@@ -59,8 +59,9 @@ BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 SEED = np.uint64(0x2545F4914F6CDD1D)
 SET = "doc_id long, n_shingles long, set_id binary, probes array<long>"
 MEMBER = "set_id binary, kin long, tokens binary"
-GROUP = "group_id binary, component_low binary, component_high binary, fewest long, most long, members array<binary>, sizes array<int>, tokens binary"
+GROUP = "group_id binary, component_low binary, component_high binary, fewest long, most long, members array<binary>, components array<binary>, sizes array<int>, tokens binary"
 LINK = "a binary, b binary"
+CONTENTS = ("members", "components", "sizes", "tokens")
 
 
 def in_slices(batches):
@@ -165,7 +166,7 @@ def grouped(rows: DataFrame, carried: int = 0) -> DataFrame:
         ids, components, sets = zip(*rows, strict=True)
         sizes = [len(s) // 8 for s in sets]
         return {"group_id": ids[0], "component_low": min(components), "component_high": max(components), "fewest": min(sizes), "most": max(sizes),
-                "members": list(ids), "sizes": sizes, "tokens": b"".join(sets)}
+                "members": list(ids), "components": list(components), "sizes": sizes, "tokens": b"".join(sets)}
 
     def cut(batches):
         rows, n, kin = [], 0, None
@@ -186,7 +187,7 @@ def grouped(rows: DataFrame, carried: int = 0) -> DataFrame:
 
 
 GROUP_TYPE = pa.schema([("group_id", pa.binary()), ("component_low", pa.binary()), ("component_high", pa.binary()), ("fewest", pa.int64()), ("most", pa.int64()),
-                        ("members", pa.list_(pa.binary())), ("sizes", pa.list_(pa.int32())), ("tokens", pa.binary())])
+                        ("members", pa.list_(pa.binary())), ("components", pa.list_(pa.binary())), ("sizes", pa.list_(pa.int32())), ("tokens", pa.binary())])
 
 
 def unpacked(group: dict) -> list[np.ndarray]:
@@ -214,19 +215,21 @@ def intersections(sets: list[np.ndarray]) -> np.ndarray:
     return total
 
 
-def joining_links(names: list[bytes], sets: list[np.ndarray]) -> list[dict]:
-    """Links from each set to the first one that it is connected with."""
-    if len(sets) < 2:
+def joining_links(names: list[bytes], components: list[bytes], sets: list[np.ndarray]) -> list[dict]:
+    """Links that join the components of similar sets, at most one for each component."""
+    _, own = np.unique(np.array(components, object), return_inverse=True)
+    if len(sets) < 2 or not own.any():
         return []
     sizes = np.array([len(s) for s in sets])
     shared = intersections(sets)
     linked = 100 * shared >= PERCENT * (sizes[:, None] + sizes - shared)
-    np.fill_diagonal(linked, True)
+    linked |= own[:, None] == own
     first = np.arange(len(sets))
     while True:
         nearer = np.where(linked, first, len(sets)).min(axis=1)
         if (nearer == first).all():
-            return [{"a": names[j], "b": names[i]} for i, j in enumerate(first) if i != j and names[i] != names[j]]
+            _, one_each = np.unique(own, return_index=True)
+            return [{"a": names[first[i]], "b": names[i]} for i in one_each if own[i] != own[first[i]]]
         first = nearer
 
 
@@ -236,11 +239,11 @@ LINK_TYPE = pa.schema([("a", pa.binary()), ("b", pa.binary())])
 def links_within(groups: DataFrame) -> DataFrame:
     def compare(batches):
         for batch in batches:
-            for group in one_by_one(batch, "members", "sizes", "tokens"):
-                group = dict(zip(("members", "sizes", "tokens"), group, strict=True))
-                yield pa.RecordBatch.from_pylist(joining_links(group["members"], unpacked(group)), LINK_TYPE)
+            for group in one_by_one(batch, *CONTENTS):
+                group = dict(zip(CONTENTS, group, strict=True))
+                yield pa.RecordBatch.from_pylist(joining_links(group["members"], group["components"], unpacked(group)), LINK_TYPE)
 
-    return groups.filter(F.size("members") > 1).select("members", "sizes", "tokens").mapInArrow(compare, LINK)
+    return groups.filter(F.size("members") > 1).select(*CONTENTS).mapInArrow(compare, LINK)
 
 
 def links_across(pairs: DataFrame) -> DataFrame:
@@ -248,13 +251,14 @@ def links_across(pairs: DataFrame) -> DataFrame:
     def open_groups(batches):
         for batch in batches:
             for one, other in one_by_one(batch, "one", "other"):
-                names, sets = [], []
+                names, components, sets = [], [], []
                 for own, facing in ((one, other), (other, one)):
                     own_sets = unpacked(own)
                     kept = qualifying(own_sets, np.unique(np.frombuffer(facing["tokens"], np.uint64)))
                     names += [own["members"][i] for i in kept]
+                    components += [own["components"][i] for i in kept]
                     sets += [own_sets[i] for i in kept]
-                yield pa.RecordBatch.from_pylist(joining_links(names, sets), LINK_TYPE)
+                yield pa.RecordBatch.from_pylist(joining_links(names, components, sets), LINK_TYPE)
 
     return pairs.select("one", "other").mapInArrow(open_groups, LINK)
 
@@ -330,7 +334,7 @@ def _similar_components(docs: DataFrame) -> DataFrame:
     pairs = one.join(other, "token").filter((F.col("group_id_a") < F.col("group_id_b")) & several & sizes_fit)
     ends = [f"{c}_{x}" for c in bounds if c != "component_low" and c != "component_high" for x in "ab"]
     pairs = stored(pairs.groupBy(*ends).count().filter(F.col("count") >= least_common()), "pairs").select("group_id_a", "group_id_b")
-    contents = F.struct("members", "sizes", "tokens")
+    contents = F.struct(*CONTENTS)
     pairs = pairs.join(groups.select(F.col("group_id").alias("group_id_a"), contents.alias("one")), "group_id_a")
     pairs = pairs.join(groups.select(F.col("group_id").alias("group_id_b"), contents.alias("other")), "group_id_b")
     links = near.union(links_within(groups)).union(links_across(pairs))
