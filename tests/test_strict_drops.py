@@ -1,6 +1,7 @@
 """Odd drop contents, made up for the tests, and repeated runs of landing and recovery."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -77,3 +78,14 @@ def test_recovery_appends_good_records_of_failed_dates_only(spark):
     assert [(r.run_date, r.rows_loaded, r.bad_records) for r in outcome] == [(DAY, 1, 1)]
     assert [r.VendorID for r in ws.staging.read(spark).collect()] == [1]
     assert spark.read.parquet(ws.load_paths("r").quarantine).select("text").first()[0] == '{"VendorID":"x"}'
+
+
+def test_no_generated_method_of_the_parsers_is_too_large_to_compile(spark, capsys):
+    # The JVM interprets methods of more than 8000 bytes, which takes many times longer.
+    lines = spark.createDataFrame([(dt.date(2026, 3, 29), "a.csv", 2, "1,2")], "run_date date, file_name string, line_no int, line string")
+    items = spark.createDataFrame([(dt.date(2026, 3, 29), "a.json", False, 0, "{}", True)],
+                                  "run_date date, file_name string, whole_file boolean, position long, text string, is_object boolean")
+    for records in (drops.csv_records(lines), drops.json_item_records(items)):
+        records.explain("codegen")
+        sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+        assert sizes and max(sizes) <= 8000

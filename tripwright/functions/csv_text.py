@@ -32,7 +32,9 @@ def split_fields(line: Column) -> Column:
     """The line's fields, unquoted, or NULL when the line breaks the CSV rule."""
     # Every field, the first included, is matched after a comma.
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_RULE), 1)
-    return F.when(line.rlike(LINE_RULE), F.transform(raw, _unquote))
+    # Without quotes, which is the usual case, commas alone tell the fields apart.
+    plain = F.transform(F.split(line, ","), lambda field: F.nullif(field, F.lit("")))
+    return F.when(~line.contains('"'), plain).when(line.rlike(LINE_RULE), F.transform(raw, _unquote))
 
 
 def csv_line(table: DataFrame) -> Column:

@@ -21,7 +21,8 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END = "~end-of-text~"
 _TEXTS = T.ArrayType(T.StringType())
 _OBJECT = T.MapType(T.StringType(), T.StringType())
-_OBJECTS = T.ArrayType(_OBJECT)
+#: Objects whose keys and values are passed over.
+_OBJECTS = T.ArrayType(T.StructType([T.StructField("", T.StringType())]))
 _VARIANTS = T.ArrayType(T.VariantType())
 #: Marks a number among strings.  JSON text can hold this character only by its escape.
 _MARK, _MARK_ESCAPE = "\u0001", r"\u0001"

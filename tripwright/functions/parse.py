@@ -27,9 +27,6 @@ FALSE_TEXTS = ["false", "f", "no", "n", "0"]
 STRICT_TRUE_TEXTS = ["true"]
 STRICT_FALSE_TEXTS = ["false"]
 
-_TS_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
-
-
 def to_long(text: Column) -> Column:
     return F.when(text.rlike(INTEGER_TEXT), text.try_cast("long"))
 
@@ -49,16 +46,8 @@ _ZONE_TEXT = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)\z"
 
 def to_timestamp(text: Column) -> Column:
     """An instant from ISO-like text; without an offset the time is UTC."""
-    zone = F.regexp_extract(text, _ZONE_TEXT, 1)
-    body = F.substr(text, F.lit(1), F.length(text) - F.length(zone))
-    offset = (F.when(zone == "", F.lit("+00:00"))
-              .when(zone == "Z", F.lit("Z"))
-              .when(F.length(zone) == 3, F.concat(zone, F.lit(":00")))
-              .when(F.length(zone) == 5, F.concat(F.substr(zone, F.lit(1), F.lit(3)), F.lit(":"),
-                                                  F.substr(zone, F.lit(4), F.lit(2))))
-              .otherwise(zone))
-    iso = F.concat(F.substr(body, F.lit(1), F.lit(10)), F.lit("T"), F.substr(body, F.lit(12), F.lit(64)), offset)
-    return F.when(text.rlike(TIMESTAMP_TEXT), F.try_to_timestamp(iso, F.lit(_TS_PATTERN)))
+    zoned = F.when(text.rlike(_ZONE_TEXT), text).otherwise(F.concat(text, F.lit("Z")))
+    return F.when(text.rlike(TIMESTAMP_TEXT), zoned.try_cast("timestamp"))
 
 
 def type_text(text: Column, dtype: T.DataType, strict_boolean: bool = False) -> Column:

@@ -16,32 +16,34 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tripwright.functions.json_text import is_single_object, object_values
 from tripwright.functions.parse import type_text
 from tripwright.schema import STAGING_COLUMNS, STAGING_FIELDS
 
 LOWER_COLUMNS = [c.lower() for c in STAGING_COLUMNS]
-_RAW = "_raw_"
 
 
-def _raw(name: str) -> str:
-    return f"{_RAW}{name}"
+def type_fields(df: DataFrame, keep: list[str], strict_boolean: bool = False) -> DataFrame:
+    """From `_texts`, an array with one text per staging column, to typed values plus
+    `_bad_column`, the first column whose text is non-NULL but does not type.
 
+    The texts of one type are typed as an array, by one expression.  An expression per column
+    would add up to a generated method that the JVM refuses to compile and interprets instead.
+    """
+    def typed_array(dtype: DataType) -> Column:
+        texts = F.array(*[F.get("_texts", F.lit(i)) for i, (_, t) in enumerate(STAGING_FIELDS) if t == dtype])
+        return F.transform(texts, lambda text: type_text(text, dtype, strict_boolean)).alias(f"_{dtype.typeName()}")
 
-def type_fields(df: DataFrame, keep: list[str], strict_boolean: bool = False) -> DataFrame:
-    """From `_raw_<column>` texts (and an optional `_clash_<column>` flag) to typed values
-    plus `_bad_column`, the first column whose text is non-NULL but does not type."""
-    typed = df.select(*keep, *[_raw(n) for n in STAGING_COLUMNS],
-                      *[c for c in df.columns if c.startswith("_clash_")],
-                      *[type_text(F.col(_raw(n)), t, strict_boolean).alias(n) for n, t in STAGING_FIELDS])
-    fails = []
-    for name in STAGING_COLUMNS:
-        bad = F.col(_raw(name)).isNotNull() & F.col(name).isNull()
-        if f"_clash_{name}" in typed.columns:
-            bad = bad | F.col(f"_clash_{name}")
-        fails.append(F.when(bad, F.lit(name)))
-    return typed.select(*keep, *STAGING_COLUMNS, F.coalesce(*fails).alias("_bad_column"))
+    values: dict[str, Column] = {}
+    kinds = {t.typeName(): t for _, t in STAGING_FIELDS}
+    for kind, dtype in kinds.items():
+        values |= {name: F.get(f"_{kind}", F.lit(at)) for at, name in enumerate(n for n, t in STAGING_FIELDS if t == dtype)}
+    typed = df.select(*keep, "_texts", *[typed_array(dtype) for dtype in kinds.values()])
+    bad = F.zip_with("_texts", F.array(*[values[name].isNull() for name in STAGING_COLUMNS]), lambda text, untyped: text.isNotNull() & untyped)
+    first_bad = F.get(F.lit(STAGING_COLUMNS), F.array_position(bad, True).cast("int") - 1)
+    return typed.select(*keep, *[values[name].alias(name) for name in STAGING_COLUMNS], first_bad.alias("_bad_column"))
 
 
 def bind_json(df: DataFrame, text: str, keep: list[str], strict_boolean: bool = False,
@@ -54,26 +56,22 @@ def bind_json(df: DataFrame, text: str, keep: list[str], strict_boolean: bool =
     is_object = is_single_object(F.col(text)) if object_checked is None else object_checked
     parsed = df.select(*keep, is_object.alias("_is_object"),
                        F.when(is_object, object_values(F.col(text))).alias("_values"))
-    keys = F.map_keys("_values")
-    known = F.array(*[F.lit(c) for c in LOWER_COLUMNS])
-    lowered = parsed.select(*keep, "_is_object", "_values",
-                            F.transform(keys, lambda k: F.lower(k)).alias("_lowered"),
-                            F.filter(keys, lambda k: ~F.array_contains(known, F.lower(k))).alias("_unknown"))
+    known = F.lit(LOWER_COLUMNS)
+    lowered = parsed.select(*keep, "_is_object", F.map_keys("_values").alias("_keys"), F.map_values("_values").alias("_found"),
+                            F.transform(F.map_keys("_values"), lambda k: F.lower(k)).alias("_lowered"))
+    # Most records spell every key as some column, and each once; only others are looked at key by key.
+    unknown = F.when(F.size(F.array_except("_lowered", known)) > 0,
+                     F.get(F.filter("_keys", lambda k: ~F.array_contains(known, F.lower(k))), F.lit(0)))
     distinct = F.size(F.array_distinct("_lowered")) == F.size("_lowered")
-    by_lower = F.when(distinct, F.map_from_arrays(F.col("_lowered"), F.map_values("_values")))
-    clashes = F.when(distinct, F.array().cast("array<string>")).otherwise(
-        F.filter(F.array_distinct("_lowered"), lambda k: F.size(F.filter("_lowered", lambda j: j == k)) > 1))
-    mapped = lowered.select(*keep, "_is_object", "_unknown", by_lower.alias("_by_lower"), clashes.alias("_clashes"))
-    raw = mapped.select(
-        *keep, "_is_object", "_unknown",
-        *[F.try_element_at("_by_lower", F.lit(low)).alias(_raw(name)) for name, low in zip(STAGING_COLUMNS, LOWER_COLUMNS)],
-        *[F.coalesce(F.array_contains("_clashes", F.lit(low)), F.lit(False)).alias(f"_clash_{name}")
-          for name, low in zip(STAGING_COLUMNS, LOWER_COLUMNS)])
-    typed = type_fields(raw, [*keep, "_is_object", "_unknown"], strict_boolean)
+    clash = F.get(F.filter(known, lambda k: F.size(F.filter("_lowered", lambda j: j == k)) > 1), F.lit(0))
+    mapped = lowered.select(*keep, "_is_object", "_found", "_lowered", unknown.alias("_unknown"), distinct.alias("_distinct"),
+                            F.when(~distinct, F.get(F.lit(STAGING_COLUMNS), F.array_position(known, clash).cast("int") - 1)).alias("_clash"))
+    texts = F.array(*[F.get("_found", F.array_position("_lowered", F.lit(name)).cast("int") - 1) for name in LOWER_COLUMNS])
+    raw = mapped.select(*keep, "_is_object", "_unknown", "_clash", F.when(F.col("_distinct"), texts).alias("_texts"))
+    typed = type_fields(raw, [*keep, "_is_object", "_unknown", "_clash"], strict_boolean)
+    bad_column = F.coalesce("_clash", "_bad_column")
     reason = (F.when(~F.col("_is_object"), F.lit("not_object"))
-              .when(F.size("_unknown") > 0, F.lit("unknown_key"))
-              .when(F.col("_bad_column").isNotNull(), F.lit("bad_value")))
-    column = (F.when(~F.col("_is_object"), F.lit(None).cast("string"))
-              .when(F.size("_unknown") > 0, F.element_at("_unknown", 1))
-              .otherwise(F.col("_bad_column")))
+              .when(F.col("_unknown").isNotNull(), F.lit("unknown_key"))
+              .when(bad_column.isNotNull(), F.lit("bad_value")))
+    column = F.when(F.col("_is_object"), F.coalesce("_unknown", bad_column))
     return typed.select(*keep, *STAGING_COLUMNS, reason.alias("reason"), column.alias("column"))

@@ -39,10 +39,8 @@ def csv_records(lines: DataFrame) -> DataFrame:
         "run_date", "file_name", F.col("line_no").cast("long").alias("position"),
         F.col("line").alias("text"), split_fields(strip_line_end(F.col("line"))).alias("_f"))
     data = data.select(*keep, F.coalesce(F.size("_f") == N_FIELDS, F.lit(False)).alias("_field_ok"), "_f")
-    raw = data.select(*keep, "_field_ok", *[
-        F.when(F.col("_field_ok"), F.try_element_at("_f", F.lit(i + 1))).alias(f"_raw_{name}")
-        for i, name in enumerate(STAGING_COLUMNS)])
-    typed = type_fields(raw, [*keep, "_field_ok"])
+    texts = data.select(*keep, "_field_ok", F.when(F.col("_field_ok"), F.col("_f")).alias("_texts"))
+    typed = type_fields(texts, [*keep, "_field_ok"])
     reason = F.when(~F.col("_field_ok"), F.lit("field_count")).when(F.col("_bad_column").isNotNull(), F.lit("bad_value"))
     return typed.select(F.lit("csv").alias("source"), *keep, *STAGING_COLUMNS,
                         reason.alias("reason"), F.col("_bad_column").alias("column"))
