@@ -44,10 +44,11 @@ def seconds_between(start: str, end: str) -> Column:
 
 def clock_time_of_day(seconds: Column) -> Column:
     """Seconds folded into one day (0 to 86399, negatives wrap) shown as HH:mm:ss."""
+    def two_digits(number: Column) -> Column:
+        return F.lpad(number.cast("int").cast("string"), 2, "0")
+
     s = F.pmod(seconds, F.lit(SECONDS_PER_DAY))
-    shown = F.format_string("%02d:%02d:%02d", (s / 3600).cast("int"),
-                            ((s % 3600) / 60).cast("int"), (s % 60).cast("int"))
-    return F.when(seconds.isNotNull(), shown)
+    return F.concat(two_digits(s / 3600), F.lit(":"), two_digits((s % 3600) / 60), F.lit(":"), two_digits(s % 60))
 
 
 def trip_duration_time(pickup: str, dropoff: str) -> Column:
