@@ -10,7 +10,7 @@ from tripwright.operators import changes
 from tripwright.operators.incremental import build_full, read_mart, write_mart
 from tripwright.operators.loads import load_records
 from tripwright.operators.mart import build_mart
-from tripwright.operators.rollback import undo_load
+from tripwright.operators.rollback import undo_load, without
 from tripwright.operators.upkeep import add_missing, recluster, rename_zones, scattered_files
 from tripwright.operators.drops import drop_records
 from tripwright.plans.workspace import Workspace
@@ -104,3 +104,13 @@ def test_a_load_is_undone_once_and_repeated_trips_stay(spark, sf0001):
     for _ in range(2):
         undo_load(spark, ws.staging, ws.load_paths("again"))
         assert _bag(ws.staging.read(spark)) == before
+
+
+def test_rows_are_taken_out_by_one_shuffle(spark, capsys):
+    def trips(*vendors):
+        return spark.createDataFrame([(v, *[None] * 19) for v in vendors], STAGING_SCHEMA)
+
+    left = without(trips(1, 1, 1, 2, 2, None, 3), trips(1, 2, 2, 2, None, 4))
+    left.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    assert sorted(r.VendorID for r in left.collect()) == [1, 1, 3]

@@ -24,15 +24,11 @@ from tripwright.sources.partitioned import with_pickup_date, write_day_partition
 
 def without(stored: DataFrame, taken: DataFrame) -> DataFrame:
     """The rows of `stored`, each less often by its copies in `taken`; NULLs count as equal."""
-    copies = taken.groupBy(*STAGING_COLUMNS).agg(F.count(F.lit(1)).alias("_taken"))
-    copies = copies.select("_taken", *[F.col(c).alias(f"_{c}") for c in STAGING_COLUMNS])
-    equal = F.lit(True)
-    for column in STAGING_COLUMNS:
-        equal = equal & F.col(column).eqNullSafe(F.col(f"_{column}"))
-    # A row's copies are numbered in any order, one after the other; none is held in memory.
-    number = F.row_number().over(Window.partitionBy(*STAGING_COLUMNS).orderBy(F.lit(0)))
-    return stored.join(copies, equal, "left").withColumn("_number", number) \
-        .where(F.col("_number") > F.coalesce("_taken", F.lit(0))).select(*STAGING_COLUMNS)
+    rows = stored.select(*STAGING_COLUMNS, F.lit(0).alias("_taken")).unionByName(taken.select(*STAGING_COLUMNS, F.lit(1).alias("_taken")))
+    # Equal rows are counted one after the other, those of `taken` first; none is held in memory.
+    equal = Window.partitionBy(*STAGING_COLUMNS).orderBy(F.desc("_taken")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = rows.withColumn("_number", F.count(F.lit(1)).over(equal)).withColumn("_gone", F.sum("_taken").over(equal))
+    return counted.where((F.col("_taken") == 0) & (F.col("_number") > 2 * F.col("_gone"))).select(*STAGING_COLUMNS)
 
 
 def undo_load(spark: SparkSession, staging: StagingTable, paths: LoadPaths) -> None:
