@@ -1,9 +1,11 @@
 from collections import Counter
 
+import numpy as np
+
 from tests.llm.rows import SCHEMA, odd_documents, sentence, texts_of, words
 from tripwright.llm.near_dedup import near_duplicate_groups
 from tripwright.llm.recompression import repeated_windows
-from tripwright.llm.suffix_dedup import earlier_repeats
+from tripwright.llm.suffix_dedup import ALONE, BATCHES, EARLIER, LATER, Levels, earlier_repeats, other_batches
 
 
 def test_suffix_dedup_equals_brute_force(spark):
@@ -25,6 +27,28 @@ def test_suffix_dedup_equals_brute_force(spark):
         assert found[i].rest.block == "b"
 
 
+def test_suffix_index_takes_many_blocks_in_few_batches(monkeypatch):
+    added, add = [], Levels.add
+    monkeypatch.setattr(Levels, "add", lambda self, keys: added.append(len(keys)) or add(self, keys))
+    draw = np.random.default_rng(1)
+    blocks = [draw.integers(0, 3000, draw.integers(1, 9), dtype=np.uint64) for _ in range(600)]
+    holders = {}
+    for number, keys in enumerate(blocks):
+        for key in keys.tolist():
+            holders.setdefault(key, set()).add(number)
+    found = other_batches(blocks)
+    assert len(added) <= BATCHES + 1
+    for number, (keys, answers) in enumerate(zip(blocks, found, strict=True)):
+        held = [holders[key] for key in keys.tolist()]
+        assert answers.tolist() == [EARLIER if min(h) < number else LATER if len(h) > 1 else ALONE for h in held]
+
+
+def test_suffix_dedup_does_not_depend_on_the_size_of_blocks(spark):
+    docs = odd_documents(spark)
+    whole, parts = ({r.doc_id: r.spans for r in earlier_repeats(docs, docs_per_block=n).collect()} for n in (1024, 3))
+    assert whole == parts
+
+
 def test_substring_dedup_equals_brute_force(spark):
     docs = odd_documents(spark)
     texts = {i: words(t) for i, t in texts_of(docs).items()}

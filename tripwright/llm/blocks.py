@@ -159,7 +159,8 @@ def ask(questions: DataFrame, answer: Callable[[list[np.ndarray]], list[np.ndarr
 
     def reply(table: pa.Table) -> pa.Table:
         table = table.sort_by("block")
-        found = answer([unpacked(k, width) for k in table["keys"].to_pylist()])
+        keys = table["keys"].to_pylist()
+        found = answer(np.split(unpacked(b"".join(keys), width), np.cumsum([len(k) // width for k in keys])[:-1]))
         return pa.table({"block": table["block"], "bucket": table["bucket"], "reply": pa.array([x.tobytes() for x in found], pa.binary())})
 
     return questions.groupBy("bucket").applyInArrow(reply, ANSWER)

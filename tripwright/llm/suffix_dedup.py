@@ -62,27 +62,38 @@ class Levels:
             self.levels.append(np.sort(np.concatenate([self.levels.pop(), self.levels.pop()]), kind="stable"))
 
 
-#: Answers about a key: no other batch has it, only later ones have, an earlier one has.
+#: Answers about a key: no other block has it, only later ones have, an earlier one has.
 ALONE, LATER, EARLIER = 0, 1, 2
-
-
-def other_batches(batches: list[np.ndarray]) -> list[np.ndarray]:
-    """For every key of every batch, which of the other batches have it."""
-    index, matched, out = Levels(), [np.zeros(0, np.uint64)], []
-    for keys in batches:
-        order = np.argsort(keys)
-        found = index.scan(keys[order])
-        index.add(keys[order][~found])
-        matched.append(keys[order][found])
-        back = np.empty(len(keys), np.uint8)
-        back[order] = np.where(found, EARLIER, ALONE)
-        out.append(back)
+#: Batches that join the index of a bucket.
+BATCHES = 32
+
+
+def other_batches(blocks: list[np.ndarray]) -> list[np.ndarray]:
+    """For every key of every block, which of the other blocks have it.
+
+    Neighbouring blocks join the index together, in at most `BATCHES` batches, so that the
+    work follows the number of keys and not that of blocks.
+    """
+    ends = np.cumsum([len(keys) for keys in blocks])
+    keys, owner = np.concatenate(blocks), np.repeat(np.arange(len(blocks), dtype=np.int32), [len(b) for b in blocks])
+    out, index, matched = np.empty(len(keys), np.uint8), Levels(), [np.zeros(0, np.uint64)]
+    edges = np.unique(np.r_[0, ends[np.searchsorted(ends, np.linspace(0, len(keys), BATCHES + 1)[1:])]])
+    for low, high in zip(edges[:-1], edges[1:], strict=True):
+        order = np.argsort(keys[low:high])
+        batch, owners = keys[low:high][order], owner[low:high][order]
+        new = np.r_[True, batch[1:] != batch[:-1]]
+        first = np.minimum.reduceat(owners, np.flatnonzero(new))
+        seen = index.scan(batch[new])
+        index.add(batch[new][~seen])
+        at = np.cumsum(new) - 1
+        found = seen[at] | (owners > first[at])
+        matched.append(batch[found])
+        out[low + order] = np.where(found, EARLIER, ALONE)
     shared = Levels()
     shared.add(np.unique(np.concatenate(matched)))
-    for keys, back in zip(batches, out, strict=True):
-        alone = np.flatnonzero(back == ALONE)
-        back[alone[shared.scan(keys[alone])]] = LATER
-    return out
+    alone = np.flatnonzero(out == ALONE)
+    out[alone[shared.scan(keys[alone])]] = LATER
+    return np.split(out, ends[:-1])
 
 
 class Batch:
@@ -158,7 +169,7 @@ class Search:
     def __init__(self, block: Block, length: int, buckets: int):
         self.batch, self.buckets = Batch(block, length), buckets
         self.starts, picks = self.batch.chosen()
-        documents = np.searchsorted(self.batch.ends, self.starts, side="right").astype(np.int32)
+        documents = np.repeat(np.arange(len(block.texts), dtype=np.int32), self.batch.windows_of)
         new = np.ones(len(picks), bool)
         new[1:] = (picks[1:] != picks[:-1]) | (documents[1:] != documents[:-1])
         self.low = np.flatnonzero(new)
@@ -224,12 +235,12 @@ def hash_text(text: bytes) -> int:
     return xxhash.xxh3_64_intdigest(text, seed=1)
 
 
-def earlier_repeats(docs: DataFrame, length: int = 50, carry: list[str] | None = None) -> DataFrame:
+def earlier_repeats(docs: DataFrame, length: int = 50, carry: list[str] | None = None, docs_per_block: int = 1024) -> DataFrame:
     """doc_id, n_bytes, spans (maximal removed byte runs), kept (the other bytes) and
     rest (the columns named in `carry`), one row for each document."""
     if length < DEPTH + 8:
         raise ValueError(f"length must be at least {DEPTH + 8}")
-    blocks, buckets = document_blocks(docs, carry=carry), bucket_count(docs)
+    blocks, buckets = document_blocks(docs, docs_per_block, carry), bucket_count(docs, docs_per_bucket=4096)
 
     def search(block: Block, answers: pa.Table | None, step: int) -> Search:
         """The state of a batch after the answers to its first questions."""
