@@ -11,12 +11,15 @@ start with a dot or an underscore.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 NAME = "object_name"
+#: Finished objects that move to their names at the same time.
+MOVERS = 16
 
 
 def write_objects(rows: DataFrame, root: str, scratch: str, names: list[str]) -> None:
@@ -32,19 +35,31 @@ def write_objects(rows: DataFrame, root: str, scratch: str, names: list[str]) ->
          .write.option("lineSep", ending).partitionBy(NAME).text(f"{scratch}/{i}"))
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     files = path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    written = {}
-    for status in files.globStatus(path(f"{scratch}/*/{NAME}=*/part-*")) or []:
-        written[unquote(status.getPath().getParent().getName().split("=", 1)[1])] = status.getPath()
-    for name in names:
+    objects = files.globStatus(path(f"{scratch}/*/{NAME}=*/part-*")) or []
+
+    def publish(name: str, written=None) -> None:
         target = path(f"{root}/{name}")
         if files.exists(target):
-            continue
+            return
         files.mkdirs(target.getParent())
-        if name not in written:
+        if written is None:
             files.create(target, False).close()
-        elif not files.rename(written[name], target):
+        elif not files.rename(written, target):
             raise OSError(f"could not publish {name}")
 
+    def publish_written(status) -> str:
+        written = status.getPath()
+        name = unquote(written.getParent().getName().split("=", 1)[1])
+        if name in wanted:
+            publish(name, written)
+        return name
+
+    # A drop can hold very many files, and each waits for the file system.
+    wanted = set(names)
+    with ThreadPoolExecutor(MOVERS) as movers:
+        empty = wanted - set(movers.map(publish_written, objects))
+        list(movers.map(publish, sorted(empty)))
+
 
 def numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """file_path, file_name, line_no (from 1) and line of all files below a folder.
