@@ -5,8 +5,10 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute
+from tripwright.operators.drops import csv_records, json_items
 from tripwright.plans import loading
 from tripwright.sources.tables import TripSources
 
@@ -103,3 +105,22 @@ def test_lookups_reload_wholly_and_twice_the_same(spark):
 
 def test_utc_instants_round_trip(spark):
     assert brute.type_text("2026-03-28T04:48:40+05:30", "ts") == dt.datetime(2026, 3, 27, 23, 18, 40)
+
+
+def test_rows_of_one_row_group_are_parsed_by_every_core(spark, tmp_path):
+    """A file has many splits here, but all of its rows come with one of them.  The text is made up."""
+    lines = spark.range(1, 4001).selectExpr("id AS line_id", "DATE'2026-03-29' AS run_date", "'a.csv' AS file_name", "CAST(id AS INT) AS line_no", "repeat(sha2(CAST(id AS STRING), 256), 3) AS line")
+    files = spark.range(400).selectExpr("id AS file_id", "DATE'2026-03-29' AS run_date", "CONCAT(id, '.json') AS file_name", "CONCAT('[{\"a\": \"', repeat(sha2(CAST(id AS STRING), 256), 20), '\"}]') AS content")
+    cores = spark.sparkContext.defaultParallelism
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        for name, rows, parse in (("lines", lines, csv_records), ("files", files, json_items)):
+            rows.coalesce(1).write.parquet(f"{tmp_path}/{name}")
+            stored = spark.read.parquet(f"{tmp_path}/{name}")
+            assert stored.rdd.getNumPartitions() >= cores
+            assert stored.select(F.spark_partition_id()).distinct().count() == 1
+            tasks = parse(stored).groupBy(F.spark_partition_id()).count().collect()
+            assert len(tasks) >= cores
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

@@ -21,21 +21,22 @@ from tripwright.schema import PICKUP, STAGING_COLUMNS, STAGING_FIELDS
 N_FIELDS = len(STAGING_FIELDS)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over every core before CPU-heavy parsing when the input has fewer partitions.
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Spread rows evenly over every core before CPU-heavy parsing, by `keys` that tell them apart.
 
-    A drop stored in a few large files reads as a few partitions; a round-robin
-    repartition of the raw rows costs far less than parsing them on few cores.
-    With many input splits this is a no-op.
+    The number of input splits doesn't tell how rows are spread: a Parquet file is cut into many
+    splits, but all rows of a row group come with one of them, and text packs so well that a
+    row group can hold a whole drop.  Shuffling the raw rows costs far less than parsing them on few cores.
+    Rows that don't come from files stay where they are if they have a partition for each core.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    cores, partitions = df.sparkSession.sparkContext.defaultParallelism, df.rdd.getNumPartitions()
+    return df.repartition(max(cores, partitions), *keys) if partitions < cores or df.inputFiles() else df
 
 
 def csv_records(lines: DataFrame) -> DataFrame:
     """One typed record per CSV data line."""
     keep = ["run_date", "file_name", "position", "text"]
-    data = spread(lines.where(F.col("line_no") > 1)).select(
+    data = spread(lines.where(F.col("line_no") > 1), "file_name", "line_no").select(
         "run_date", "file_name", F.col("line_no").cast("long").alias("position"),
         F.col("line").alias("text"), split_fields(strip_line_end(F.col("line"))).alias("_f"))
     data = data.select(*keep, F.coalesce(F.size("_f") == N_FIELDS, F.lit(False)).alias("_field_ok"), "_f")
@@ -64,7 +65,7 @@ def json_items(files: DataFrame) -> DataFrame:
     """
     content = F.col("content")
     unchecked = F.lit(None).cast("boolean")
-    f = spread(files).select("run_date", "file_name", "content", _is_json_name().alias("_json_name"),
+    f = spread(files, "run_date", "file_name").select("run_date", "file_name", "content", _is_json_name().alias("_json_name"),
                              is_single_array(content).alias("_array"))
     lines = F.transform(json_file_lines(content), lambda line: F.struct(line.alias("text"), unchecked.alias("is_object")))
     whole = F.array(F.struct(content.alias("text"), F.lit(False).alias("is_object")))
