@@ -20,11 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwright.operators import changes
+from tripwright.operators.lookups import is_small
 from tripwright.operators.mart import build_mart
-from tripwright.schema import MART_CLUSTER_KEYS, MART_SCHEMA, PARTITION_COLUMN, PICKUP
+from tripwright.schema import MART_CLUSTER_KEYS, MART_RENAMES, MART_SCHEMA, PARTITION_COLUMN, PICKUP
 from tripwright.session import folders_matching, path_exists
 from tripwright.sources.partitioned import (
-    clear_days, day_range_filter, read_day_partitioned, stored_days, write_day_partitioned,
+    clear_days, day_range_filter, in_ranges, read_day_partitioned, stored_days, write_day_partitioned,
 )
 
 
@@ -57,9 +58,22 @@ def write_mart(mart: DataFrame, path: str, mode: str, dynamic: bool = False) ->
     write_day_partitioned(mart, path, mode, cluster_keys=MART_CLUSTER_KEYS, dynamic=dynamic)
 
 
+def write_built(staging: DataFrame, zones: DataFrame, payments: DataFrame, path: str, mode: str, dynamic: bool = False) -> None:
+    """Write the mart of staging rows.
+
+    The rows are dealt to their ranges before they become mart rows, unless a lookup is so large
+    that its join would deal them anew.
+    """
+    ranged = is_small(zones) and is_small(payments)
+    if ranged:
+        staging_names = {new: old for old, new in MART_RENAMES}
+        staging = in_ranges(staging, [staging_names[key] for key in MART_CLUSTER_KEYS])
+    write_day_partitioned(build_mart(staging, zones, payments), path, mode, cluster_keys=MART_CLUSTER_KEYS, dynamic=dynamic, ranged=ranged)
+
+
 def build_full(staging: DataFrame, zones: DataFrame, payments: DataFrame, path: str) -> None:
     """Replace the mart wholly with the mart of all staging rows."""
-    write_mart(build_mart(staging, zones, payments), path, "overwrite")
+    write_built(staging, zones, payments, path, "overwrite")
 
 
 def newer_than(staging: DataFrame, cutoff_micros: int | None) -> DataFrame:
@@ -90,7 +104,7 @@ def write_increment(spark: SparkSession, staging: DataFrame, zones: DataFrame, p
     """Write the mart rows newer than the cut-off where no reader sees them; returns their run's folder."""
     run = changes.new_change(path.rstrip("/"))
     rows = newer_than(staging, mart_cutoff(spark, path))
-    write_mart(build_mart(rows, zones, payments), f"{run}/new", "append")
+    write_built(rows, zones, payments, f"{run}/new", "append")
     return run
 
 
@@ -108,7 +122,7 @@ def restate_days(staging: DataFrame, zones: DataFrame, payments: DataFrame, path
     spark = staging.sparkSession
     rows = staging.where(day_range_filter(first_day, last_day))
     filled = {r[0].isoformat() for r in rows.select(PARTITION_COLUMN).distinct().collect()}
-    write_mart(build_mart(rows, zones, payments), path, "overwrite", dynamic=True)
+    write_built(rows, zones, payments, path, "overwrite", dynamic=True)
     clear_days(spark, path, MART_SCHEMA,
                [day for day in stored_days(spark, path) if first_day <= day <= last_day and day not in filled])
 

@@ -12,9 +12,13 @@ from tripwright.schema import PAYMENT_SCHEMA, ZONE_SCHEMA
 BROADCAST_MAX_ROWS = 2_000_000
 
 
+def is_small(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    return lookup.limit(max_rows + 1).count() <= max_rows
+
+
 def join_side(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Hint a broadcast only after checking that the lookup is small enough."""
-    return F.broadcast(lookup) if lookup.limit(max_rows + 1).count() <= max_rows else lookup
+    return F.broadcast(lookup) if is_small(lookup, max_rows) else lookup
 
 
 def conform_zones(zones: DataFrame) -> DataFrame:

@@ -25,18 +25,26 @@ def with_pickup_date(df: DataFrame, ts: str = PICKUP) -> DataFrame:
     return df.withColumn(PARTITION_COLUMN, utc_date(ts))
 
 
+def in_ranges(df: DataFrame, cluster_keys: list[str], ts: str = PICKUP) -> DataFrame:
+    """Rows dealt to tasks by ranges of day, cluster keys and time.
+
+    The ranges are found by computing every row once more, so costly columns are best added afterwards.
+    """
+    return with_pickup_date(df, ts).repartitionByRange(PARTITION_COLUMN, *cluster_keys, ts)
+
+
 def write_day_partitioned(df: DataFrame, path: str, mode: str, cluster_keys: list[str] | None = None,
-                          ts: str = PICKUP, dynamic: bool = False) -> None:
+                          ts: str = PICKUP, dynamic: bool = False, ranged: bool = False) -> None:
     """Write `df` partitioned by UTC pickup day, optionally clustered within each day.
 
-    `dynamic=True` replaces only the day partitions present in `df`.
+    `dynamic=True` replaces only the day partitions present in `df`; `ranged=True` tells that its
+    rows are `in_ranges` of the cluster keys already.
     """
-    out = with_pickup_date(df, ts)
     if cluster_keys:
-        order = [PARTITION_COLUMN, *cluster_keys, ts]
-        out = out.repartitionByRange(*order).sortWithinPartitions(*order)
+        out = with_pickup_date(df, ts) if ranged else in_ranges(df, cluster_keys, ts)
+        out = out.sortWithinPartitions(PARTITION_COLUMN, *cluster_keys, ts)
     else:
-        out = out.hint("rebalance", PARTITION_COLUMN)
+        out = with_pickup_date(df, ts).hint("rebalance", PARTITION_COLUMN)
     writer = out.write.mode(mode).partitionBy(PARTITION_COLUMN)
     writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static").parquet(path)
 
