@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tripwright.functions.csv_text import split_fields, strip_line_end
-from tripwright.functions.json_text import is_single_array, is_single_object
+from tripwright.functions.json_text import is_single_array, is_single_object, single_object_values
 from tripwright.functions.parse import to_boolean, to_double, to_long, to_timestamp
 from tripwright.functions.time import iso_week_start, miles_to_km, trip_duration_time, utc_date, whole_seconds_between
 
@@ -100,3 +100,15 @@ def test_json_single_value_checks(spark):
     rows = df.select(is_single_object(F.col("t")).alias("o"), is_single_array(F.col("t")).alias("a")).collect()
     assert [r.o for r in rows] == [True, True, False, False, False, False, False, False, False, False, False, False]
     assert [r.a for r in rows] == [False, False, False, False, False, False, True, False, False, False, False, True]
+
+
+def test_values_of_a_single_json_object(spark):
+    # Made-up JSON texts, most deliberately broken.
+    good = {'{"a":1}': {"a": "1"}, ' {"a" : 1.50 , "b":"x 1","c":null}\n': {"a": "1.50", "b": "x 1", "c": None}, "{}": {},
+            '{"a":{"b":[-1.0e5,"2"]}}': {"a": '{"b":[-1.0e5,"2"]}'}, '{"a":"\\u0001","b":7}': {"a": "\u0001", "b": "7"}}
+    broken = ['{"a":1} x', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":1}]', '[{"a":1}]', "{'a':1}", '{"a":NaN}', '"{}"', "", "5", "null",
+              '{"a":01}', '{12:3}', '{"a":{1:2}}', '{"a":-}', '{"a":+1}', '{"a":.5}', '{"a":1.}', '{"a":1 2}', '{"a":true1}', '{"a":1', '{"a":"1}', None]
+    df = spark.createDataFrame([(t,) for t in [*good, *broken]], "t string")
+    rows = df.select("t", single_object_values(F.col("t")).alias("v"), is_single_object(F.col("t")).alias("o")).collect()
+    assert {r.t: r.v for r in rows} == good | dict.fromkeys(broken)
+    assert [r.o for r in rows] == [r.v is not None for r in rows]

@@ -18,7 +18,7 @@ FIELD_RULE = rf",({_FIELD})"
 
 def strip_line_end(line: Column) -> Column:
     """Drop one trailing carriage return, which belongs to the line end."""
-    return F.regexp_replace(line, "\r\\z", "")
+    return F.when(line.endswith("\r"), F.regexp_replace(line, "\r\\z", "")).otherwise(line)
 
 
 def _unquote(field: Column) -> Column:

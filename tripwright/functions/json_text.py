@@ -26,8 +26,10 @@ _OBJECTS = T.ArrayType(T.StructType([T.StructField("", T.StringType())]))
 _VARIANTS = T.ArrayType(T.VariantType())
 #: Marks a number among strings.  JSON text can hold this character only by its escape.
 _MARK, _MARK_ESCAPE = "\u0001", r"\u0001"
-#: What stands before the next number, whole strings included, and the number.
-_NEXT_NUMBER = r'\G([^"\-0-9]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"\-0-9]*+)*+)(-?[0-9][0-9.eE+-]*+)'
+#: What stands before the next number, whole strings included, and the number.  Only a valid number
+#: where a value belongs is one, so that marking never makes broken JSON valid.
+_NEXT_NUMBER = (r'\G([^"\-0-9]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"\-0-9]*+)*+)'
+                r'(-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)(?=[ \t\r\n]*+[,\]}])')
 
 
 def first_char(text: Column) -> Column:
@@ -52,7 +54,8 @@ def is_single_array(text: Column) -> Column:
 def _unmarked(value: Column) -> Column:
     """A parsed value whose numbers are spelled as they were written."""
     inner = F.regexp_replace(value, r'"\\u0001([^"]*+)"', "$1")
-    return F.when(value.startswith(_MARK), value.substr(F.lit(2), F.length(value))).otherwise(inner)
+    return (F.when(value.startswith(_MARK), value.substr(F.lit(2), F.length(value)))
+            .when(value.contains(_MARK_ESCAPE), inner).otherwise(value))
 
 
 def _parsed(text: Column, schema: T.DataType, unmark: Callable[[Column], Column]) -> Column:
@@ -92,6 +95,22 @@ def array_elements(text: Column) -> Column:
             .otherwise(F.zip_with(texts, F.coalesce(F.from_json(text, _VARIANTS, STRICT_JSON), F.array().cast(_VARIANTS)), of_any_kind)))
 
 
+def _unmarked_values(values: Column) -> Column:
+    return F.transform_values(values, lambda _, value: _unmarked(value))
+
+
 def object_values(text: Column) -> Column:
     """A valid JSON object as a map from key (as written) to value text; JSON null gives NULL."""
-    return _parsed(text, _OBJECT, lambda values: F.transform_values(values, lambda _, value: _unmarked(value)))
+    return _parsed(text, _OBJECT, _unmarked_values)
+
+
+def single_object_values(text: Column) -> Column:
+    """The `object_values` of a text that holds exactly one JSON object, else NULL, from one parse."""
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":""}}]'))
+
+    def only_object(objects: Column) -> Column:
+        # A list of one, so that the parsed text is computed once and then looked at twice.
+        ended = F.filter(F.array(objects), lambda o: (F.size(o) == 2) & (F.map_keys(F.get(o, F.lit(1))) == F.array(F.lit(_END))))
+        return F.get(F.get(ended, F.lit(0)), F.lit(0))
+
+    return only_object(_parsed(wrapped, T.ArrayType(_OBJECT), lambda objects: F.transform(objects, _unmarked_values)))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from tripwright.functions.json_text import is_single_object, object_values
+from tripwright.functions.json_text import object_values, single_object_values
 from tripwright.functions.parse import type_text
 from tripwright.schema import STAGING_COLUMNS, STAGING_FIELDS
 
@@ -53,21 +53,23 @@ def bind_json(df: DataFrame, text: str, keep: list[str], strict_boolean: bool =
     `object_checked`, when given, says whether the text is already known to be
     one JSON object (an element of a parsed array); otherwise it is checked here.
     """
-    is_object = is_single_object(F.col(text)) if object_checked is None else object_checked
-    parsed = df.select(*keep, is_object.alias("_is_object"),
-                       F.when(is_object, object_values(F.col(text))).alias("_values"))
+    values = single_object_values(F.col(text)) if object_checked is None else F.when(object_checked, object_values(F.col(text)))
+    parsed = df.select(*keep, *([] if object_checked is None else [object_checked.alias("_checked")]), values.alias("_values"))
+    is_object = F.col("_values").isNotNull() if object_checked is None else F.col("_checked")
     known = F.lit(LOWER_COLUMNS)
-    lowered = parsed.select(*keep, "_is_object", F.map_keys("_values").alias("_keys"), F.map_values("_values").alias("_found"),
-                            F.transform(F.map_keys("_values"), lambda k: F.lower(k)).alias("_lowered"))
-    # Most records spell every key as some column, and each once; only others are looked at key by key.
+    # Records that hold the columns as the table does need no binding.
+    as_table = F.coalesce(F.map_keys("_values") == F.lit(STAGING_COLUMNS), F.lit(False))
+    lowered = parsed.select(*keep, is_object.alias("_is_object"), F.map_keys("_values").alias("_keys"), F.map_values("_values").alias("_found"),
+                            as_table.alias("_as_table"), F.when(~as_table, F.transform(F.map_keys("_values"), lambda k: F.lower(k))).alias("_lowered"))
+    # Most others spell every key as some column, and each once; only the rest are looked at key by key.
     unknown = F.when(F.size(F.array_except("_lowered", known)) > 0,
                      F.get(F.filter("_keys", lambda k: ~F.array_contains(known, F.lower(k))), F.lit(0)))
     distinct = F.size(F.array_distinct("_lowered")) == F.size("_lowered")
     clash = F.get(F.filter(known, lambda k: F.size(F.filter("_lowered", lambda j: j == k)) > 1), F.lit(0))
-    mapped = lowered.select(*keep, "_is_object", "_found", "_lowered", unknown.alias("_unknown"), distinct.alias("_distinct"),
+    mapped = lowered.select(*keep, "_is_object", "_found", "_as_table", "_lowered", unknown.alias("_unknown"), distinct.alias("_distinct"),
                             F.when(~distinct, F.get(F.lit(STAGING_COLUMNS), F.array_position(known, clash).cast("int") - 1)).alias("_clash"))
     texts = F.array(*[F.get("_found", F.array_position("_lowered", F.lit(name)).cast("int") - 1) for name in LOWER_COLUMNS])
-    raw = mapped.select(*keep, "_is_object", "_unknown", "_clash", F.when(F.col("_distinct"), texts).alias("_texts"))
+    raw = mapped.select(*keep, "_is_object", "_unknown", "_clash", F.when(F.col("_as_table"), F.col("_found")).when(F.col("_distinct"), texts).alias("_texts"))
     typed = type_fields(raw, [*keep, "_is_object", "_unknown", "_clash"], strict_boolean)
     bad_column = F.coalesce("_clash", "_bad_column")
     reason = (F.when(~F.col("_is_object"), F.lit("not_object"))
