@@ -16,21 +16,26 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripwright.llm.blocks import QUESTION, Block, Dealt, ask_totals, bucket_count, document_blocks, mixed, per_block, rest_type, with_replies
+from tripwright.llm.blocks import (
+    QUESTION, Block, Dealt, ask_totals, bucket_count, document_blocks, mixed, per_block, rest_type, squeezed_texts, with_replies,
+)
 from tripwright.llm.words import Splitter, inside, runs
 
 #: Bytes of an n-gram's hash that travel besides its bucket.
 GRAM_BYTES = 7
+#: Large blocks ask for fewer n-grams in all, since each asks only once for those that its texts share.
+DOCS_PER_BLOCK = 1024
 
 
 class Grams:
     """The words of a block, with how often other documents have the n-grams that start there."""
 
     def __init__(self, block: Block, buckets: int):
-        self.words, self.sizes = Splitter().hashes(block.texts)
+        self.words, self.sizes = Splitter().hashes([zstandard.decompress(t) if t else t for t in block.texts])
         self.text = np.repeat(np.arange(len(self.sizes)), self.sizes)
         self.buckets = buckets
         self.others: dict[int, np.ndarray] = {}
@@ -58,7 +63,8 @@ class Grams:
 
 def backoff_scores(docs: DataFrame, order: int = 3, discount: float = 0.4, carry: list[str] | None = None) -> DataFrame:
     """doc_id, n_words, score and rest (the columns named in `carry`), one row for each document."""
-    blocks, buckets, corpus_words = document_blocks(docs, carry=carry), bucket_count(docs), max(word_total(docs), 1)
+    blocks = squeezed_texts(document_blocks(docs, DOCS_PER_BLOCK, carry))
+    buckets, corpus_words = bucket_count(docs), max(word_total(docs), 1)
     steps = [[1, 2][:order], *([n] for n in range(3, order + 1))]
 
     def after(block: Block, answers: pa.Table | None, step: int) -> Grams:
@@ -81,9 +87,9 @@ def backoff_scores(docs: DataFrame, order: int = 3, discount: float = 0.4, carry
         means = np.bincount(grams.text, weights=scores, minlength=len(grams.sizes)) / np.maximum(grams.sizes, 1)
         return block.result(n_words=pa.array(grams.sizes, pa.int64()), score=pa.array(means, pa.float64(), mask=grams.sizes == 0))
 
-    answers = ask_totals(per_block(blocks, question(0), QUESTION), GRAM_BYTES).withColumn("step", F.lit(0))
+    answers = ask_totals(per_block(blocks, question(0), QUESTION)).withColumn("step", F.lit(0))
     for step in range(1, len(steps)):
-        more = ask_totals(with_replies(blocks, answers, question(step), QUESTION), GRAM_BYTES)
+        more = ask_totals(with_replies(blocks, answers, question(step), QUESTION))
         answers = answers.unionByName(more.withColumn("step", F.lit(step)))
     return with_replies(blocks, answers, score, f"doc_id long, n_words long, score double, rest {rest_type(blocks)}")
 

@@ -21,6 +21,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -102,26 +103,40 @@ class Dealt:
     """Distinct 64-bit keys of one block, dealt to buckets, and the way back of the answers.
 
     Only the lowest `width` bytes of a key travel; the bucket, chosen by a hash of the
-    whole key, stands for some of the rest.
+    whole key, stands for some of the rest.  Keys with amounts travel in rising order, as the
+    steps from each to the next, which take fewer bytes than the keys.
     """
 
     def __init__(self, keys: np.ndarray, buckets: int, width: int = 8, amounts: np.ndarray | None = None):
         bucket = (mixed(keys ^ np.uint64(0x5851F42D4C957F2D)) % np.uint64(buckets)).astype(np.uint16)
-        self.order = np.argsort(bucket, kind="stable")
         self.counts = np.bincount(bucket, minlength=buckets)
         self.keys, self.width, self.amounts = keys, width, amounts
+        if amounts is None:
+            self.order = np.argsort(bucket, kind="stable")
+        else:
+            rising = np.argsort(self.travelling(), kind="stable")
+            self.order = rising[np.argsort(bucket[rising], kind="stable")]
+
+    def travelling(self) -> np.ndarray:
+        """The part of each key that travels."""
+        return self.keys & np.uint64((1 << 8 * self.width) - 1)
 
     def questions(self, block: int) -> pa.Table:
         ends = np.cumsum(self.counts)
+        if self.amounts is not None:
+            return self.counted(block, ends)
         keys = np.ascontiguousarray(self.keys[self.order]).astype("<u8").view(np.uint8).reshape(-1, 8)[:, : self.width].tobytes()
         used = np.flatnonzero(self.counts)
         blobs = [keys[(ends[b] - self.counts[b]) * self.width: ends[b] * self.width] for b in used]
-        amounts = [b""] * len(used)
-        if self.amounts is not None:
-            dealt = self.amounts[self.order]
-            amounts = [in_planes(dealt[ends[b] - self.counts[b]: ends[b]]) for b in used]
-        columns = {"keys": pa.array(blobs, pa.binary()), "amounts": pa.array(amounts, pa.binary())}
-        return pa.table({"block": pa.array([block] * len(used), pa.int64()), "bucket": pa.array(used, pa.int32()), **columns})
+        return question_table(block, used, blobs, [b""] * len(used))
+
+    def counted(self, block: int, ends: np.ndarray) -> pa.Table:
+        """Questions whose keys have amounts."""
+        keys, amounts = self.travelling()[self.order], self.amounts[self.order]
+        used = np.flatnonzero(self.counts)
+        parts = [slice(ends[b] - self.counts[b], ends[b]) for b in used]
+        steps = [squeezed(np.diff(keys[part], prepend=np.uint64(0))) for part in parts]
+        return question_table(block, used, steps, [squeezed(amounts[part]) for part in parts])
 
     def replies(self, answers: pa.Table) -> np.ndarray:
         """The answer to each key, in the order of the keys given, as one byte."""
@@ -134,19 +149,33 @@ class Dealt:
         """The total amount of each key over all blocks, in the order of the keys given."""
         out = np.zeros(len(self.keys), np.int64)
         if len(self.keys):
-            out[self.order] = np.concatenate([from_planes(x) for x in answers.sort_by("bucket")["reply"].to_pylist()])
-        return out
+            out[self.order] = np.concatenate([expanded(x) for x in answers.sort_by("bucket")["reply"].to_pylist()])
+        return out + self.amounts
+
+
+def question_table(block: int, buckets: np.ndarray, keys: list[bytes], amounts: list[bytes]) -> pa.Table:
+    return pa.table({"block": pa.array([block] * len(buckets), pa.int64()), "bucket": pa.array(buckets, pa.int32()),
+                     "keys": pa.array(keys, pa.binary()), "amounts": pa.array(amounts, pa.binary())})
 
 
-def in_planes(amounts: np.ndarray) -> bytes:
-    """Amounts with their bytes sorted by significance, so that the many zeros compress."""
-    return np.ascontiguousarray(amounts.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes()
+def in_planes(numbers: np.ndarray) -> bytes:
+    """Numbers with their bytes sorted by significance, so that the many zeros compress."""
+    return np.ascontiguousarray(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes()
 
 
 def from_planes(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<i8").ravel()
 
 
+def squeezed(numbers: np.ndarray) -> bytes:
+    """Numbers in fewer bytes than shuffles would make of them."""
+    return zstandard.compress(in_planes(numbers), 1)
+
+
+def expanded(data: bytes) -> np.ndarray:
+    return from_planes(zstandard.decompress(data))
+
+
 def unpacked(keys: bytes, width: int) -> np.ndarray:
     out = np.zeros((len(keys) // width, 8), np.uint8)
     out[:, :width] = np.frombuffer(keys, np.uint8).reshape(-1, width)
@@ -166,20 +195,32 @@ def ask(questions: DataFrame, answer: Callable[[list[np.ndarray]], list[np.ndarr
     return questions.groupBy("bucket").applyInArrow(reply, ANSWER)
 
 
-def ask_totals(questions: DataFrame, width: int = 8) -> DataFrame:
-    """The sum of the amounts that all blocks give for a key, for each that asks."""
+def ask_totals(questions: DataFrame) -> DataFrame:
+    """For each key that a block asks, the sum of the amounts that all other blocks give for it."""
 
     def reply(table: pa.Table) -> pa.Table:
-        keys = [unpacked(k, width) for k in table["keys"].to_pylist()]
-        amounts = np.concatenate([from_planes(a) for a in table["amounts"].to_pylist()])
+        keys = [np.cumsum(expanded(k)) for k in table["keys"].to_pylist()]
+        amounts = np.concatenate([expanded(a) for a in table["amounts"].to_pylist()])
         _, at = np.unique(np.concatenate(keys), return_inverse=True)
-        totals = np.bincount(at, weights=amounts).astype(np.int64)[at]
-        blobs = [in_planes(x) for x in np.split(totals, np.cumsum([len(k) for k in keys])[:-1])]
+        others = np.bincount(at, weights=amounts).astype(np.int64)[at] - amounts
+        blobs = [squeezed(x) for x in np.split(others, np.cumsum([len(k) for k in keys])[:-1])]
         return pa.table({"block": table["block"], "bucket": table["bucket"], "reply": pa.array(blobs, pa.binary())})
 
     return questions.groupBy("bucket").applyInArrow(reply, ANSWER)
 
 
+def squeezed_texts(blocks: DataFrame) -> DataFrame:
+    """Blocks whose texts are compressed more tightly than shuffles do it; null stays null."""
+
+    def squeeze(batches):
+        packer = zstandard.ZstdCompressor(1)
+        for batch in batches:
+            texts = [None if t is None else packer.compress(t) for t in batch["text"].cast(pa.binary()).to_pylist()]
+            yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.binary()))
+
+    return blocks.mapInArrow(squeeze, f"block long, doc_id long, text binary, rest {rest_type(blocks)}")
+
+
 def per_block(blocks: DataFrame, work: Callable[[Block], pa.Table], schema: str) -> DataFrame:
     return blocks.groupBy("block").applyInArrow(lambda table: work(Block(table)), schema)
 

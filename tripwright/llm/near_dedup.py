@@ -137,7 +137,7 @@ def sketches(docs: DataFrame, threshold: float) -> DataFrame:
             rows.append(row)
         return pa.Table.from_pylist(rows, SKETCH_TYPE)
 
-    answers = ask_totals(per_block(blocks, count, QUESTION), GRAM_BYTES)
+    answers = ask_totals(per_block(blocks, count, QUESTION))
     return with_replies(blocks, answers, sketch, SKETCH)
 
 
